@@ -1,0 +1,10 @@
+-- Contact adds matched on store and day, any channel, as DuckDB SQL.
+SELECT DISTINCT
+    'all' AS event_store_type, c.event_name, c.sub_event_name, c.wecom_tag,
+    c.event_start_dt, c.event_end_dt,
+    c.lego_store_code AS event_lego_store_code, c.original_store_code AS event_original_store_code,
+    e.unionId AS unionid, e.crm_member_id, e.event_time, e.store_codes
+FROM ({contact_add_events}) e
+JOIN (SELECT * FROM campaigns WHERE event_store_type = '内场') c
+    ON upper(e.store_codes) = upper(c.reg_store_code)
+    AND CAST(e.event_time AS DATE) BETWEEN c.event_start_dt AND c.event_end_dt

@@ -1,0 +1,11 @@
+-- Contact adds matched off-site on store, day and channel tag, as DuckDB SQL.
+SELECT DISTINCT
+    '外场' AS event_store_type, c.event_name, c.sub_event_name, c.wecom_tag,
+    c.event_start_dt, c.event_end_dt,
+    c.lego_store_code AS event_lego_store_code, c.original_store_code AS event_original_store_code,
+    e.unionId AS unionid, e.crm_member_id, e.event_time, e.store_codes
+FROM ({contact_add_events}) e
+JOIN (SELECT * FROM campaigns WHERE event_store_type = '外场') c
+    ON upper(e.store_codes) = upper(c.reg_store_code)
+    AND CAST(e.event_time AS DATE) BETWEEN c.event_start_dt AND c.event_end_dt
+    AND e.latest_wecom_channel_source = c.wecom_tag
