@@ -1,0 +1,16 @@
+-- Registrations with their sub-campaign orders and the conversion flag, as DuckDB SQL.
+WITH r AS (
+    SELECT * FROM ({registrations_instore})
+    UNION ALL
+    SELECT * FROM ({registrations_offsite})
+)
+SELECT DISTINCT r.event_store_type, r.event_name, r.sub_event_name, r.wecom_tag, r.event_start_dt, r.event_end_dt,
+    r.event_lego_store_code, r.event_original_store_code, r.union_id, r.member_detail_id, r.join_time,
+    r.event_time, r.eff_reg_store,
+    o.original_order_id, o.order_paid_time, o.initial_order_paid_time, o.sales,
+    r.is_member, r.is_event_new_member,
+    CASE WHEN o.crm_member_id IS NOT NULL AND r.event_start_dt <= o.order_paid_time
+          AND o.order_paid_time <= r.event_end_dt THEN 1 ELSE 0 END AS is_0_1_shopper
+FROM r
+LEFT JOIN ({campaign_orders}) o
+    ON r.member_detail_id = TRY_CAST(o.crm_member_id AS BIGINT) AND r.sub_event_name = o.sub_event_name

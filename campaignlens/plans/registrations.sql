@@ -1,0 +1,3 @@
+-- Registration report with audit columns, as DuckDB SQL.
+SELECT *, '20241220' AS dl_batch_date, TIMESTAMPTZ '2024-12-20 08:30:00+00' AS dl_load_time
+FROM ({registrant_conversion})
