@@ -13,7 +13,7 @@ from campaignlens.config import INSTORE, RunConfig
 from campaignlens.operators.cohorts import campaign_new_members as _new_members
 from campaignlens.operators.cohorts import campaign_registrants as _registrants
 from campaignlens.operators.identity import identity_lookup as _identity_lookup
-from campaignlens.plans import contacts, registrations as reg, traffic, transactions as tx
+from campaignlens.plans import contacts, registrations as reg, reports, traffic, transactions as tx
 from campaignlens.plans.common import calendar
 from campaignlens.sources.tables import Inputs
 
@@ -121,3 +121,96 @@ def registrant_conversion(spark: SparkSession, root: str, cfg: RunConfig = DEFAU
 def registrations(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     i = Inputs(spark, root)
     return reg.registrations(i.app_events, i.identities, i.contact_tags, i.members, i.order_lines, i.campaigns, cfg)
+
+
+def new_member_strict(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, same_store: bool = True, same_day: bool = False) -> DataFrame:
+    i = Inputs(spark, root)
+    return tx.campaign_sales(
+        i.order_lines, i.members, i.campaigns, i.campaigns_legacy, cfg, same_store=same_store, same_day=same_day
+    )
+
+
+def new_member_offsite_only(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    offsite = registration_plan(spark, root, cfg).offsite
+    return tx.offsite_sales_with_offsite_cohort(i.order_lines, i.campaigns, offsite, cfg)
+
+
+def returns_by_campaign(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return tx.returns_by_campaign(i.order_lines, i.campaigns, i.campaigns_legacy, cfg)
+
+
+def sales_by_distributor_month(spark: SparkSession, root: str) -> DataFrame:
+    return tx.sales_by_distributor_month(Inputs(spark, root).order_lines)
+
+
+def contact_add_channel_mix(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    adds, cal = _adds_and_calendar(spark, root, cfg)
+    return contacts.contact_add_channel_mix(adds, cal)
+
+
+def distinct_member_count(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.distinct_member_count(registrations(spark, root, cfg))
+
+
+def conversion_funnel(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.conversion_funnel(registrations(spark, root, cfg))
+
+
+def member_order_count(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.member_order_count(transaction_campaign(spark, root, cfg))
+
+
+def campaign_sales_summary(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.campaign_sales_summary(transaction_campaign(spark, root, cfg))
+
+
+def new_vs_existing_sales_daily(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.new_vs_existing_sales_daily(transaction_campaign(spark, root, cfg))
+
+
+def top_sub_campaigns_by_sales(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.top_sub_campaigns_by_sales(transaction_campaign(spark, root, cfg))
+
+
+def top_stores_by_new_members(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.top_stores_by_new_members(campaign_new_members(spark, root, cfg))
+
+
+def campaign_traffic_summary(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.campaign_traffic_summary(traffic_daily(spark, root, cfg))
+
+
+def unattributed_traffic(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.unattributed_traffic(traffic_daily(spark, root, cfg))
+
+
+def traffic_rollup(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.traffic_rollup(traffic_daily(spark, root, cfg))
+
+
+def traffic_sales_ratio(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.traffic_sales_ratio(traffic_daily(spark, root, cfg), transaction_campaign(spark, root, cfg))
+
+
+def campaign_scorecard(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.campaign_scorecard(
+        Inputs(spark, root).campaigns,
+        traffic_daily(spark, root, cfg),
+        transaction_campaign(spark, root, cfg),
+        contact_adds(spark, root, cfg),
+        registrations(spark, root, cfg),
+    )
+
+
+def shopper_rank(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.shopper_rank(campaign_orders(spark, root, cfg))
+
+
+def repeat_shoppers(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.repeat_shoppers(campaign_orders(spark, root, cfg))
+
+
+def member_first_purchase_lag(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return reports.member_first_purchase_lag(campaign_new_members(spark, root, cfg), first_paid_date(spark, root, cfg))

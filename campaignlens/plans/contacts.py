@@ -98,3 +98,14 @@ def contact_adds(
 ) -> DataFrame:
     """The contact-adds report: both venues plus audit columns."""
     return add_audit_columns(attributed_contact_adds(app_events, identities, contact_tags, campaigns, cfg), cfg)
+
+
+def contact_add_channel_mix(adds: DataFrame, campaigns: Calendar) -> DataFrame:
+    """Adds and contacts per sub-campaign, add method and QR code name, over
+    adds paired with in-store rows on store and day."""
+    dated = adds.withColumn("event_day", utc_day("event_time"))
+    matched = match_calendar(dated, campaigns.venue(INSTORE), codes=[("store_codes", "reg_store_code")], day="event_day")
+    add_key = F.struct("unionId", "crm_member_id", "event_time", "store_codes")
+    return matched.groupBy(F.col("cal_sub_event_name").alias("sub_event_name"), "add_way", "code_name").agg(
+        F.count_distinct(add_key).alias("adds"), F.count_distinct("unionId").alias("contacts")
+    )

@@ -149,3 +149,52 @@ def transaction_campaign(
 ) -> DataFrame:
     """The transaction report: both venues plus audit columns."""
     return add_audit_columns(campaign_sales(order_lines, members, campaigns, campaigns_legacy, cfg), cfg)
+
+
+def returns_by_campaign(order_lines: DataFrame, campaigns: DataFrame, campaigns_legacy: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Return lines booked inside each sub-campaign at its venues: off-site on
+    the current calendar, in-store on the legacy one, as the sales report pairs them."""
+    returns = order_lines.where(F.col("sales_qty") < 0)
+    venues = [(OFFSITE, calendar(campaigns, cfg).venue(OFFSITE)), (INSTORE, calendar(campaigns_legacy, cfg).venue(INSTORE))]
+    parts = [
+        venue_lines(returns, cal_rows).select(F.lit(label).alias("event_store_type"), cal("sub_event_name").alias("sub_event_name"), "sales_qty", "order_rrp_amt")
+        for label, cal_rows in venues
+    ]
+    return (
+        parts[0]
+        .unionByName(parts[1])
+        .groupBy("event_store_type", "sub_event_name")
+        .agg(
+            F.count(F.lit(1)).alias("return_lines"),
+            F.sum(-F.col("sales_qty")).cast("bigint").alias("returned_pieces"),
+            F.sum(F.abs("order_rrp_amt")).cast("decimal(38,2)").alias("returned_amount"),
+        )
+    )
+
+
+def sales_by_distributor_month(order_lines: DataFrame) -> DataFrame:
+    """Net list-price sales, pieces and orders per distributor and month."""
+    lines = order_lines.where((F.col("is_rrp_sales_type") == 1) & F.col("date_id").isNotNull())
+    qty, amt = F.col("sales_qty"), F.col("order_rrp_amt")
+    plus = F.coalesce(F.sum(F.when(qty > 0, amt)), F.lit(0))
+    minus = F.coalesce(F.sum(F.when(qty < 0, F.abs(amt))), F.lit(0))
+    return lines.groupBy("distributor_name", F.date_format("date_id", "yyyy-MM").alias("month")).agg(
+        (plus - minus).cast("decimal(38,2)").alias("sales"),
+        F.coalesce(F.sum(qty), F.lit(0)).cast("bigint").alias("pieces"),
+        F.count_distinct("original_order_id").alias("orders"),
+    )
+
+
+def offsite_sales_with_offsite_cohort(order_lines: DataFrame, campaigns: DataFrame, offsite_member_ids: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Off-site sales where a buyer is new only if registered off-site (in any
+    sub-campaign). ``offsite_member_ids`` holds ``member_detail_id`` values;
+    each line attaches at most once."""
+    ids = offsite_member_ids.select(F.col("member_detail_id").alias("oc_mid")).where(F.col("oc_mid").isNotNull()).distinct()
+    lines = attach_by_member(venue_lines(order_lines, calendar(campaigns, cfg).venue(OFFSITE)), ids, "oc_mid", [])
+    is_member = F.col("crm_member_id").isNotNull()
+    is_new = F.col("oc_mid").isNotNull()
+    group = header(OFFSITE) + ORDER_KEYS + [
+        F.when(is_member, "1").otherwise("0").alias("is_member"),
+        F.when(is_new, "1").otherwise("0").alias("is_new_member"),
+    ]
+    return segment_measures(lines, group, is_member, is_new)
