@@ -1,0 +1,8 @@
+-- Sub-campaign totals of the transaction report with distinct member shoppers, as DuckDB SQL.
+SELECT event_store_type, sub_event_name,
+    CAST(sum(sales) AS DECIMAL(38,2)) AS sales, CAST(sum(mbr_sales) AS DECIMAL(38,2)) AS mbr_sales,
+    CAST(sum(new_mbr_sales) AS DECIMAL(38,2)) AS new_mbr_sales, CAST(sum(existing_mbr_sales) AS DECIMAL(38,2)) AS existing_mbr_sales,
+    CAST(sum(pieces) AS BIGINT) AS pieces,
+    count(DISTINCT CASE WHEN ttl_member_shopper = 1 THEN TRY_CAST(crm_member_id AS BIGINT) END) AS member_shoppers,
+    count(DISTINCT CASE WHEN ttl_member_shopper = 1 AND is_new_member = '1' THEN TRY_CAST(crm_member_id AS BIGINT) END) AS new_member_shoppers
+FROM ({transaction_campaign}) GROUP BY 1, 2

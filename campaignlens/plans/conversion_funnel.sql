@@ -1,0 +1,6 @@
+-- Registration-to-purchase conversion per sub-campaign and venue, as DuckDB SQL.
+SELECT sub_event_name, event_store_type, count(DISTINCT member_detail_id) AS registrants,
+    count(DISTINCT CASE WHEN is_0_1_shopper = 1 THEN member_detail_id END) AS converted,
+    CASE WHEN count(DISTINCT member_detail_id) > 0
+         THEN count(DISTINCT CASE WHEN is_0_1_shopper = 1 THEN member_detail_id END)::DOUBLE / count(DISTINCT member_detail_id) END AS conversion_rate
+FROM ({registrations}) GROUP BY 1, 2

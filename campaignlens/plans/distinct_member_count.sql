@@ -1,0 +1,3 @@
+-- Distinct registered members and rows per sub-campaign and venue, as DuckDB SQL.
+SELECT sub_event_name, event_store_type, count(DISTINCT member_detail_id) AS members, count(*) AS row_count
+FROM ({registrations}) GROUP BY 1, 2

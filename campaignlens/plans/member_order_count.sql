@@ -1,0 +1,5 @@
+-- Distinct effective member orders and all orders per venue and sub-campaign, as DuckDB SQL.
+SELECT event_store_type, sub_event_name,
+    count(DISTINCT CASE WHEN if_eff_order_tag IS TRUE AND crm_member_id IS NOT NULL THEN original_order_id END) AS mbr_order_cnt,
+    count(DISTINCT original_order_id) AS orders
+FROM ({transaction_campaign}) GROUP BY 1, 2

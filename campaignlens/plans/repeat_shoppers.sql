@@ -1,0 +1,6 @@
+-- All campaign orders of members who paid on a day other than their first, as DuckDB SQL.
+SELECT * FROM ({campaign_orders}) o
+WHERE o.crm_member_id IN (
+    SELECT crm_member_id FROM ({campaign_orders})
+    WHERE crm_member_id IS NOT NULL AND order_paid_time IS NOT NULL AND initial_order_paid_time IS NOT NULL
+      AND order_paid_time <> initial_order_paid_time)

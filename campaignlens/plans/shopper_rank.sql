@@ -1,0 +1,5 @@
+-- Each effective buyer's orders numbered within a sub-campaign, as DuckDB SQL.
+SELECT sub_event_name, crm_member_id, original_order_id, order_paid_time,
+    CAST(dense_rank() OVER (PARTITION BY sub_event_name, crm_member_id ORDER BY order_paid_time, original_order_id) AS INTEGER) AS shopper_rank
+FROM (SELECT DISTINCT sub_event_name, crm_member_id, original_order_id, order_paid_time
+      FROM ({campaign_orders}) WHERE crm_member_id IS NOT NULL)
