@@ -5,6 +5,7 @@ from campaignlens.functions.columns import (
     code_eq,
     in_window,
     json_fields,
+    json_object,
     member_id,
     net_amount,
     typed_null,
@@ -18,6 +19,7 @@ __all__ = [
     "code_eq",
     "in_window",
     "json_fields",
+    "json_object",
     "member_id",
     "net_amount",
     "typed_null",

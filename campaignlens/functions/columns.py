@@ -71,21 +71,28 @@ def typed_null(dtype: str | T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
-_PAYLOAD = T.MapType(T.StringType(), T.StringType())
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
-def json_fields(payload: str | Column, keys: list[str]) -> dict[str, Column]:
-    """Top-level values of a JSON object, as text (numbers as their digits).
+def json_object(payload: str | Column, value_type: str = "string") -> Column:
+    """The payload parsed as a map of its top-level keys, or NULL unless the
+    text is exactly one well-formed JSON object (white space around it allowed).
 
-    A missing key, a NULL payload or text that is not a well-formed JSON
-    object gives NULL. Parsing is strict: single quotes are refused and the
-    object must close the text (Spark's parser alone would accept trailing
-    junk). Keys are case-sensitive.
+    Spark's JSON reader stops after the first value and ignores what follows,
+    so the text is wrapped in brackets and must parse as an array holding
+    exactly one object, and must itself end with the closing brace.
     """
     text = _col(payload)
-    parsed = F.from_json(text, _PAYLOAD, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    whole = F.rtrim(text).endswith("}")
-    obj = F.when(whole, parsed)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,{value_type}>>", _STRICT_JSON)
+    single = (F.size(wrapped) == 1) & F.rtrim(text).endswith("}")
+    return F.when(single, wrapped.getItem(0))
+
+
+def json_fields(payload: str | Column, keys: list[str]) -> dict[str, Column]:
+    """Top-level values of a JSON object payload, as text (numbers as their
+    digits). A missing key, a NULL payload or text that is not a single
+    well-formed JSON object gives NULL. Keys are case-sensitive."""
+    obj = json_object(payload)
     return {k: obj.getItem(k) for k in keys}
 
 

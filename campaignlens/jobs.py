@@ -13,7 +13,7 @@ from campaignlens.config import INSTORE, RunConfig
 from campaignlens.operators.cohorts import campaign_new_members as _new_members
 from campaignlens.operators.cohorts import campaign_registrants as _registrants
 from campaignlens.operators.identity import identity_lookup as _identity_lookup
-from campaignlens.plans import contacts, registrations as reg, reports, traffic, transactions as tx
+from campaignlens.plans import contacts, quality, registrations as reg, reports, traffic, transactions as tx
 from campaignlens.plans.common import calendar
 from campaignlens.sources.tables import Inputs
 
@@ -214,3 +214,73 @@ def repeat_shoppers(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
 
 def member_first_purchase_lag(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     return reports.member_first_purchase_lag(campaign_new_members(spark, root, cfg), first_paid_date(spark, root, cfg))
+
+
+def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    from campaignlens.sources.tables import INPUT_TABLES
+
+    return quality.source_profile({n: i.table(n) for n in INPUT_TABLES})
+
+
+def latest_contact_tag(spark: SparkSession, root: str) -> DataFrame:
+    return quality.latest_contact_tag(Inputs(spark, root).contact_tags)
+
+
+def identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.identity_conflicts(Inputs(spark, root).identities)
+
+
+def order_lines_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_lines_dedup(Inputs(spark, root).order_lines)
+
+
+def members_current(spark: SparkSession, root: str) -> DataFrame:
+    return quality.members_current(Inputs(spark, root).members)
+
+
+def calendar_quality_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.calendar_quality_check(Inputs(spark, root).campaigns)
+
+
+def campaign_calendar_diff(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.campaign_calendar_diff(i.campaigns, i.campaigns_legacy)
+
+
+def store_code_match_audit(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    adds = contacts.decoded_contact_adds_all_time(i.app_events)
+    sources = {
+        "order_lines.lego_store_code": i.order_lines.select("lego_store_code"),
+        "order_lines.original_store_code": i.order_lines.select("original_store_code"),
+        "store_daily.lego_store_code": i.store_daily.select("lego_store_code"),
+        "members.eff_reg_store": i.members.select("eff_reg_store"),
+        "app_events.store_codes": adds.select("store_codes"),
+    }
+    return quality.store_code_match_audit(sources, i.campaigns, calendar(i.campaigns, cfg).broadcastable)
+
+
+def channel_tag_mismatch(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    adds, cal = _adds_and_calendar(spark, root, cfg)
+    return quality.channel_tag_mismatch(adds, cal)
+
+
+def event_payload_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.event_payload_keys(Inputs(spark, root).app_events)
+
+
+def event_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payload_quarantine(Inputs(spark, root).app_events)
+
+
+def order_line_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_line_checks(quality.order_line_failures(Inputs(spark, root).order_lines))
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_event_report(Inputs(spark, root).app_events)
+
+
+def campaign_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return quality.campaign_overlap(Inputs(spark, root).campaigns)

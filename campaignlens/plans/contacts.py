@@ -109,3 +109,9 @@ def contact_add_channel_mix(adds: DataFrame, campaigns: Calendar) -> DataFrame:
     return matched.groupBy(F.col("cal_sub_event_name").alias("sub_event_name"), "add_way", "code_name").agg(
         F.count_distinct(add_key).alias("adds"), F.count_distinct("unionId").alias("contacts")
     )
+
+
+def decoded_contact_adds_all_time(app_events: DataFrame) -> DataFrame:
+    """Every contact-add event with its payload fields, with no day cutoff."""
+    fields = json_fields("attributes", PAYLOAD_KEYS)
+    return app_events.where(F.col("event_key") == EVENT_CONTACT_ADD).select(*[fields[k].alias(k) for k in PAYLOAD_KEYS])
