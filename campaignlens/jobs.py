@@ -13,7 +13,7 @@ from campaignlens.config import INSTORE, RunConfig
 from campaignlens.operators.cohorts import campaign_new_members as _new_members
 from campaignlens.operators.cohorts import campaign_registrants as _registrants
 from campaignlens.operators.identity import identity_lookup as _identity_lookup
-from campaignlens.plans import contacts, quality, registrations as reg, reports, traffic, transactions as tx
+from campaignlens.plans import approximate, contacts, history, quality, registrations as reg, reports, traffic, transactions as tx
 from campaignlens.plans.common import calendar
 from campaignlens.sources.tables import Inputs
 
@@ -284,3 +284,35 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_overlap(spark: SparkSession, root: str) -> DataFrame:
     return quality.campaign_overlap(Inputs(spark, root).campaigns)
+
+
+def approx_campaign_reach(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return approximate.approx_campaign_reach(contact_adds(spark, root, cfg))
+
+
+def approx_daily_active_trackers(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_daily_active_trackers(Inputs(spark, root).app_events)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return approximate.approx_order_value_quantiles(campaign_orders(spark, root, cfg))
+
+
+def member_campaign_history(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return history.member_campaign_history(campaign_new_members(spark, root, cfg), registrations(spark, root, cfg))
+
+
+def cross_campaign_repeat_buyers(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return history.cross_campaign_repeat_buyers(campaign_new_members(spark, root, cfg), Inputs(spark, root).order_lines)
+
+
+def campaign_sales_lift(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return history.campaign_sales_lift(i.order_lines, i.campaigns, i.campaigns_legacy, cfg)
+
+
+def offsite_rows_without_sales(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return history.offsite_rows_without_sales(
+        i.order_lines, i.campaigns, registrations_offsite(spark, root, cfg), contact_adds_offsite(spark, root, cfg), cfg
+    )

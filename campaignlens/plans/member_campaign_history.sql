@@ -1,0 +1,12 @@
+-- Per member: sub-campaigns counting them new, registered by venue and converted, as DuckDB SQL.
+WITH f AS (
+    SELECT member_detail_id, sub_event_name, 'new' AS kind FROM ({campaign_new_members})
+    UNION ALL SELECT member_detail_id, sub_event_name, CASE event_store_type WHEN '外场' THEN 'offsite' WHEN '内场' THEN 'instore' END FROM ({registrations})
+    UNION ALL SELECT member_detail_id, sub_event_name, 'converted' FROM ({registrations}) WHERE is_0_1_shopper = 1
+)
+SELECT member_detail_id,
+    count(DISTINCT CASE WHEN kind = 'new' THEN sub_event_name END) AS new_in,
+    count(DISTINCT CASE WHEN kind = 'offsite' THEN sub_event_name END) AS registered_offsite_in,
+    count(DISTINCT CASE WHEN kind = 'instore' THEN sub_event_name END) AS registered_instore_in,
+    count(DISTINCT CASE WHEN kind = 'converted' THEN sub_event_name END) AS converted_in
+FROM f WHERE member_detail_id IS NOT NULL GROUP BY 1

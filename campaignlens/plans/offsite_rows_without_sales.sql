@@ -1,0 +1,19 @@
+-- Off-site calendar rows no order line reaches, with their adds and registrations, as DuckDB SQL.
+WITH rows_ AS (SELECT DISTINCT event_name, sub_event_name, lego_store_code, original_store_code FROM campaigns WHERE event_store_type = '外场'),
+reached AS (
+    SELECT DISTINCT c.event_name, c.sub_event_name, c.lego_store_code, c.original_store_code
+    FROM order_lines t JOIN (SELECT * FROM campaigns WHERE event_store_type = '外场') c
+        ON upper(t.lego_store_code) = upper(c.lego_store_code) AND upper(t.original_store_code) = upper(c.original_store_code)
+        AND t.date_id BETWEEN c.event_start_dt AND c.event_end_dt
+    WHERE t.is_rrp_sales_type = 1),
+regs AS (SELECT sub_event_name, count(*) AS n FROM ({registrations_offsite}) GROUP BY 1),
+adds AS (SELECT sub_event_name, count(*) AS n FROM ({contact_adds_offsite}) GROUP BY 1)
+SELECT r.event_name, r.sub_event_name, r.lego_store_code, r.original_store_code,
+    (r.lego_store_code IS NULL OR r.original_store_code IS NULL) AS missing_codes,
+    coalesce(regs.n, 0) AS registrations, coalesce(adds.n, 0) AS contact_adds
+FROM rows_ r
+LEFT JOIN regs ON regs.sub_event_name = r.sub_event_name
+LEFT JOIN adds ON adds.sub_event_name = r.sub_event_name
+WHERE NOT EXISTS (SELECT 1 FROM reached x WHERE x.event_name IS NOT DISTINCT FROM r.event_name
+    AND x.sub_event_name IS NOT DISTINCT FROM r.sub_event_name AND x.lego_store_code IS NOT DISTINCT FROM r.lego_store_code
+    AND x.original_store_code IS NOT DISTINCT FROM r.original_store_code)
