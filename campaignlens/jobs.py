@@ -7,15 +7,19 @@ These are the entry points a scheduler calls; ``RunConfig`` carries the
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.config import INSTORE, RunConfig
 from campaignlens.operators.cohorts import campaign_new_members as _new_members
 from campaignlens.operators.cohorts import campaign_registrants as _registrants
 from campaignlens.operators.identity import identity_lookup as _identity_lookup
-from campaignlens.plans import approximate, contacts, history, quality, registrations as reg, reports, traffic, transactions as tx
+from campaignlens.plans import approximate, contacts, history, quality, refresh, registrations as reg, reports, traffic, transactions as tx
 from campaignlens.plans.common import calendar
 from campaignlens.sources.tables import Inputs
+from campaignlens.sources.workspace import job_location
+from campaignlens.streaming import events as streams
 
 DEFAULT = RunConfig()
 
@@ -316,3 +320,55 @@ def offsite_rows_without_sales(spark: SparkSession, root: str, cfg: RunConfig =
     return history.offsite_rows_without_sales(
         i.order_lines, i.campaigns, registrations_offsite(spark, root, cfg), contact_adds_offsite(spark, root, cfg), cfg
     )
+
+
+# jobs that write tables or keep progress ----------------------------------------
+
+MERGE_FIRST_DAY = date(2023, 1, 1)
+MERGE_DAYS_PER_RUN = 92
+
+
+def refresh_all_reports(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    location = job_location(spark, "reports", root, cfg.as_of.isoformat())
+    return refresh.refresh_reports(Inputs(spark, root), location, cfg)
+
+
+def registrations_create_table(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    location = job_location(spark, "registrations_table", root, cfg.as_of.isoformat())
+    return refresh.recreate_table(registrations(spark, root, cfg), location)
+
+
+def traffic_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 31), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
+    i, location = Inputs(spark, root), job_location(spark, "traffic_daily_merge", root)
+    return refresh.run_in_chunks(lambda a, b: refresh.traffic_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+
+
+def transactions_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 31), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
+    i, location = Inputs(spark, root), job_location(spark, "transactions_daily_merge", root)
+    return refresh.run_in_chunks(lambda a, b: refresh.transactions_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+
+
+def contact_adds_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 19), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
+    i, location = Inputs(spark, root), job_location(spark, "contact_adds_daily_merge", root)
+    return refresh.run_in_chunks(lambda a, b: refresh.contact_adds_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+
+
+def registrations_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 19), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
+    i, location = Inputs(spark, root), job_location(spark, "registrations_daily_merge", root)
+    return refresh.run_in_chunks(lambda a, b: refresh.registrations_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+
+
+def contact_adds_stream(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return streams.contact_adds_stream(spark, root, job_location(spark, "contact_adds_stream", root, cfg.as_of.isoformat()), cfg)
+
+
+def registration_events_stream(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return streams.registration_events_stream(spark, root, job_location(spark, "registration_events_stream", root, cfg.as_of.isoformat()), cfg)
+
+
+def event_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.event_counts_stream(spark, root, job_location(spark, "event_counts_stream", root))
+
+
+def app_events_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.app_events_dedup_stream(spark, root, job_location(spark, "app_events_dedup_stream", root))

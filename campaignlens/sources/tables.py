@@ -96,3 +96,26 @@ class Inputs:
     @cached_property
     def contact_tags(self) -> DataFrame:
         return self.table("contact_tags")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read an input table as a stream of its files, with its declared types.
+
+    A table stored as a folder of Parquet files is streamed file by file as
+    files land; a table stored as one file is picked out of its folder.
+    """
+    base = root.rstrip("/")
+    path = f"{base}/{name}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
