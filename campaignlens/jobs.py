@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from campaignlens.config import INSTORE, RunConfig
 from campaignlens.operators.cohorts import campaign_new_members as _new_members
 from campaignlens.operators.cohorts import campaign_registrants as _registrants
+from campaignlens.operators import graph
 from campaignlens.operators.identity import identity_lookup as _identity_lookup
-from campaignlens.plans import approximate, contacts, history, quality, refresh, registrations as reg, reports, traffic, transactions as tx
+from campaignlens.plans import approximate, contacts, history, journeys, quality, refresh, registrations as reg, reports, traffic, transactions as tx
 from campaignlens.plans.common import calendar
 from campaignlens.sources.tables import Inputs
 from campaignlens.sources.workspace import job_location
@@ -372,3 +373,21 @@ def event_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def app_events_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.app_events_dedup_stream(spark, root, job_location(spark, "app_events_dedup_stream", root))
+
+
+def identity_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.connected_groups(Inputs(spark, root).identities)
+
+
+def person_campaign_journey(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return journeys.person_campaign_journey(
+        identity_graph_components(spark, root), contact_adds(spark, root, cfg), registrations(spark, root, cfg), campaign_orders(spark, root, cfg)
+    )
+
+
+PROPENSITY_HOLDOUT_FROM = date(2024, 7, 1)
+
+
+def conversion_propensity(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    features = journeys.propensity_features(registrations(spark, root, cfg), contact_adds(spark, root, cfg), Inputs(spark, root).order_lines)
+    return journeys.conversion_propensity(features, PROPENSITY_HOLDOUT_FROM)
