@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from campaignlens.config import OFFSITE
 from campaignlens.functions.columns import member_id, utc_day
 
-_NODE = F.concat_ws(":", F.col("node_type"), F.col("node_value"))
+def _node() -> F.Column:
+    return F.concat_ws(":", F.col("node_type"), F.col("node_value"))
 
 
 def _person_of(facts: DataFrame, groups: DataFrame, member_col: str | None, union_col: str | None) -> DataFrame:
     """Attach the resolved person: by member id first, else by chat id; ids
     with no tracker in the identity map stand for themselves."""
-    people = groups.select(_NODE.alias("__node"), "person")
+    people = groups.select(_node().alias("__node"), "person")
     keys = []
     if member_col:
         keys.append(F.when(member_id(member_col).isNotNull(), F.concat(F.lit("member:"), member_id(member_col).cast("string"))))
