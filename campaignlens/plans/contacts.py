@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import ALL_VENUES, EVENT_CONTACT_ADD, INSTORE, OFFSITE, RunConfig
@@ -85,12 +85,39 @@ def contact_adds_instore(all_adds: DataFrame, offsite: DataFrame) -> DataFrame:
 def attributed_contact_adds(
     app_events: DataFrame, identities: DataFrame, contact_tags: DataFrame, campaigns: DataFrame, cfg: RunConfig = RunConfig()
 ) -> DataFrame:
-    """Both venues, without audit columns. The venue labels differ and both
-    sides are distinct, so the union needs no further distinct."""
+    """Both venues, without audit columns, in one pass over the events.
+
+    In-store rows (any channel, labelled 'all' for now) and off-site rows
+    (channel must equal the tag) are stacked into one calendar and matched
+    by a single broadcast join. A contact is then dropped from the in-store
+    side of a sub-campaign when any off-site pair of the same contact and
+    sub-campaign exists: a window over (unionid, sub-campaign) instead of a
+    second pass and an anti join. Adds without a chat id never have an
+    off-site pair, so they skip the window partitioning (and cannot pile up
+    in one partition).
+    """
     cal = calendar(campaigns, cfg)
-    adds = contact_add_events(app_events, identities, contact_tags, cfg)
-    offsite = contact_adds_offsite(adds, cal)
-    return contact_adds_instore(contact_adds_all(adds, cal), offsite).unionByName(offsite)
+    adds = contact_add_events(app_events, identities, contact_tags, cfg).withColumn("event_day", utc_day("event_time"))
+    stacked = Calendar(
+        cal.venue(INSTORE).rows.withColumn("cal_needs_channel", F.lit(False)).unionByName(
+            cal.venue(OFFSITE).rows.withColumn("cal_needs_channel", F.lit(True))
+        ),
+        cal.broadcastable,
+    )
+    matched = match_calendar(adds, stacked, codes=[("store_codes", "reg_store_code")], day="event_day")
+    matched = matched.where(~F.col("cal_needs_channel") | (F.col("latest_wecom_channel_source") == F.col("cal_wecom_tag")))
+    label = F.when(F.col("cal_needs_channel"), F.lit(OFFSITE)).otherwise(F.lit(ALL_VENUES))
+    pairs = matched.select(
+        *header(label), F.col("unionId").alias("unionid"), "crm_member_id", "event_time", "store_codes"
+    ).distinct()
+    is_off = (F.col("event_store_type") == OFFSITE).cast("int")
+    scope = Window.partitionBy("unionid", "sub_event_name")
+    keyed = pairs.where(F.col("unionid").isNotNull()).withColumn("__off_here", F.max(is_off).over(scope))
+    anonymous = pairs.where(F.col("unionid").isNull()).withColumn("__off_here", F.lit(0))
+    flagged = keyed.unionByName(anonymous)
+    kept = flagged.where((F.col("event_store_type") == OFFSITE) | (F.col("__off_here") == 0))
+    relabel = F.when(F.col("event_store_type") == ALL_VENUES, F.lit(INSTORE)).otherwise(F.col("event_store_type"))
+    return kept.withColumn("event_store_type", relabel).drop("__off_here")
 
 
 def contact_adds(

@@ -3,6 +3,8 @@ sub-campaign orders and a registration-to-purchase flag."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from campaignlens.operators.cohorts import campaign_registrants
 from campaignlens.operators.identity import channel_lookup, member_lookup, union_lookup
 from campaignlens.plans.common import calendar, header
 from campaignlens.plans.contacts import events_before_today
-from campaignlens.plans.transactions import venue_lines
+from campaignlens.plans.transactions import attach_by_member, venue_lines
+from campaignlens.sources.workspace import materialize
 
 REGISTRATION_COLUMNS = [
     "event_store_type",
@@ -174,9 +177,7 @@ def campaign_orders(order_lines: DataFrame, campaigns: Calendar, *, effective_on
     attached on sub-campaign and the unmasked member id read as an integer.
     """
     lines = order_lines.where(F.col("if_eff_order_tag").eqNullSafe(True)) if effective_only else order_lines
-    matched = venue_lines(lines, campaigns, extra=["order_paid_time"]).withColumn(
-        "__mid", member_id("crm_member_id")
-    )
+    matched = venue_lines(lines, campaigns, extra=["order_paid_time"])
     first = (
         first_paid_date(order_lines, campaigns, effective_only=effective_only)
         .where(F.col("crm_member_id").isNotNull())
@@ -186,13 +187,9 @@ def campaign_orders(order_lines: DataFrame, campaigns: Calendar, *, effective_on
             "initial_order_paid_time",
         )
     )
-    # Lines without a readable member id cannot match; they skip the shuffle join.
-    with_id = matched.where(F.col("__mid").isNotNull())
-    joined = with_id.join(
-        first, (with_id["__mid"] == first["fp_mid"]) & (with_id["cal_sub_event_name"] == first["fp_sub_event_name"]), "left"
-    ).drop("fp_mid", "fp_sub_event_name")
-    no_id = matched.where(F.col("__mid").isNull()).withColumn("initial_order_paid_time", typed_null("date"))
-    lines_with_first = joined.unionByName(no_id)
+    lines_with_first = attach_by_member(matched, first, "fp_mid", [("cal_sub_event_name", "fp_sub_event_name")]).drop(
+        "fp_mid", "fp_sub_event_name"
+    )
     return lines_with_first.groupBy(
         cal("event_name").alias("event_name"),
         cal("sub_event_name").alias("sub_event_name"),
@@ -271,17 +268,29 @@ def registrant_conversion(registrations: DataFrame, orders: DataFrame) -> DataFr
 
 
 class RegistrationPlan:
-    """The registration report's intermediate relations for one run."""
+    """The registration report's intermediate relations for one run.
+
+    Off-site registrations feed both the in-store subtraction (every member
+    registered off-site anywhere) and the final union; they are materialized
+    once, on first use, so the event scan and identity joins behind them run
+    once.
+    """
 
     def __init__(self, app_events, identities, contact_tags, members, order_lines, campaigns, cfg: RunConfig = RunConfig()):
         self.cfg = cfg
         self.calendar = calendar(campaigns, cfg)
         self.events = registration_events(app_events, identities, contact_tags, members, cfg)
-        self.offsite = registrations_offsite(self.events, self.calendar)
         self.registrants = campaign_registrants(members, self.calendar.venue(INSTORE))
-        self.instore = registrations_instore(self.registrants, self.offsite)
         self.order_lines = order_lines
 
+    @cached_property
+    def offsite(self) -> DataFrame:
+        return materialize(registrations_offsite(self.events, self.calendar))
+
+    @cached_property
+    def instore(self) -> DataFrame:
+        return registrations_instore(self.registrants, self.offsite)
+
     def orders(self, effective_only: bool = False) -> DataFrame:
         return campaign_orders(self.order_lines, self.calendar, effective_only=effective_only)
 

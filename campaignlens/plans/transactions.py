@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.config import INSTORE, OFFSITE, RunConfig
-from campaignlens.functions.columns import add_audit_columns, member_id, typed_null
+from campaignlens.functions.columns import add_audit_columns, member_id
 from campaignlens.operators.attribution import Calendar, cal, match_calendar
 from campaignlens.operators.cohorts import campaign_new_members
 from campaignlens.operators.measures import segment_measures
@@ -52,6 +52,9 @@ def venue_lines(order_lines: DataFrame, venue_calendar: Calendar, extra: list[st
     )
 
 
+GUEST_SPREAD = 64
+
+
 def attach_by_member(
     lines: DataFrame, other: DataFrame, member_col: str, line_keys: list[tuple[str, str]], how: str = "left"
 ) -> DataFrame:
@@ -59,29 +62,34 @@ def attach_by_member(
     equals ``other[member_col]`` and whose ``line_keys`` columns match.
 
     Guest lines (no readable member id, about a third of all lines) can never
-    match; they bypass the shuffle join and are padded with NULLs, so they do
-    not pile up in the one partition that NULL keys hash to.
+    match. A spread key, 0 for members and a hash of the line for guests,
+    joins the other keys, so guest lines scatter over many partitions instead
+    of the one their NULL key hashes to; the lines are still read once.
     """
     mid = member_id("crm_member_id")
-    with_id = lines.where(mid.isNotNull()).withColumn("__mid", mid)
-    guests = lines.where(mid.isNull())
-    cond = [with_id["__mid"] == other[member_col]] + [with_id[a] == other[b] for a, b in line_keys]
-    joined = with_id.join(other, cond, how).drop("__mid")
-    padded = guests.select("*", *[typed_null(f.dataType).alias(f.name) for f in other.schema.fields])
-    return joined.unionByName(padded)
+    spread = F.when(
+        mid.isNull(), F.pmod(F.xxhash64("original_order_id", "crm_member_id", "date_id"), F.lit(GUEST_SPREAD)) + 1
+    ).otherwise(F.lit(0))
+    keyed = lines.withColumns({"__mid": mid, "__spread": spread})
+    right = other.withColumn("__spread_r", F.lit(0))
+    cond = [keyed["__mid"] == right[member_col], keyed["__spread"] == right["__spread_r"]]
+    cond += [keyed[a] == right[b] for a, b in line_keys]
+    return keyed.join(right, cond, how).drop("__mid", "__spread", "__spread_r")
 
 
 def order_sales(
     order_lines: DataFrame,
     venue_calendar: Calendar,
     new_members: DataFrame,
-    venue: str,
+    venue: str | None,
     *,
     same_store: bool = False,
     same_day: bool = False,
 ) -> DataFrame:
     """Sales per venue calendar row and order with the eight segment measures.
 
+    ``venue`` labels the rows; ``None`` takes each calendar row's own venue.
+
     A buyer is new when attached to the sub-campaign's new-member cohort
     (every cohort row attaches, so repeats multiply). ``same_store`` and
     ``same_day`` narrow that attachment to purchases at the registration
@@ -133,15 +141,21 @@ def campaign_sales(
     same_store: bool = False,
     same_day: bool = False,
 ) -> DataFrame:
-    """Both venues, without audit columns. The venue labels differ and each
-    side is already one row per group, so the union needs no distinct."""
+    """Both venues, without audit columns.
+
+    Off-site rows of the current calendar and in-store rows of the legacy
+    calendar are stacked into one calendar, so the order lines are scanned,
+    matched, joined to the cohort and grouped once for both venues. Each
+    row carries its venue, and the venues never share a group.
+    """
     current = calendar(campaigns, cfg)
     legacy = calendar(campaigns_legacy, cfg)
+    both = Calendar(
+        current.venue(OFFSITE).rows.unionByName(legacy.venue(INSTORE).rows),
+        current.broadcastable and legacy.broadcastable,
+    )
     cohort = campaign_new_members(members, current.venue(INSTORE))
-    opts = dict(same_store=same_store, same_day=same_day)
-    off = order_sales(order_lines, current.venue(OFFSITE), cohort, OFFSITE, **opts)
-    ins = order_sales(order_lines, legacy.venue(INSTORE), cohort, INSTORE, **opts)
-    return off.unionByName(ins)
+    return order_sales(order_lines, both, cohort, None, same_store=same_store, same_day=same_day)
 
 
 def transaction_campaign(

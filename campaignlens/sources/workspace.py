@@ -29,3 +29,14 @@ def job_location(spark: SparkSession, job: str, *identity: str) -> str:
     with the same inputs find their earlier progress there."""
     digest = hashlib.sha1("\x00".join(identity).encode("utf-8")).hexdigest()[:16]
     return f"{base_location(spark)}/campaignlens/{job}/{digest}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds several branches of a job, so
+    the inputs behind it are scanned and joined once; it also cuts lineage,
+    so a lost executor recomputes from the checkpoint, not from the inputs.
+    """
+    base_location(df.sparkSession)
+    return df.checkpoint(eager=True)
