@@ -92,9 +92,7 @@ def attributed_contact_adds(
     by a single broadcast join. A contact is then dropped from the in-store
     side of a sub-campaign when any off-site pair of the same contact and
     sub-campaign exists: a window over (unionid, sub-campaign) instead of a
-    second pass and an anti join. Adds without a chat id never have an
-    off-site pair, so they skip the window partitioning (and cannot pile up
-    in one partition).
+    second pass and an anti join.
     """
     cal = calendar(campaigns, cfg)
     adds = contact_add_events(app_events, identities, contact_tags, cfg).withColumn("event_day", utc_day("event_time"))
@@ -111,11 +109,12 @@ def attributed_contact_adds(
         *header(label), F.col("unionId").alias("unionid"), "crm_member_id", "event_time", "store_codes"
     ).distinct()
     is_off = (F.col("event_store_type") == OFFSITE).cast("int")
-    scope = Window.partitionBy("unionid", "sub_event_name")
-    keyed = pairs.where(F.col("unionid").isNotNull()).withColumn("__off_here", F.max(is_off).over(scope))
-    anonymous = pairs.where(F.col("unionid").isNull()).withColumn("__off_here", F.lit(0))
-    flagged = keyed.unionByName(anonymous)
-    kept = flagged.where((F.col("event_store_type") == OFFSITE) | (F.col("__off_here") == 0))
+    # Adds without a chat id never have an off-site pair; a hash spreads them
+    # over many window partitions instead of the one a NULL key would fill.
+    spread = F.when(F.col("unionid").isNull(), F.xxhash64("event_time", "store_codes", "crm_member_id")).otherwise(F.lit(0))
+    scope = Window.partitionBy("unionid", "sub_event_name", "__spread")
+    flagged = pairs.withColumn("__spread", spread).withColumn("__off_here", F.max(is_off).over(scope))
+    kept = flagged.where((F.col("event_store_type") == OFFSITE) | (F.col("__off_here") == 0)).drop("__spread")
     relabel = F.when(F.col("event_store_type") == ALL_VENUES, F.lit(INSTORE)).otherwise(F.col("event_store_type"))
     return kept.withColumn("event_store_type", relabel).drop("__off_here")
 
