@@ -1,0 +1,10 @@
+-- Adds missing off-site attribution only through channel case or spacing, as DuckDB SQL.
+SELECT c.sub_event_name, c.wecom_tag, e.latest_wecom_channel_source,
+    count(DISTINCT (e.unionId, e.event_time)) AS adds
+FROM ({contact_add_events}) e
+JOIN (SELECT * FROM campaigns WHERE event_store_type = '外场') c
+    ON upper(e.store_codes) = upper(c.reg_store_code)
+    AND CAST(e.event_time AS DATE) BETWEEN c.event_start_dt AND c.event_end_dt
+WHERE e.latest_wecom_channel_source IS NOT NULL AND e.latest_wecom_channel_source <> c.wecom_tag
+  AND upper(trim(e.latest_wecom_channel_source)) = upper(trim(c.wecom_tag))
+GROUP BY 1, 2, 3
