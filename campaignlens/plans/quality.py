@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignlens.config import EVENT_CONTACT_ADD, EVENT_REGISTER, ID_MEMBER, ID_UNION, INSTORE, OFFSITE
-from campaignlens.functions.columns import json_object, member_id, utc_day, utc_day_of_epoch
+from campaignlens.functions.columns import json_object, member_id, utc_day
 from campaignlens.operators.attribution import Calendar, cal, match_calendar
 
 _WS_EDGE = r"^\s|\s$"

@@ -1,24 +1,25 @@
 """Full-refresh report sink.
 
-A report is a folder holding one sub-folder per written version and a small
-``_CURRENT`` pointer naming the live one. A refresh writes the complete new
-version first; only after Spark has committed it is the pointer swapped, so
-readers see the old table or the new one, never a mix, and a run that stops
-midway leaves the previous table live. Rerunning with the same inputs and
-``as_of`` writes an identical version and points at it.
-
-All file operations go through Hadoop's FileSystem API, so the same code works
-on local disks, HDFS and object stores.
+A report is a folder of numbered versions, ``v000001``, ``v000002``, ...
+A refresh writes the complete new table as the next version; Spark marks a
+version committed (``_SUCCESS``) only after every file is in place, and
+readers take the newest committed version. So readers see the old table or
+the new one, never a mix, and a run that stops midway leaves the previous
+table live. Rerunning with the same inputs and ``as_of`` writes an identical
+version. Nothing is renamed or deleted; two writers racing for one version
+number make the second fail rather than mix.
+
+File operations go through Hadoop's FileSystem API, so the same code works on
+local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,62 +28,34 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath, _ = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath, jvm = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
+def _versions(spark: SparkSession, base: str) -> list[tuple[int, bool]]:
+    """(number, committed) of every version folder under ``base``."""
+    fs, jbase, jvm = _fs(spark, base)
+    if not fs.exists(jbase):
+        return []
+    out = []
+    for status in fs.listStatus(jbase):
+        m = _VERSION.match(status.getPath().getName())
+        if status.isDirectory() and m:
+            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            out.append((int(m.group(1)), committed))
+    return sorted(out)
 
 
 def write_report(df: DataFrame, location: str) -> str:
     """Replace the report at ``location`` with ``df``; returns the new version folder."""
-    spark = df.sparkSession
     base = location.rstrip("/")
-    version = f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:8]}"
-    target = f"{base}/{version}"
+    versions = _versions(df.sparkSession, base)
+    number = (versions[-1][0] if versions else 0) + 1
+    target = f"{base}/v{number:06d}"
     df.write.mode("errorifexists").parquet(target)
-    staged = f"{base}/{POINTER}.{uuid.uuid4().hex}"
-    _write_text(spark, staged, version)
-    fs, jstaged, jvm = _fs(spark, staged)
-    jpointer = jvm.org.apache.hadoop.fs.Path(f"{base}/{POINTER}")
-    # Rename over the pointer; file systems whose rename refuses to replace
-    # take the delete-then-rename path, where a reader that finds no pointer
-    # falls back to the newest committed version (see read_report).
-    if not fs.rename(jstaged, jpointer):
-        fs.delete(jpointer, False)
-        fs.rename(jstaged, jpointer)
     return target
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
     base = location.rstrip("/")
-    version = _read_text(spark, f"{base}/{POINTER}")
-    if version:
-        return f"{base}/{version.strip()}"
-    fs, jbase, jvm = _fs(spark, base)
-    if not fs.exists(jbase):
-        return None
-    committed = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(jbase)
-        if s.isDirectory()
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
-    return f"{base}/{committed[-1]}" if committed else None
+    committed = [n for n, ok in _versions(spark, base) if ok]
+    return f"{base}/v{committed[-1]:06d}" if committed else None
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:

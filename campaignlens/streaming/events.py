@@ -2,9 +2,11 @@
 
 Every stream is processed in micro-batches with ``foreachBatch``: each batch
 is enriched and attributed with ordinary batch joins against the static
-tables, and its partial result is written to ``<output>/batch_id=<n>``.
-A replayed batch overwrites its own folder and the checkpoint records
-progress, so a restarted run neither loses nor repeats events. The current
+tables, and its partial result is written to a fresh folder
+``<output>/batch_id=<n>/attempt=<id>``. The checkpoint records progress, and
+a batch replayed after a failure writes another attempt; readers take one
+committed attempt per batch, so a restarted run neither loses nor repeats
+events, and nothing is overwritten or deleted. The current
 result is a read over all batch folders that combines the partial results;
 combining is order-independent, so events arriving late, in any order, give
 the same final table.
@@ -12,6 +14,7 @@ the same final table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,7 @@ def run_batches(events: DataFrame, batch: Callable[[DataFrame], DataFrame], outp
     it processes what is available now and stops, else it keeps running."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        batch(df).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch(df).write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
@@ -39,11 +42,33 @@ def run_batches(events: DataFrame, batch: Callable[[DataFrame], DataFrame], outp
     return query
 
 
+def committed_attempts(spark: SparkSession, output: str) -> list[str]:
+    """One committed attempt folder per batch (the first by name)."""
+    if not is_directory(spark, output):
+        return []
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(output)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen = []
+    for batch in fs.listStatus(base):
+        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
+            continue
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            chosen.append(done[0])
+    return chosen
+
+
 def _read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """All batch results written so far (an empty table before the first)."""
-    if not is_directory(spark, output):
+    paths = committed_attempts(spark, output)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(output).drop("batch_id")
+    return spark.read.schema(schema).parquet(*paths)
 
 
 # contact adds -----------------------------------------------------------------

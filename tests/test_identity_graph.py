@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from campaignlens.operators.graph import connected_groups
 from campaignlens.sources.tables import Inputs
