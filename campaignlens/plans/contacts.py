@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campaignlens.config import ALL_VENUES, EVENT_CONTACT_ADD, INSTORE, OFFSITE, RunConfig
 from campaignlens.functions.columns import add_audit_columns, json_fields, utc_day
 from campaignlens.operators.attribution import Calendar, match_calendar
-from campaignlens.operators.identity import channel_lookup, member_lookup
+from campaignlens.operators.identity import attach_by_tracker, channel_lookup, member_lookup
 from campaignlens.plans.common import calendar, header
 
 PAYLOAD_KEYS = ["store_codes", "unionId", "external_userId", "add_way", "code_name"]
@@ -40,7 +40,7 @@ def contact_add_events(app_events: DataFrame, identities: DataFrame, contact_tag
     """Add events before today with payload fields, every member id of the
     tracker id and every channel row of the contact (repeats multiply)."""
     adds = decoded_contact_adds(app_events, cfg)
-    with_member = adds.join(member_lookup(identities), "gio_id", "left")
+    with_member = attach_by_tracker(adds, [member_lookup(identities)])
     tags = channel_lookup(contact_tags, "__union")
     enriched = with_member.join(tags, with_member["unionId"] == tags["__union"], "left")
     return enriched.select(

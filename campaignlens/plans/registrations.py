@@ -21,7 +21,7 @@ from campaignlens.functions.columns import (
 )
 from campaignlens.operators.attribution import Calendar, cal, match_calendar
 from campaignlens.operators.cohorts import campaign_registrants
-from campaignlens.operators.identity import channel_lookup, member_lookup, union_lookup
+from campaignlens.operators.identity import attach_by_tracker, channel_lookup, member_lookup, union_lookup
 from campaignlens.plans.common import calendar, header
 from campaignlens.plans.contacts import events_before_today
 from campaignlens.plans.transactions import attach_by_member, venue_lines
@@ -53,16 +53,14 @@ def registration_events(
 ) -> DataFrame:
     """Registration events before today, resolved to chat id, channel and member.
 
-    Both identity lookups key on the tracker id, so they are joined one after
-    the other while the events are still partitioned by it; the channel and
-    member joins follow on their own keys. Every match adds a row.
+    Both identity lookups key on the tracker id and are attached together,
+    with hot tracker ids split off; the channel and member joins follow on
+    their own keys. Every match adds a row.
     """
     events = events_before_today(app_events, EVENT_REGISTER, cfg).select(
         "event_key", "gio_id", F.timestamp_seconds("event_time").alias("event_time")
     )
-    with_ids = events.join(union_lookup(identities), "gio_id", "left").join(
-        member_lookup(identities, "member_id_text"), "gio_id", "left"
-    )
+    with_ids = attach_by_tracker(events, [union_lookup(identities), member_lookup(identities, "member_id_text")])
     tags = channel_lookup(contact_tags, "__union")
     with_channel = with_ids.join(tags, with_ids["union_id"] == tags["__union"], "left").drop("__union")
     member_rows = members.select("member_detail_id", "join_time", "eff_reg_store")
