@@ -15,4 +15,5 @@ def test_hot_tracker_split_equals_plain_join(spark, tmp_path):
     got = attach_by_tracker(ev, [members, unions])
     plain = ev.join(members, "gio_id", "left").join(unions, "gio_id", "left")
     assert Counter(map(tuple, got.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
-    assert got.count() == 300 * 3 + 2 + 48 + 1
+    # kiosk 300 x 3 members; g1 one member x two union rows; g2; 48 other ids; the row without an id
+    assert got.count() == 300 * 3 + 2 + 1 + 48 + 1
