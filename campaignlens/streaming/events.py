@@ -27,6 +27,15 @@ from campaignlens.plans.common import calendar
 from campaignlens.sources.tables import Inputs, is_directory, stream_table
 
 
+# Files read per micro-batch, so catching up on a large backlog runs as many
+# bounded batches rather than one batch over everything.
+MAX_FILES_PER_BATCH = 1000
+
+
+def events_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_table(spark, root, "app_events", max_files_per_trigger=MAX_FILES_PER_BATCH)
+
+
 def run_batches(events: DataFrame, batch: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, *, until_caught_up: bool = True):
     """Run a stream through ``batch`` into ``output``; with ``until_caught_up``
     it processes what is available now and stops, else it keeps running."""
@@ -97,7 +106,7 @@ def contact_adds_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def contact_adds_stream(spark: SparkSession, root: str, output: str, cfg: RunConfig = RunConfig()) -> DataFrame:
     inputs = Inputs(spark, root)
-    run_batches(stream_table(spark, root, "app_events"), lambda b: contact_add_pairs(b, inputs, cfg), f"{output}/pairs", f"{output}/_checkpoint")
+    run_batches(events_stream(spark, root), lambda b: contact_add_pairs(b, inputs, cfg), f"{output}/pairs", f"{output}/_checkpoint")
     return contact_adds_from_pairs(_read_batches(spark, f"{output}/pairs", _PAIR_SCHEMA))
 
 
@@ -116,7 +125,7 @@ def registration_events_stream(spark: SparkSession, root: str, output: str, cfg:
     def resolve(batch: DataFrame) -> DataFrame:
         return registrations.registration_events(batch, i.identities, i.contact_tags, i.members, cfg)
 
-    run_batches(stream_table(spark, root, "app_events"), resolve, f"{output}/events", f"{output}/_checkpoint")
+    run_batches(events_stream(spark, root), resolve, f"{output}/events", f"{output}/_checkpoint")
     return _read_batches(spark, f"{output}/events", _REG_SCHEMA)
 
 
@@ -132,7 +141,7 @@ def event_counts_stream(spark: SparkSession, root: str, output: str) -> DataFram
             F.count(F.lit(1)).alias("n")
         )
 
-    run_batches(stream_table(spark, root, "app_events"), partial, f"{output}/partials", f"{output}/_checkpoint")
+    run_batches(events_stream(spark, root), partial, f"{output}/partials", f"{output}/_checkpoint")
     parts = _read_batches(spark, f"{output}/partials", "event_day date, event_key string, gio_id string, n bigint")
     return parts.groupBy("event_day", "event_key").agg(
         F.sum("n").cast("bigint").alias("events"), F.count_distinct("gio_id").alias("trackers")
@@ -148,7 +157,7 @@ def app_events_dedup_stream(spark: SparkSession, root: str, output: str) -> Data
     def partial(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*_DEDUP_KEYS).agg(F.min("ingest_time").alias("first_ingest_time"), F.count(F.lit(1)).alias("copies"))
 
-    run_batches(stream_table(spark, root, "app_events"), partial, f"{output}/partials", f"{output}/_checkpoint")
+    run_batches(events_stream(spark, root), partial, f"{output}/partials", f"{output}/_checkpoint")
     parts = _read_batches(
         spark,
         f"{output}/partials",
