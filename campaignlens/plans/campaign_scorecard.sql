@@ -1,0 +1,14 @@
+-- One line per sub-campaign across the four reports, as DuckDB SQL.
+WITH p AS (SELECT DISTINCT event_name, sub_event_name FROM campaigns),
+t AS (SELECT event_name, sub_event_name, sum(traffic) AS traffic FROM ({traffic_daily}) GROUP BY 1, 2),
+s AS (SELECT event_name, sub_event_name, CAST(sum(sales) AS DECIMAL(38,2)) AS sales, CAST(sum(new_mbr_sales) AS DECIMAL(38,2)) AS new_mbr_sales
+      FROM ({transaction_campaign}) GROUP BY 1, 2),
+a AS (SELECT event_name, sub_event_name, count(DISTINCT unionid) AS contact_adds,
+             count(DISTINCT CASE WHEN event_store_type = '外场' THEN unionid END) AS offsite_adds FROM ({contact_adds}) GROUP BY 1, 2),
+r AS (SELECT event_name, sub_event_name, count(DISTINCT member_detail_id) AS registrants,
+             count(DISTINCT CASE WHEN is_0_1_shopper = 1 THEN member_detail_id END) AS zero_one_shoppers FROM ({registrations}) GROUP BY 1, 2)
+SELECT p.event_name, p.sub_event_name, t.traffic, s.sales, s.new_mbr_sales,
+    coalesce(a.contact_adds, 0) AS contact_adds, coalesce(a.offsite_adds, 0) AS offsite_adds,
+    coalesce(r.registrants, 0) AS registrants, coalesce(r.zero_one_shoppers, 0) AS zero_one_shoppers
+FROM p LEFT JOIN t USING (event_name, sub_event_name) LEFT JOIN s USING (event_name, sub_event_name)
+LEFT JOIN a USING (event_name, sub_event_name) LEFT JOIN r USING (event_name, sub_event_name)

@@ -1,0 +1,9 @@
+-- Adds and contacts per sub-campaign, add method and QR code name, as DuckDB SQL.
+SELECT c.sub_event_name, e.add_way, e.code_name,
+    count(DISTINCT (e.unionId, e.crm_member_id, e.event_time, e.store_codes)) AS adds,
+    count(DISTINCT e.unionId) AS contacts
+FROM ({contact_add_events}) e
+JOIN (SELECT * FROM campaigns WHERE event_store_type = '内场') c
+    ON upper(e.store_codes) = upper(c.reg_store_code)
+    AND CAST(e.event_time AS DATE) BETWEEN c.event_start_dt AND c.event_end_dt
+GROUP BY 1, 2, 3

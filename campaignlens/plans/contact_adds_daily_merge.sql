@@ -1,0 +1,4 @@
+-- The contact-adds table after merges: report rows of sub-campaigns active in 2023-01-01..2024-12-19, as DuckDB SQL.
+SELECT a.* EXCLUDE (dl_batch_date, dl_load_time) FROM ({contact_adds}) a
+WHERE EXISTS (SELECT 1 FROM campaigns c WHERE c.sub_event_name = a.sub_event_name
+              AND c.event_start_dt <= DATE '2024-12-19' AND c.event_end_dt >= DATE '2023-01-01')

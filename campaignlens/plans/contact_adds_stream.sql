@@ -1,0 +1,2 @@
+-- The streamed contact adds equal the report without audit columns, as DuckDB SQL.
+SELECT * EXCLUDE (dl_batch_date, dl_load_time) FROM ({contact_adds})

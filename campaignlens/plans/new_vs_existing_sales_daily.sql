@@ -1,0 +1,6 @@
+-- Daily sales per sub-campaign and venue split by member segment, as DuckDB SQL.
+SELECT event_store_type, sub_event_name, date_id,
+    CAST(sum(sales) AS DECIMAL(38,2)) AS sales, CAST(sum(new_mbr_sales) AS DECIMAL(38,2)) AS new_mbr_sales,
+    CAST(sum(existing_mbr_sales) AS DECIMAL(38,2)) AS existing_mbr_sales,
+    CAST(CASE WHEN count(*) FILTER (WHERE is_member = '0') > 0 THEN sum(sales) FILTER (WHERE is_member = '0') ELSE 0 END AS DECIMAL(38,2)) AS non_member_sales
+FROM ({transaction_campaign}) GROUP BY 1, 2, 3

@@ -1,0 +1,2 @@
+-- The streamed registration events equal the batch ones, as DuckDB SQL.
+SELECT * FROM ({registration_events})

@@ -1,0 +1,2 @@
+-- The recreated registration table holds exactly the registration report, as DuckDB SQL.
+SELECT * FROM ({registrations})

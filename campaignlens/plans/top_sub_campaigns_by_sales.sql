@@ -1,0 +1,7 @@
+-- The three best-selling sub-campaigns of each campaign, as DuckDB SQL.
+SELECT event_name, rank_no, sub_event_name, sales FROM (
+    SELECT event_name, sub_event_name, sales,
+        CAST(row_number() OVER (PARTITION BY event_name ORDER BY sales DESC, sub_event_name) AS INTEGER) AS rank_no
+    FROM (SELECT event_name, sub_event_name, CAST(sum(sales) AS DECIMAL(38,2)) AS sales FROM ({transaction_campaign}) GROUP BY 1, 2)
+    WHERE sales IS NOT NULL)
+WHERE rank_no <= 3

@@ -1,0 +1,7 @@
+-- In-store sales per visitor for each sub-campaign day, as DuckDB SQL.
+WITH v AS (SELECT sub_event_name, date_id, sum(traffic) AS traffic FROM ({traffic_daily}) WHERE sub_event_name IS NOT NULL GROUP BY 1, 2),
+     s AS (SELECT sub_event_name, date_id, CAST(sum(sales) AS DECIMAL(38,2)) AS instore_sales FROM ({transaction_campaign}) WHERE event_store_type = '内场' GROUP BY 1, 2)
+SELECT coalesce(v.sub_event_name, s.sub_event_name) AS sub_event_name, coalesce(v.date_id, s.date_id) AS date_id,
+    v.traffic, s.instore_sales,
+    CASE WHEN v.traffic <> 0 THEN CAST(s.instore_sales AS DOUBLE) / v.traffic END AS sales_per_visitor
+FROM v FULL OUTER JOIN s ON v.sub_event_name = s.sub_event_name AND v.date_id = s.date_id

@@ -1,0 +1,7 @@
+-- The transaction table after merges: report rows of venue and sub-campaign pairs active in 2023-2024, as DuckDB SQL.
+SELECT t.* EXCLUDE (dl_batch_date, dl_load_time) FROM ({transaction_campaign}) t
+WHERE EXISTS (
+    SELECT 1 FROM (SELECT '外场' AS v, sub_event_name, event_start_dt, event_end_dt FROM campaigns WHERE event_store_type = '外场'
+                   UNION ALL SELECT '内场', sub_event_name, event_start_dt, event_end_dt FROM campaigns_legacy WHERE event_store_type = '内场') c
+    WHERE c.v = t.event_store_type AND c.sub_event_name = t.sub_event_name
+      AND c.event_start_dt <= DATE '2024-12-31' AND c.event_end_dt >= DATE '2023-01-01')
