@@ -1,0 +1,5 @@
+-- Rows written to each of the four reports, as DuckDB SQL.
+SELECT 'traffic_daily' AS target, count(*) AS row_count FROM ({traffic_daily})
+UNION ALL SELECT 'transaction_campaign', count(*) FROM ({transaction_campaign})
+UNION ALL SELECT 'contact_adds', count(*) FROM ({contact_adds})
+UNION ALL SELECT 'registrations', count(*) FROM ({registrations})
