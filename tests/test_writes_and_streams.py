@@ -71,3 +71,18 @@ def test_contact_adds_merge_equals_full_refresh(spark, data_dir, tmp_path):
     inputs, loc = Inputs(spark, root), str(tmp_path / "adds")
     refresh.run_in_chunks(lambda a, b: refresh.contact_adds_merge(inputs, loc, a, b), date(2023, 1, 1), date(2024, 12, 19), 240)
     assert bag(read_report(spark, loc)) == bag(jobs.contact_adds(spark, root).drop("dl_batch_date", "dl_load_time"))
+
+
+def test_registrations_merge_keeps_offsite_rows_and_never_loses_instore_rows(spark, data_dir, tmp_path):
+    """Off-site rows of merged sub-campaigns equal the full refresh's; in-store
+    rows can only be more, since a member who registers off-site later is
+    removed from earlier sub-campaigns only when those are rerun."""
+    root = str(data_dir / "sf0.01")
+    inputs, loc = Inputs(spark, root), str(tmp_path / "regs")
+    merged = refresh.run_in_chunks(lambda a, b: refresh.registrations_merge(inputs, loc, a, b), date(2023, 1, 1), date(2024, 12, 19), 240)
+    full = jobs.registrations(spark, root).drop("dl_batch_date", "dl_load_time")
+    touched = merged.select("sub_event_name").distinct()
+    full = full.join(touched, "sub_event_name", "left_semi").select(*merged.columns)
+    off = F.col("event_store_type") == "外场"
+    assert bag(merged.where(off)) == bag(full.where(off))
+    assert not (bag(full.where(~off)) - bag(merged.where(~off)))
