@@ -220,20 +220,23 @@ def channel_tag_mismatch(adds: DataFrame, campaigns: Calendar) -> DataFrame:
 
 
 def event_payload_keys(app_events: DataFrame) -> DataFrame:
-    """Top-level JSON keys per event kind, with how often each holds text."""
-    obj = json_object("attributes", "variant")
-    entries = F.map_entries(obj)
+    """Top-level JSON keys per event kind, with how often each holds text.
+
+    Each payload is parsed once into a map of typed values; every distinct
+    key of a row then counts once, as text when any of its values is a JSON
+    string.
+    """
+    parsed = app_events.select("event_key", json_object("attributes", "variant").alias("obj"))
+    entries = F.map_entries("obj")
     per_key = F.transform(
-        F.array_distinct(F.map_keys(obj)),
+        F.array_distinct(F.map_keys("obj")),
         lambda k: F.struct(
             k.alias("json_key"),
             F.exists(entries, lambda e: (e["key"] == k) & (F.schema_of_variant(e["value"]) == "STRING")).alias("is_text"),
         ),
     )
-    keyed = app_events.select(
-        "event_key",
-        F.explode(F.when(obj.isNotNull(), per_key).otherwise(F.array(F.struct(F.lit(None).cast("string").alias("json_key"), F.lit(False).alias("is_text"))))).alias("k"),
-    )
+    unusable = F.array(F.struct(F.lit(None).cast("string").alias("json_key"), F.lit(False).alias("is_text")))
+    keyed = parsed.select("event_key", F.explode(F.when(F.col("obj").isNotNull(), per_key).otherwise(unusable)).alias("k"))
     return keyed.groupBy("event_key", F.col("k.json_key").alias("json_key")).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum(F.col("k.is_text").cast("bigint")).alias("text_values")
     )
