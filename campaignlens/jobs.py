@@ -12,13 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.config import INSTORE, RunConfig
+from campaignlens.operators import graph
 from campaignlens.operators.cohorts import campaign_new_members as _new_members
 from campaignlens.operators.cohorts import campaign_registrants as _registrants
-from campaignlens.operators import graph
 from campaignlens.operators.identity import identity_lookup as _identity_lookup
-from campaignlens.plans import approximate, contacts, history, journeys, quality, refresh, registrations as reg, reports, traffic, transactions as tx
+from campaignlens.plans import approximate, contacts, history, journeys, quality, refresh, reports, traffic
+from campaignlens.plans import registrations as reg
+from campaignlens.plans import transactions as tx
 from campaignlens.plans.common import calendar
-from campaignlens.sources.tables import Inputs
+from campaignlens.sources.tables import INPUT_TABLES, Inputs
 from campaignlens.sources.workspace import job_location
 from campaignlens.streaming import events as streams
 
@@ -223,8 +225,6 @@ def member_first_purchase_lag(spark: SparkSession, root: str, cfg: RunConfig = D
 
 def source_profile(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    from campaignlens.sources.tables import INPUT_TABLES
-
     return quality.source_profile({n: i.table(n) for n in INPUT_TABLES})
 
 

@@ -1,5 +1,6 @@
 """Sketch-based measures stay within their stated error of exact counts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from campaignlens import jobs
@@ -10,8 +11,9 @@ def _within(approx: int, exact: int, rel: float) -> bool:
     return approx == exact if exact < 100 else abs(approx - exact) <= rel * exact
 
 
-def test_reach_close_to_exact(spark, data_dir):
-    root = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_reach_close_to_exact(spark, data_dir, folder):
+    root = str(data_dir / folder)
     exact = {
         (r[0], r[1]): r[2]
         for r in jobs.contact_adds(spark, root).groupBy("sub_event_name", "event_store_type").agg(F.count_distinct("unionid")).collect()
