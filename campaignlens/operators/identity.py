@@ -66,7 +66,9 @@ def attach_by_tracker(events: DataFrame, lookups: list[DataFrame], key: str = "g
     if not hot_ids:
         return plain
     hot_lookups = [lk.where(F.col(key).isin(hot_ids)) for lk in lookups]
-    if any(lk.limit(HOT_LOOKUP_ROWS + 1).count() > HOT_LOOKUP_ROWS for lk in hot_lookups):
+    # One bounded count over all hot lookups proves their rows few enough to broadcast.
+    hot_rows = reduce(DataFrame.unionByName, [lk.select(F.col(key).alias("__k")) for lk in hot_lookups])
+    if hot_rows.limit(HOT_LOOKUP_ROWS + 1).count() > HOT_LOOKUP_ROWS:
         return plain
     is_hot = F.col(key).isin(hot_ids)
     hot_part = reduce(lambda df, lk: df.join(F.broadcast(lk), key, "left"), hot_lookups, events.where(is_hot))
