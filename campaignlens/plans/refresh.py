@@ -20,7 +20,7 @@ from campaignlens.operators.attribution import Calendar
 from campaignlens.operators.cohorts import campaign_new_members
 from campaignlens.plans import contacts, registrations as reg, traffic, transactions as tx
 from campaignlens.plans.common import calendar
-from campaignlens.sources.sink import current_version, read_report, write_report
+from campaignlens.sources.sink import current_version, publish_table, read_report, write_report
 from campaignlens.sources.tables import Inputs
 
 REPORTS = ("traffic_daily", "transaction_campaign", "contact_adds", "registrations")
@@ -39,13 +39,19 @@ def report(name: str, inputs: Inputs, cfg: RunConfig) -> DataFrame:
     raise KeyError(name)
 
 
-def refresh_reports(inputs: Inputs, location: str, cfg: RunConfig = RunConfig(), names=REPORTS) -> DataFrame:
+def refresh_reports(
+    inputs: Inputs, location: str, cfg: RunConfig = RunConfig(), names=REPORTS, table_prefix: str | None = None
+) -> DataFrame:
     """Replace every report under ``location/<name>`` with one shared as_of;
-    returns each report's name and the rows its live table holds."""
+    returns each report's name and the rows its live table holds. With
+    ``table_prefix``, each report is also published as the catalog table
+    ``<table_prefix><name>``."""
     spark = inputs.spark
     counts = []
     for name in names:
         path = write_report(report(name, inputs, cfg), f"{location}/{name}")
+        if table_prefix is not None:
+            publish_table(spark, f"{table_prefix}{name}", f"{location}/{name}")
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "target string, row_count bigint")
 

@@ -64,3 +64,21 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed report at {location}")
     return spark.read.parquet(path)
+
+
+def publish_table(spark: SparkSession, table: str, location: str) -> None:
+    """Point the catalog table ``table`` at the live version of ``location``.
+
+    The first call creates an external Parquet table; later calls move its
+    location, a single catalog update, so readers of ``spark.table(table)``
+    also switch from the complete old version to the complete new one.
+    """
+    path = current_version(spark, location)
+    if path is None:
+        raise FileNotFoundError(f"no committed report at {location}")
+    if spark.catalog.tableExists(table):
+        escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{escaped}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")

@@ -86,3 +86,17 @@ def test_registrations_merge_keeps_offsite_rows_and_never_loses_instore_rows(spa
     off = F.col("event_store_type") == "外场"
     assert bag(merged.where(off)) == bag(full.where(off))
     assert not (bag(full.where(~off)) - bag(merged.where(~off)))
+
+
+def test_published_table_switches_between_whole_versions(spark, tmp_path):
+    from campaignlens.sources.sink import publish_table
+
+    loc = str(tmp_path / "published")
+    write_report(spark.range(3), loc)
+    publish_table(spark, "published_report_test", loc)
+    assert spark.table("published_report_test").count() == 3
+    write_report(spark.range(7), loc)
+    assert spark.table("published_report_test").count() == 3
+    publish_table(spark, "published_report_test", loc)
+    assert spark.table("published_report_test").count() == 7
+    spark.sql("DROP TABLE published_report_test")
