@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import ID_MEMBER, ID_UNION
 from campaignlens.functions.columns import member_id
-from campaignlens.sources.workspace import base_location
+from campaignlens.sources.workspace import Scratch
 
 
 def identity_edges(identities: DataFrame) -> DataFrame:
@@ -23,40 +23,62 @@ def identity_edges(identities: DataFrame) -> DataFrame:
     return member.unionByName(union).where(F.col("node_value").isNotNull()).distinct()
 
 
-def connected_groups(identities: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Label every node with the smallest tracker id of its connected group.
+def _star(scratch: Scratch, links: DataFrame, centre: DataFrame) -> DataFrame:
+    """Link the ``other`` end of every (node, other) row in ``links`` to the
+    smallest value ``centre`` offers that node. The minimum is written first:
+    with a shuffle on both sides of the join, a node with very many links is
+    split over tasks."""
+    smallest = scratch.write(centre.groupBy("node").agg(F.min("other").alias("root")))
+    linked = links.join(smallest, "node").select(F.col("other").alias("node"), F.col("root").alias("other"))
+    return linked.unionByName(smallest.select("node", F.col("root").alias("other"))).where("node <> other")
 
-    Min-label propagation on the bipartite tracker/id graph: each round
-    passes the smallest label from trackers to ids and back, two shuffles
-    keyed by id and by tracker, both combining partially per task. Labels
-    are checkpointed each round to the shared checkpoint folder so lineage
-    stays short and a lost executor costs one round. Rounds stop when no
-    label changes; the number needed grows with the graph's diameter, not
-    its size.
+
+def _fingerprint(links: DataFrame):
+    """Row count and order-free hash sum, to tell when the links stop changing."""
+    return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of an undirected edge list; the
+    component is the smallest node it holds.
+
+    Alternates two steps until the links no longer change: every node links
+    its larger neighbours to the smallest node it knows, then its smaller
+    ones. Links only ever move within a component and end as one star around
+    its smallest node. Each pair of steps about halves the length of chains,
+    so the rounds grow with the logarithm of the longest one; nothing limits
+    them. Edges with a NULL end are ignored; a node linked only to itself is
+    its own component.
     """
-    spark = identities.sparkSession
-    base_location(spark)  # makes sure a checkpoint folder is set
-    edges = identity_edges(identities).withColumn("node", F.concat_ws(":", "node_type", "node_value"))
-    edges = edges.select("gio_id", "node").checkpoint()
-    labels = identities.select("gio_id").where(F.col("gio_id").isNotNull()).distinct().withColumn("label", F.col("gio_id")).checkpoint()
-    for _ in range(max_rounds):
-        node_label = edges.join(labels, "gio_id").groupBy("node").agg(F.min("label").alias("node_label"))
-        offered = edges.join(node_label, "node").groupBy("gio_id").agg(F.min("node_label").alias("offered"))
-        step = labels.join(offered, "gio_id", "left").select(
-            "gio_id",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("moved"),
-        ).checkpoint()
-        labels = step.select("gio_id", "label")
-        if step.where(F.col("moved")).limit(1).count() == 0:
-            break
-    node_label = edges.join(labels, "gio_id").groupBy("node").agg(F.min("label").alias("person"))
-    trackers = labels.select(F.lit("gio").alias("node_type"), F.col("gio_id").alias("node_value"), F.col("label").alias("person"))
-    ids = node_label.select(
-        F.split_part("node", F.lit(":"), F.lit(1)).alias("node_type"),
-        F.expr("substring(node, instr(node, ':') + 1)").alias("node_value"),
-        "person",
+    scratch = Scratch(edges.sparkSession, "components")
+    ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
+    ends = scratch.write(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
+    links, before = ends.where("node <> other"), None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        # larger neighbours move to the smallest node of the closed neighbourhood
+        closed = both.unionByName(both.select("node", F.col("node").alias("other")))
+        upward = links.select(F.col("other").alias("node"), F.col("node").alias("other"))
+        spread = scratch.write(_star(scratch, upward, closed).distinct())
+        # smaller neighbours, and the node itself, move to the smallest of them
+        links = scratch.write(_star(scratch, spread, spread).distinct())
+    nodes = links.select("node", F.col("other").alias("component"))
+    seen = ends.select("node").unionByName(ends.select(F.col("other").alias("node")))
+    roots = seen.distinct().join(nodes, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return nodes.unionByName(roots)
+
+
+def connected_groups(identities: DataFrame) -> DataFrame:
+    """Every tracker, member and chat id with its person: the smallest tracker
+    id of its connected group, and the number of ids in the group."""
+    edges = identity_edges(identities)
+    tracker = F.struct(F.lit("gio").alias("node_type"), F.col("gio_id").alias("node_value"))
+    links = edges.select(tracker.alias("a"), F.struct("node_type", "node_value").alias("b"))
+    alone = identities.where(F.col("gio_id").isNotNull()).select(tracker.alias("a"), tracker.alias("b"))
+    # "gio" sorts before "member" and "union", so a component is named by a tracker id
+    nodes = connected_components(links.unionByName(alone), "a", "b").select(
+        "node.node_type", "node.node_value", F.col("component.node_value").alias("person")
     )
-    nodes = trackers.unionByName(ids)
     sizes = nodes.groupBy("person").agg(F.count(F.lit(1)).alias("group_size"))
     return nodes.join(sizes, "person").select("node_type", "node_value", "person", "group_size")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def base_location(spark: SparkSession) -> str:
@@ -40,3 +41,30 @@ def materialize(df):
     """
     base_location(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Intermediate tables of one job, written as Parquet to the shared folder.
+
+    A written table cuts lineage like a checkpoint does, and also keeps column
+    pruning and true sizes, so Spark can choose join strategies by them. Every
+    instance writes below a new folder of its own; ``drop`` removes a table
+    that this instance wrote, once nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = f"{base_location(spark)}/campaignlens/scratch/{job}-{uuid.uuid4().hex}"
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{len(self._written)}"
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        path = next(p for t, p in self._written if t is table)
+        jpath = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
