@@ -54,11 +54,11 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, job: str):
         self._spark = spark
-        self._folder = f"{base_location(spark)}/campaignlens/scratch/{job}-{uuid.uuid4().hex}"
+        self.folder = f"{base_location(spark)}/campaignlens/scratch/{job}-{uuid.uuid4().hex}"
         self._written: list[tuple[DataFrame, str]] = []
 
     def write(self, df: DataFrame) -> DataFrame:
-        path = f"{self._folder}/{len(self._written)}"
+        path = f"{self.folder}/{len(self._written)}"
         df.write.parquet(path)
         table = self._spark.read.schema(df.schema).parquet(path)
         self._written.append((table, path))
