@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.words import WHITE_SPACE, hash_shingles, hash_words, mix, slices
+from campaignlens.llm.words import WHITE_SPACE, distinct, hash_shingles, hash_words, mix, slices
 from campaignlens.operators.graph import connected_components
 from campaignlens.sources.workspace import Scratch
 
@@ -28,7 +28,7 @@ def _documents(batches, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.nda
         for start, end in slices(batch.column(1)):
             part = batch.slice(start, end - start)
             words, at = hash_words(part.column(1), WHITE_SPACE)
-            yield part, [np.unique(hash_shingles(words[a:b], size)) for a, b in zip(at[:-1], at[1:])]
+            yield part, [distinct(hash_shingles(words[a:b], size)) for a, b in zip(at[:-1], at[1:])]
 
 
 def _band_keys(sets: list[np.ndarray]) -> np.ndarray:

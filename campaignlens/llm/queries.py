@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm.chat import format_conversations, read_windows
+from campaignlens.llm.decontamination import find_benchmark_passages
 from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.pieces import encode_documents
 from campaignlens.llm.url_filter import Rule, judge_urls
@@ -70,3 +71,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark's texts as questions, with the last sentence as the answer."""
+    last = r"(?s)^(.*[.?!])\s+(\S.*)$"
+    question = F.regexp_extract("text", last, 1)
+    return _table(spark, folder, "benchmark").select(
+        "item_id", F.when(question != "", question).otherwise(F.col("text")).alias("question"), F.regexp_extract("text", last, 2).alias("answer")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    return find_benchmark_passages(_table(spark, folder, "documents"), benchmark_items(spark, folder))

@@ -16,9 +16,10 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(20240229)
-_BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+#: A random number for every byte at each of 64 places in a word.
+_BYTE = _RANDOM.integers(0, 2**64, 64 * 256, dtype=np.uint64)
 _POSITION = _RANDOM.integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -28,6 +29,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; a plain sort beats numpy's hash table here."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a string array, NULL as empty text; no copy is made
     of texts that hold no NULL."""
@@ -56,7 +63,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.
     """
     data, offsets = text_bytes(texts)
     hashes, places, at, end = [], [], int(offsets[0]), int(offsets[-1])
-    cuts = np.unique(offsets)
+    cuts = distinct(offsets)
     while at < end:
         stop = min(at + _BLOCK, end)
         while stop < end:  # move the end of the block to the next gap between words
@@ -74,10 +81,12 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.
         fresh[inside] = True
         starts = np.flatnonzero(word & fresh)
         if len(starts):
-            index = np.arange(len(block))
-            index[starts[0] :] -= np.repeat(starts, np.diff(starts, append=len(block)))
-            value = _BYTE[block] + (index >> 12).astype(np.uint64)
-            value *= _POSITION[index & 4095]
+            lengths = np.diff(starts, append=len(block))
+            place = np.arange(len(block), dtype=np.int32)
+            place[starts[0] :] -= np.repeat(starts.astype(np.int32), lengths)
+            value = _BYTE[((place & 63) << 8) | block]
+            if lengths.max() > 64:
+                value *= _POSITION[(place >> 6) & 4095]
             value[~word] = 0
             hashes.append(mix(np.add.reduceat(value, starts)))
             places.append(starts + at)
