@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from campaignlens.llm.chat import format_conversations, read_windows
 from campaignlens.llm.decontamination import find_benchmark_passages
 from campaignlens.llm.near_duplicates import near_duplicates
+from campaignlens.llm.near_vectors import near_duplicate_vectors
 from campaignlens.llm.pieces import encode_documents
+from campaignlens.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from campaignlens.llm.url_filter import Rule, judge_urls
 from campaignlens.llm.warc import read_archive, write_archive
 from campaignlens.sources.workspace import Scratch
@@ -85,3 +87,15 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     return find_benchmark_passages(_table(spark, folder, "documents"), benchmark_items(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of all documents by a model trained on labels outside the held-out fifth."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = fit_toxicity(documents, labels.where(~held_out("doc_id")))
+    return score_toxicity(documents, model).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.95, whatever their labels."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.95)
