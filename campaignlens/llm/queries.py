@@ -14,6 +14,8 @@ from campaignlens.llm.decontamination import find_benchmark_passages
 from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.near_vectors import near_duplicate_vectors
 from campaignlens.llm.pieces import encode_documents
+from campaignlens.llm.secret_scan import PATTERNS, scan_secrets
+from campaignlens.llm.token_counts import count_tokens
 from campaignlens.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from campaignlens.llm.url_filter import Rule, judge_urls
 from campaignlens.llm.warc import read_archive, write_archive
@@ -99,3 +101,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked at a cosine of 0.95, whatever their labels."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in all documents."""
+    found = scan_secrets(_table(spark, folder, "documents"))
+    listed = F.filter("spans", lambda s: s.kind.isin([kind for kind, _, _ in PATTERNS]))
+    of_kind = lambda kind: F.filter("spans", lambda s: s.kind == kind)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind, _, _ in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(joined(listed), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    return count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

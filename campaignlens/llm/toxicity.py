@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,18 +147,22 @@ def fit_toxicity(
     return ToxicityModel(chosen, np.array(weights) * ratios, float(bias))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, score, predicted) for every row: the score of its whole text, 0
-    to 1, and 1 for scores from 0.5. NULL and empty texts score by the bias alone."""
+def toxicity(model: ToxicityModel, text: str | Column) -> Column:
+    """The score, 0 to 1, of whole texts. NULL and empty texts score by the bias alone."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in slices(batch.column(1), 4 << 20):
-                score = model.score(batch.column(1).slice(start, end - start))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        texts = pa.array(texts, pa.string(), from_pandas=True)
+        scores = [model.score(texts.slice(start, end - start)) for start, end in slices(texts, 4 << 20)]
+        return pd.Series(np.concatenate(scores) if scores else [], dtype=float)
 
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, score double, predicted int")
+    return score(text)
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, score, predicted) for every row; predicted is 1 for scores from 0.5."""
+    scored = documents.select(F.col(id_column).cast("long").alias("doc_id"), toxicity(model, text_column).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def held_out(doc_id: str | Column) -> Column:
