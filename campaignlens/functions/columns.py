@@ -79,12 +79,15 @@ def json_object(payload: str | Column, value_type: str = "string") -> Column:
     text is exactly one well-formed JSON object (white space around it allowed).
 
     Spark's JSON reader stops after the first value and ignores what follows,
-    so the text is wrapped in brackets and must parse as an array holding
-    exactly one object, and must itself end with the closing brace.
+    so the text is wrapped in brackets and must parse as an array of one
+    object, and of two elements once another one is added at its end. Text that
+    closes the array itself fails the second test.
     """
     text = _col(payload)
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,{value_type}>>", _STRICT_JSON)
-    single = (F.size(wrapped) == 1) & F.rtrim(text).endswith("}")
+    followed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT_JSON)
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    single = (F.size(wrapped) == 1) & (F.size(followed) == 2) & closed
     return F.when(single, wrapped.getItem(0))
 
 

@@ -20,6 +20,7 @@ from campaignlens.plans import approximate, contacts, history, journeys, quality
 from campaignlens.plans import registrations as reg
 from campaignlens.plans import transactions as tx
 from campaignlens.plans.common import calendar
+from campaignlens.sources.sink import read_report
 from campaignlens.sources.tables import INPUT_TABLES, Inputs
 from campaignlens.sources.workspace import job_location
 from campaignlens.streaming import events as streams
@@ -329,14 +330,40 @@ MERGE_FIRST_DAY = date(2023, 1, 1)
 MERGE_DAYS_PER_RUN = 92
 
 
+REGISTRATIONS_TABLE = "campaign_registrations"
+
+
+def _refreshed(name: str, spark: SparkSession, root: str, cfg: RunConfig) -> DataFrame:
+    """Replace one report's table, the same for every as_of, and read it back."""
+    location = f"{job_location(spark, 'reports', root)}/{name}"
+    refresh.refresh_report(name, Inputs(spark, root), location, cfg)
+    return read_report(spark, location)
+
+
+def refresh_traffic_daily(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _refreshed("traffic_daily", spark, root, cfg)
+
+
+def refresh_transaction_campaign(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _refreshed("transaction_campaign", spark, root, cfg)
+
+
+def refresh_contact_adds(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _refreshed("contact_adds", spark, root, cfg)
+
+
+def refresh_registrations(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _refreshed("registrations", spark, root, cfg)
+
+
 def refresh_all_reports(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    location = job_location(spark, "reports", root, cfg.as_of.isoformat())
+    location = job_location(spark, "reports", root)
     return refresh.refresh_reports(Inputs(spark, root), location, cfg)
 
 
 def registrations_create_table(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    location = job_location(spark, "registrations_table", root, cfg.as_of.isoformat())
-    return refresh.recreate_table(registrations(spark, root, cfg), location)
+    location = job_location(spark, "registrations_table", root)
+    return refresh.recreate_table(registrations(spark, root, cfg), REGISTRATIONS_TABLE, location)
 
 
 def traffic_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 31), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
@@ -360,11 +387,11 @@ def registrations_daily_merge(spark: SparkSession, root: str, last: date = date(
 
 
 def contact_adds_stream(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return streams.contact_adds_stream(spark, root, job_location(spark, "contact_adds_stream", root, cfg.as_of.isoformat()), cfg)
+    return streams.contact_adds_stream(spark, root, job_location(spark, "contact_adds_stream", root), cfg)
 
 
 def registration_events_stream(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return streams.registration_events_stream(spark, root, job_location(spark, "registration_events_stream", root, cfg.as_of.isoformat()), cfg)
+    return streams.registration_events_stream(spark, root, job_location(spark, "registration_events_stream", root), cfg)
 
 
 def event_counts_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -78,22 +78,25 @@ def _lift_rows(lines: DataFrame, venue_calendar: Calendar, label: str) -> DataFr
     per_row = matched.groupBy(*row_keys).agg(
         net_amount("order_rrp_amt", "sales_qty", now).alias("w"),
         net_amount("order_rrp_amt", "sales_qty", ~now).alias("p"),
+        F.count_if(now).alias("w_lines"),
+        F.count_if(~now).alias("p_lines"),
     )
-    present = valid.select(cal("sub_event_name").alias("sub_event_name"), F.lit(None).cast("decimal(38,2)").alias("w"), F.lit(None).cast("decimal(38,2)").alias("p"))
-    sold = per_row.select(cal("sub_event_name").alias("sub_event_name"), "w", "p")
-    return present.unionByName(sold).select(F.lit(label).alias("event_store_type"), "sub_event_name", "w", "p")
+    present = valid.select(cal("sub_event_name").alias("sub_event_name"), F.lit(None).cast("decimal(38,2)").alias("w"), F.lit(None).cast("decimal(38,2)").alias("p"), F.lit(0).cast("bigint").alias("w_lines"), F.lit(0).cast("bigint").alias("p_lines"))
+    sold = per_row.select(cal("sub_event_name").alias("sub_event_name"), "w", "p", "w_lines", "p_lines")
+    return present.unionByName(sold).select(F.lit(label).alias("event_store_type"), "sub_event_name", "w", "p", "w_lines", "p_lines")
 
 
 def campaign_sales_lift(order_lines: DataFrame, campaigns: DataFrame, campaigns_legacy: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Window sales against the equally long period just before, per venue and sub-campaign."""
+    """Window sales against the equally long period just before, per venue and sub-campaign:
+    0 without lines, NULL if no line has an amount."""
     lines = list_price_lines(order_lines)
     parts = _lift_rows(lines, calendar(campaigns, cfg).venue(OFFSITE), OFFSITE).unionByName(
         _lift_rows(lines, calendar(campaigns_legacy, cfg).venue(INSTORE), INSTORE)
     )
     zero = F.lit(0).cast("decimal(38,2)")
     agg = parts.groupBy("event_store_type", "sub_event_name").agg(
-        F.coalesce(F.sum("w"), zero).cast("decimal(38,2)").alias("window_sales"),
-        F.coalesce(F.sum("p"), zero).cast("decimal(38,2)").alias("prior_sales"),
+        F.when(F.sum("w_lines") > 0, F.sum("w")).otherwise(zero).cast("decimal(38,2)").alias("window_sales"),
+        F.when(F.sum("p_lines") > 0, F.sum("p")).otherwise(zero).cast("decimal(38,2)").alias("prior_sales"),
     )
     lift = F.when(F.col("prior_sales") > 0, F.col("window_sales").cast("double") / F.col("prior_sales").cast("double") - 1)
     return agg.withColumn("lift", lift)

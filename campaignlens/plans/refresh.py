@@ -39,6 +39,11 @@ def report(name: str, inputs: Inputs, cfg: RunConfig) -> DataFrame:
     raise KeyError(name)
 
 
+def refresh_report(name: str, inputs: Inputs, location: str, cfg: RunConfig) -> str:
+    """Replace the whole report at ``location``; returns the new version's folder."""
+    return write_report(report(name, inputs, cfg), location)
+
+
 def refresh_reports(
     inputs: Inputs, location: str, cfg: RunConfig = RunConfig(), names=REPORTS, table_prefix: str | None = None
 ) -> DataFrame:
@@ -49,17 +54,19 @@ def refresh_reports(
     spark = inputs.spark
     counts = []
     for name in names:
-        path = write_report(report(name, inputs, cfg), f"{location}/{name}")
+        path = refresh_report(name, inputs, f"{location}/{name}", cfg)
         if table_prefix is not None:
             publish_table(spark, f"{table_prefix}{name}", f"{location}/{name}")
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "target string, row_count bigint")
 
 
-def recreate_table(df: DataFrame, location: str) -> DataFrame:
-    """Drop-and-recreate: the table's schema is taken from the result."""
-    write_report(df, location)
-    return read_report(df.sparkSession, location)
+def recreate_table(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Drop the catalog table and create it from the result, schema included."""
+    spark = df.sparkSession
+    path = write_report(df, location)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return spark.catalog.createTable(table, path=path, source="parquet")
 
 
 # incremental merges ---------------------------------------------------------------

@@ -277,10 +277,14 @@ class RegistrationPlan:
     def __init__(self, app_events, identities, contact_tags, members, order_lines, campaigns, cfg: RunConfig = RunConfig()):
         self.cfg = cfg
         self.calendar = calendar(campaigns, cfg)
-        self.events = registration_events(app_events, identities, contact_tags, members, cfg)
+        self._event_inputs = (app_events, identities, contact_tags, members)
         self.registrants = campaign_registrants(members, self.calendar.venue(INSTORE))
         self.order_lines = order_lines
 
+    @cached_property
+    def events(self) -> DataFrame:
+        return registration_events(*self._event_inputs, self.cfg)
+
     @cached_property
     def offsite(self) -> DataFrame:
         return materialize(registrations_offsite(self.events, self.calendar))

@@ -1,7 +1,8 @@
 """Plain-SQL statements of what the jobs compute, kept beside each job as
 ``<name>.sql`` (DuckDB dialect over views named like the input tables).
 
-They are independent restatements used to test the DataFrame jobs. A
+They restate the jobs for tests, where a short statement can; other jobs are
+tested on rows with results worked out by hand. A
 placeholder ``{other}`` stands for the full text of ``other.sql``.
 """
 

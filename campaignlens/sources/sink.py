@@ -76,6 +76,8 @@ def publish_table(spark: SparkSession, table: str, location: str) -> None:
     path = current_version(spark, location)
     if path is None:
         raise FileNotFoundError(f"no committed report at {location}")
+    if spark.catalog.tableExists(table) and spark.table(table).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
     if spark.catalog.tableExists(table):
         escaped = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{escaped}'")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ from campaignlens.sources.tables import Inputs, is_directory, stream_table
 MAX_FILES_PER_BATCH = 1000
 
 
+# Batches keep every event; what counts as today is decided when a result is read.
+KEEP_ALL = RunConfig(datetime(9999, 1, 1, tzinfo=timezone.utc))
+
+
+def _before_today(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    return df.where(F.unix_timestamp("event_time") < cfg.cutoff_epoch_seconds)
+
+
 def events_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "app_events", max_files_per_trigger=MAX_FILES_PER_BATCH)
 
@@ -89,11 +98,11 @@ _PAIR_SCHEMA = (
 )
 
 
-def contact_add_pairs(events: DataFrame, inputs: Inputs, cfg: RunConfig) -> DataFrame:
+def contact_add_pairs(events: DataFrame, inputs: Inputs) -> DataFrame:
     """A batch of events turned into its attributed pairs: any-channel
     in-store pairs labelled 'all' and channel-matched off-site pairs."""
-    adds = contacts.contact_add_events(events, inputs.identities, inputs.contact_tags, cfg)
-    cal = calendar(inputs.campaigns, cfg)
+    adds = contacts.contact_add_events(events, inputs.identities, inputs.contact_tags, KEEP_ALL)
+    cal = calendar(inputs.campaigns, KEEP_ALL)
     return contacts.contact_adds_all(adds, cal).unionByName(contacts.contact_adds_offsite(adds, cal))
 
 
@@ -106,8 +115,8 @@ def contact_adds_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def contact_adds_stream(spark: SparkSession, root: str, output: str, cfg: RunConfig = RunConfig()) -> DataFrame:
     inputs = Inputs(spark, root)
-    run_batches(events_stream(spark, root), lambda b: contact_add_pairs(b, inputs, cfg), f"{output}/pairs", f"{output}/_checkpoint")
-    return contact_adds_from_pairs(_read_batches(spark, f"{output}/pairs", _PAIR_SCHEMA))
+    run_batches(events_stream(spark, root), lambda b: contact_add_pairs(b, inputs), f"{output}/pairs", f"{output}/_checkpoint")
+    return contact_adds_from_pairs(_before_today(_read_batches(spark, f"{output}/pairs", _PAIR_SCHEMA), cfg))
 
 
 # registration events ------------------------------------------------------------
@@ -123,10 +132,10 @@ def registration_events_stream(spark: SparkSession, root: str, output: str, cfg:
     i = Inputs(spark, root)
 
     def resolve(batch: DataFrame) -> DataFrame:
-        return registrations.registration_events(batch, i.identities, i.contact_tags, i.members, cfg)
+        return registrations.registration_events(batch, i.identities, i.contact_tags, i.members, KEEP_ALL)
 
     run_batches(events_stream(spark, root), resolve, f"{output}/events", f"{output}/_checkpoint")
-    return _read_batches(spark, f"{output}/events", _REG_SCHEMA)
+    return _before_today(_read_batches(spark, f"{output}/events", _REG_SCHEMA), cfg)
 
 
 # running counts -----------------------------------------------------------------

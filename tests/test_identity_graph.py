@@ -68,3 +68,10 @@ def test_small_graph_built_by_the_test(spark, tmp_path):
     assert got[("member", "9")] == ("g1", 6)
     assert got[("gio", "g3")] == ("g3", 1)
     assert Counter(v[0] for v in got.values())["g1"] == 6
+
+
+def test_long_chain_is_one_person(spark):
+    # made-up trackers, each sharing a chat id with the next
+    rows = [(f"g{k + i:03d}", "id_WMP_unionid", f"u{k}") for k in range(200) for i in (0, 1)]
+    df = spark.createDataFrame(rows, "gio_id string, prop_key string, prop_value string")
+    assert {r.person for r in connected_groups(df).collect()} == {"g000"}

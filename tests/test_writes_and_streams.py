@@ -1,12 +1,13 @@
 """The versioned sink, the streaming jobs and the incremental merges."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from campaignlens import jobs
+from campaignlens.config import RunConfig
 from campaignlens.plans import refresh
 from campaignlens.sources.sink import read_report, write_report
 from campaignlens.sources.tables import Inputs
@@ -100,3 +101,27 @@ def test_published_table_switches_between_whole_versions(spark, tmp_path):
     publish_table(spark, "published_report_test", loc)
     assert spark.table("published_report_test").count() == 7
     spark.sql("DROP TABLE published_report_test")
+
+
+def test_stream_keeps_events_for_a_later_as_of(spark, data_dir, tmp_path):
+    root, out = str(data_dir / "sf0.001"), str(tmp_path / "stream")
+    early, late = (RunConfig(datetime(year, 12, 20, tzinfo=timezone.utc)) for year in (2023, 2024))
+    for cfg in (early, late):
+        assert bag(streams.registration_events_stream(spark, root, out, cfg)) == bag(jobs.registration_events(spark, root, cfg))
+
+
+def test_refreshes_of_two_days_share_one_table(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("campaignlens.jobs.job_location", lambda spark, job, *rest: f"{tmp_path}/{job}")
+    days = [RunConfig(datetime(2024, 12, day, tzinfo=timezone.utc)) for day in (19, 20)]
+    for cfg in days:
+        written = jobs.refresh_traffic_daily(spark, str(data_dir / "sf0.001"), cfg)
+    assert {r.dl_batch_date for r in written.select("dl_batch_date").distinct().collect()} == {"20241220"}
+    assert len(list((tmp_path / "reports").iterdir())) == 1
+
+
+def test_recreated_table_takes_the_new_schema(spark, tmp_path):
+    refresh.recreate_table(spark.range(3), "recreated", str(tmp_path / "t"))
+    refresh.recreate_table(spark.range(2).withColumn("more", F.lit("x")), "recreated", str(tmp_path / "t"))
+    assert spark.table("recreated").columns == ["id", "more"]
+    assert spark.table("recreated").count() == 2
+    spark.sql("DROP TABLE recreated")
