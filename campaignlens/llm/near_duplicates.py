@@ -81,15 +81,27 @@ def _shingle_sets(size: int):
 
 
 def _with_centres(members: DataFrame) -> DataFrame:
-    """(centre, doc_id): every document of a bucket with the bucket's centre,
-    its document with most company over all buckets. A text that many others
+    """(best, doc_id): every document of a bucket with the bucket's centre, its
+    document with most company over all buckets. A text that many others
     were copied from is the centre of most buckets it is in."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     company = members.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("size").alias("company"))
     best = F.max(F.struct("company", (-F.col("doc_id")).alias("minus_id")))
     centres = members.join(company, "doc_id").groupBy("bucket").agg(best.alias("best"))
-    pairs = members.join(centres, "bucket").select((-F.col("best.minus_id")).alias("centre"), "doc_id")
-    return pairs.where("centre <> doc_id").distinct()
+    return members.join(centres, "bucket").select("best", "doc_id").distinct()
+
+
+def _needed_pairs(centred: DataFrame) -> DataFrame:
+    """(centre, doc_id) without the centres that another one makes needless.
+
+    If all documents of a centre, itself included, have the same other centre as
+    their best, every two of them meet there as well. Of the many centres in a
+    large group of copies mostly one remains."""
+    tops = centred.groupBy("doc_id").agg(F.max("best").alias("top"))
+    spread = centred.join(tops, "doc_id").groupBy("best").agg(F.min("top").alias("low"), F.max("top").alias("high"))
+    needed = spread.where("low <> high or high = best").select("best")
+    pairs = centred.join(needed, "best").select((-F.col("best.minus_id")).alias("centre"), "doc_id")
+    return pairs.where("centre <> doc_id")
 
 
 def _similar(common: str, left: str, right: str, percent: int) -> str:
@@ -117,8 +129,6 @@ def _remaining_candidates(compared: DataFrame, percent: int) -> DataFrame:
     one text lack the same shingles far more often than they add the same.
     So the pairs follow from an equality join on single edits, and none is lost.
     """
-    slack = (100 - percent) / (100 + percent)  # of both sizes together: the most that similar sets differ in
-    reach = (100 - percent) / percent + 2
     edits = compared.select(
         "centre",
         "doc_id",
@@ -130,13 +140,23 @@ def _remaining_candidates(compared: DataFrame, percent: int) -> DataFrame:
             F.transform(F.array_sort(F.array_except("a_set", "b_set")), lambda s: F.struct(F.lit(False).alias("new"), s.alias("s"))),
         ).alias("edits"),
     ).withColumn("m", F.size("edits"))
-    # the most edits in which a similar document can differ from this one
-    differ = F.floor(F.col("n") * slack * reach + 1e-6)
-    shared_by_near = F.floor((F.col("m") + slack * (F.col("n_centre") - F.col("n"))) / 2 - 1e-6)
-    index_size = F.when(F.col("near"), F.col("m") - F.greatest(shared_by_near, F.lit(0))).otherwise(F.floor(differ / 2) + 1)
-    index = edits.select("centre", F.col("doc_id").alias("other"), F.explode(F.slice("edits", F.lit(1), F.least("m", index_size).cast("int"))).alias("edit"))
-    probe = edits.where(~F.col("near")).select("centre", "doc_id", F.explode(F.slice("edits", F.lit(1), F.least(F.col("m"), differ + 1).cast("int"))).alias("edit"))
-    found = probe.join(index, ["centre", "edit"]).where("doc_id <> other")
+    # in whole numbers: the most edits in which a similar document can differ from
+    # this one, and what one near the centre must share with one that is not
+    differ = F.expr(f"({100 - percent} * n) div {percent}")
+    shared_by_near = F.expr(f"greatest(0, ({100 + percent} * m + {100 - percent} * (n_centre - n)) div {2 * (100 + percent)})")
+    index_size = F.when(F.col("near"), F.greatest(F.col("m") - shared_by_near, F.lit(1))).otherwise(F.floor(differ / 2) + 1)
+    index = edits.select("centre", F.col("doc_id").alias("other"), F.col("n").alias("n_other"), F.col("m").alias("m_other"), F.posexplode(F.slice("edits", F.lit(1), F.least("m", index_size).cast("int"))).alias("at_other", "edit"))
+    probe = edits.where(~F.col("near")).select("centre", "doc_id", "n", "m", F.posexplode(F.slice("edits", F.lit(1), F.least(F.col("m"), differ + 1).cast("int"))).alias("at", "edit"))
+    # ruled out at once: sets of too different sizes, and pairs whose first shared
+    # edit stands so late that too few can follow
+    left = F.least(F.col("m") - F.col("at"), F.col("m_other") - F.col("at_other"))
+    fits = (
+        (F.col("p.doc_id") != F.col("other"))
+        & (100 * F.least("n", "n_other") >= percent * F.greatest("n", "n_other"))
+        & ((100 + percent) * (F.col("m") + F.col("m_other") - 2 * left) <= (100 - percent) * (F.col("n") + F.col("n_other")))
+    )
+    same = (F.col("p.centre") == F.col("i.centre")) & (F.col("p.edit") == F.col("i.edit"))
+    found = probe.alias("p").join(index.alias("i"), same & fits).select("p.doc_id", "other")
     return found.select(F.least("doc_id", "other").alias("centre"), F.greatest("doc_id", "other").alias("doc_id")).distinct()
 
 
@@ -175,7 +195,7 @@ def near_duplicates(
     exploded = exploded.groupBy("bucket", "content", "n_shingles").agg(F.min("doc_id").alias("doc_id")).select("bucket", "doc_id")
     shared = scratch.write(exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket"))
     members = scratch.write(exploded.join(shared, "bucket"))
-    pairs = scratch.write(_with_centres(members))
+    pairs = scratch.write(_needed_pairs(scratch.write(_with_centres(members))))
     involved = scratch.write(pairs.select("doc_id").unionByName(pairs.select(F.col("centre").alias("doc_id"))).distinct())
     sets = scratch.write(
         texts.join(involved, "doc_id").select("doc_id", "text").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
