@@ -35,6 +35,8 @@ class WordTable:
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor, limit: int = 4_000_000):
         self._model, self._limit = model, limit
+        # a space at the end of a text is a word of its own, which only shows after another one
+        self._last_space = model.encode("a ")[len(model.encode("a")) :]
         self._clear()
 
     def _clear(self) -> None:
@@ -48,6 +50,7 @@ class WordTable:
             self._clear()
         new = list(set(words).difference(self._row))
         encoded = self._model.encode([w[1:] for w in new], num_threads=1)  # the model adds the first mark itself
+        encoded = [ids if word != MARK else self._last_space for word, ids in zip(new, encoded)]
         for word, text in zip(new, self._model.decode(encoded, num_threads=1) if new else []):
             self._decoded[word] = " " + text
         flat = np.fromiter((i for ids in encoded for i in ids), np.int32)

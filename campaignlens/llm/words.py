@@ -19,6 +19,9 @@ _RANDOM = np.random.default_rng(20240229)
 #: A random number for every byte at each of 64 places in a word.
 _BYTE = _RANDOM.integers(0, 2**64, 64 * 256, dtype=np.uint64)
 _POSITION = _RANDOM.integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Factors for the later stretches of words over 64 bytes; the first stretch keeps
+#: its value, so a word's hash doesn't depend on its neighbours.
+_STRETCH = np.append(np.uint64(1), _POSITION[1:])
 _BLOCK = 1 << 18
 
 
@@ -86,7 +89,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.
             place[starts[0] :] -= np.repeat(starts.astype(np.int32), lengths)
             value = _BYTE[((place & 63) << 8) | block]
             if lengths.max() > 64:
-                value *= _POSITION[(place >> 6) & 4095]
+                value *= _STRETCH[(place >> 6) & 4095]
             value[~word] = 0
             hashes.append(mix(np.add.reduceat(value, starts)))
             places.append(starts + at)
