@@ -18,7 +18,8 @@ WITH cal AS (
     GROUP BY 1, 2, 3
 ), agg AS (
     SELECT v.venue AS event_store_type, v.sub_event_name,
-        CAST(coalesce(sum(pr.w), 0) AS DECIMAL(38,2)) AS window_sales, CAST(coalesce(sum(pr.p), 0) AS DECIMAL(38,2)) AS prior_sales
+        CAST(if(count(pr.rid) = 0, 0, sum(pr.w)) AS DECIMAL(38,2)) AS window_sales,
+        CAST(if(count(pr.rid) = 0, 0, sum(pr.p)) AS DECIMAL(38,2)) AS prior_sales
     FROM valid v LEFT JOIN per_row pr ON pr.rid = v.rid GROUP BY 1, 2
 )
 SELECT *, CASE WHEN prior_sales > 0 THEN window_sales::DOUBLE / prior_sales::DOUBLE - 1 END AS lift FROM agg
