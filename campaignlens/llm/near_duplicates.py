@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm.words import WHITE_SPACE, distinct, hash_shingles, hash_words, mix, slices
@@ -116,7 +116,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
     return pairs
 
 
-def _remaining_candidates(compared: DataFrame, percent: int) -> DataFrame:
+def _remaining_candidates(compared: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """Pairs of documents with a common centre that may be similar to each
     other although one of them is not similar to the centre.
 
@@ -125,39 +125,48 @@ def _remaining_candidates(compared: DataFrame, percent: int) -> DataFrame:
     shingles, A and B being their edits. Where one is further from the centre
     than the similarity allows, both can only be similar if they share edits,
     and so many of them that they share one among the first few in any fixed
-    order (prefix filtering). Additions come first in that order, as copies of
-    one text lack the same shingles far more often than they add the same.
-    So the pairs follow from an equality join on single edits, and none is lost.
+    order (prefix filtering). The order is by how many of the centre's documents
+    have an edit, the rarest first, so that few pairs meet by chance. So the
+    pairs follow from an equality join on single edits. Pairs within one
+    ``linked`` group are left out, as one more link there joins nothing; no
+    other pair is lost.
     """
+    edit = lambda new: lambda s: F.struct(F.lit(new).alias("new"), s.alias("s"))
     edits = compared.select(
         "centre",
         "doc_id",
         "near",
+        "linked",
         F.size("a_set").alias("n_centre"),
         F.size("b_set").alias("n"),
-        F.concat(
-            F.transform(F.array_sort(F.array_except("b_set", "a_set")), lambda s: F.struct(F.lit(True).alias("new"), s.alias("s"))),
-            F.transform(F.array_sort(F.array_except("a_set", "b_set")), lambda s: F.struct(F.lit(False).alias("new"), s.alias("s"))),
-        ).alias("edits"),
-    ).withColumn("m", F.size("edits"))
+        F.concat(F.transform(F.array_except("b_set", "a_set"), edit(True)), F.transform(F.array_except("a_set", "b_set"), edit(False))).alias("edits"),
+    )
+    edits = scratch.write(edits.withColumn("m", F.size("edits")))
+    single = edits.select("centre", "doc_id", "near", "linked", "n_centre", "n", "m", F.explode("edits").alias("edit"))
+    repeated = single.groupBy("centre", "edit").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    # edits of one document alone come first and match nothing, so they are only counted
+    own = Window.partitionBy("centre", "doc_id")
+    place = F.col("m") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("documents", "edit")) - 1
+    placed = single.join(repeated, ["centre", "edit"]).withColumn("at", place)
     # in whole numbers: the most edits in which a similar document can differ from
     # this one, and what one near the centre must share with one that is not
     differ = F.expr(f"({100 - percent} * n) div {percent}")
     shared_by_near = F.expr(f"greatest(0, ({100 + percent} * m + {100 - percent} * (n_centre - n)) div {2 * (100 + percent)})")
     index_size = F.when(F.col("near"), F.greatest(F.col("m") - shared_by_near, F.lit(1))).otherwise(F.floor(differ / 2) + 1)
-    index = edits.select("centre", F.col("doc_id").alias("other"), F.col("n").alias("n_other"), F.col("m").alias("m_other"), F.posexplode(F.slice("edits", F.lit(1), F.least("m", index_size).cast("int"))).alias("at_other", "edit"))
-    probe = edits.where(~F.col("near")).select("centre", "doc_id", "n", "m", F.posexplode(F.slice("edits", F.lit(1), F.least(F.col("m"), differ + 1).cast("int"))).alias("at", "edit"))
-    # ruled out at once: sets of too different sizes, and pairs whose first shared
-    # edit stands so late that too few can follow
+    placed = placed.withColumns({"indexed": F.col("at") < index_size, "probed": ~F.col("near") & (F.col("at") <= differ)})
+    placed = scratch.write(placed.where("indexed or probed").select("centre", "edit", "doc_id", "linked", "n", "m", "at", "indexed", "probed"))
+    index = placed.where("indexed").select("centre", "edit", *(F.col(c).alias(f"{c}_other") for c in ("doc_id", "linked", "n", "m", "at")))
+    # ruled out at once: linked pairs, sets of too different sizes, and pairs whose
+    # first shared edit stands so late that too few can follow
     left = F.least(F.col("m") - F.col("at"), F.col("m_other") - F.col("at_other"))
     fits = (
-        (F.col("p.doc_id") != F.col("other"))
+        (F.col("linked") != F.col("linked_other"))
         & (100 * F.least("n", "n_other") >= percent * F.greatest("n", "n_other"))
         & ((100 + percent) * (F.col("m") + F.col("m_other") - 2 * left) <= (100 - percent) * (F.col("n") + F.col("n_other")))
     )
     same = (F.col("p.centre") == F.col("i.centre")) & (F.col("p.edit") == F.col("i.edit"))
-    found = probe.alias("p").join(index.alias("i"), same & fits).select("p.doc_id", "other")
-    return found.select(F.least("doc_id", "other").alias("centre"), F.greatest("doc_id", "other").alias("doc_id")).distinct()
+    found = placed.where("probed").alias("p").join(index.alias("i"), same & fits).select("doc_id", "doc_id_other")
+    return found.select(F.least("doc_id", "doc_id_other").alias("centre"), F.greatest("doc_id", "doc_id_other").alias("doc_id")).distinct()
 
 
 def near_duplicates(
@@ -204,12 +213,14 @@ def near_duplicates(
     near = F.expr(_similar(common, "size(a_set)", "size(b_set)", percent))
     compared = _compare(pairs, sets, "centre", "doc_id").withColumn("near", near)
     first = scratch.write(compared.select("centre", "doc_id", "near"))
-    # a centre's documents need a second look only where one of them is not similar to it
-    open_centres = scratch.write(first.groupBy("centre").agg(F.min("near").alias("all_near"), F.count(F.lit(1)).alias("size")).where("not all_near and size > 1").select("centre"))
+    linked = scratch.write(connected_components(first.where("near"), "centre", "doc_id"))
+    first = first.join(linked, F.col("doc_id") == F.col("node"), "left").select("centre", "doc_id", "near", F.coalesce("component", "doc_id").alias("linked"))
+    # a centre's documents need a second look only where they are not all linked yet
+    open_centres = scratch.write(first.groupBy("centre").agg(F.min("linked").alias("low"), F.max("linked").alias("high")).where("low <> high").select("centre"))
     again = _compare(first.join(open_centres, "centre", "left_semi"), sets, "centre", "doc_id")
-    candidates = scratch.write(_remaining_candidates(again, percent))
+    candidates = scratch.write(_remaining_candidates(again, scratch, percent))
     second = _compare(candidates, sets, "centre", "doc_id").where(near).select("centre", "doc_id")
-    links = first.where("near").select("centre", "doc_id").unionByName(second)
+    links = linked.select(F.col("component").alias("centre"), F.col("node").alias("doc_id")).unionByName(second)
     groups = connected_components(links, "centre", "doc_id")
     named = copies.join(groups, F.col("first_id") == F.col("node"), "left").where("copies > 1 or node is not null")
     named = scratch.write(named.select("content", "n_shingles", F.coalesce("component", "first_id").alias("component")))
