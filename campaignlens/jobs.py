@@ -7,7 +7,7 @@ These are the entry points a scheduler calls; ``RunConfig`` carries the
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -408,13 +408,18 @@ def identity_graph_components(spark: SparkSession, root: str) -> DataFrame:
 
 def person_campaign_journey(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     return journeys.person_campaign_journey(
-        identity_graph_components(spark, root), contact_adds(spark, root, cfg), registrations(spark, root, cfg), campaign_orders(spark, root, cfg)
+        identity_graph_components(spark, root),
+        contact_adds(spark, root, cfg),
+        registrations(spark, root, cfg),
+        registration_plan(spark, root, cfg).orders(paid_at=True),
     )
 
 
-PROPENSITY_HOLDOUT_FROM = date(2024, 7, 1)
+PROPENSITY_HOLDOUT_DAYS = 172
 
 
 def conversion_propensity(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Scores of all registrants; sub-campaigns that end in the last
+    ``PROPENSITY_HOLDOUT_DAYS`` days before ``as_of``, or later, are held out."""
     features = journeys.propensity_features(registrations(spark, root, cfg), contact_adds(spark, root, cfg), Inputs(spark, root).order_lines)
-    return journeys.conversion_propensity(features, PROPENSITY_HOLDOUT_FROM)
+    return journeys.conversion_propensity(features, cfg.today - timedelta(days=PROPENSITY_HOLDOUT_DAYS))

@@ -30,7 +30,8 @@ def _person_of(facts: DataFrame, groups: DataFrame, member_col: str | None, unio
 
 def person_campaign_journey(groups: DataFrame, adds: DataFrame, registrations: DataFrame, orders: DataFrame) -> DataFrame:
     """Per resolved person and sub-campaign: first contact add, registration
-    and purchase, their counts, and the order the steps happened in."""
+    and purchase, their counts, and the order the steps happened in. ``orders``
+    carry the time of payment, ``paid_at``."""
     a = _person_of(adds, groups, "crm_member_id", "unionid").select(
         "person", "sub_event_name", F.col("event_time").alias("t"), F.lit("add").alias("step")
     )
@@ -38,7 +39,7 @@ def person_campaign_journey(groups: DataFrame, adds: DataFrame, registrations: D
         "person", "sub_event_name", F.coalesce("event_time", "join_time").alias("t"), F.lit("register").alias("step")
     )
     o = _person_of(orders.where(F.col("crm_member_id").isNotNull()), groups, "crm_member_id", None).select(
-        "person", "sub_event_name", F.timestamp_seconds(F.unix_date("order_paid_time").cast("long") * 86400).alias("t"), F.lit("purchase").alias("step")
+        "person", "sub_event_name", F.col("paid_at").alias("t"), F.lit("purchase").alias("step")
     )
     steps = a.unionByName(r).unionByName(o)
 
@@ -52,6 +53,7 @@ def person_campaign_journey(groups: DataFrame, adds: DataFrame, registrations: D
         first("add").alias("first_add_time"),
         first("register").alias("first_registration_time"),
         utc_day(first("purchase")).alias("first_paid_day"),
+        first("purchase").alias("__paid_at"),
         n("add").alias("add_rows"),
         n("register").alias("registration_rows"),
         n("purchase").alias("order_rows"),
@@ -61,14 +63,12 @@ def person_campaign_journey(groups: DataFrame, adds: DataFrame, registrations: D
             F.array(
                 F.struct(F.col("first_add_time").alias("t"), F.lit(1).alias("k"), F.lit("add").alias("step")),
                 F.struct(F.col("first_registration_time").alias("t"), F.lit(2).alias("k"), F.lit("register").alias("step")),
-                F.struct(
-                    F.timestamp_seconds(F.unix_date("first_paid_day").cast("long") * 86400).alias("t"), F.lit(3).alias("k"), F.lit("purchase").alias("step")
-                ),
+                F.struct(F.col("__paid_at").alias("t"), F.lit(3).alias("k"), F.lit("purchase").alias("step")),
             ),
             lambda s: s["t"].isNotNull(),
         )
     )
-    return agg.withColumn("journey", F.array_join(F.transform(ordered, lambda s: s["step"]), ">"))
+    return agg.withColumn("journey", F.array_join(F.transform(ordered, lambda s: s["step"]), ">")).drop("__paid_at")
 
 
 def propensity_features(registrations: DataFrame, adds: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -81,24 +81,22 @@ def propensity_features(registrations: DataFrame, adds: DataFrame, order_lines:
         F.max("is_event_new_member").alias("is_event_new_member"),
         F.max(F.col("union_id").isNotNull().cast("int")).alias("has_chat_id"),
         F.min(utc_day("join_time")).alias("join_day"),
+        F.min(F.coalesce("event_time", "join_time")).alias("registered_at"),
         F.max("is_0_1_shopper").alias("bought"),
     )
     added = (
-        adds.select("sub_event_name", member_id("crm_member_id").alias("member_detail_id"))
+        adds.select("sub_event_name", member_id("crm_member_id").alias("member_detail_id"), "event_time")
         .where(F.col("member_detail_id").isNotNull())
-        .distinct()
-        .withColumn("added_contact", F.lit(1))
+        .groupBy("sub_event_name", "member_detail_id")
+        .agg(F.min("event_time").alias("first_add_time"))
     )
     # Past effective purchase days per member, reduced before meeting the registrants.
     paid_days = (
         order_lines.where(F.col("if_eff_order_tag").eqNullSafe(True) & (F.col("sales_qty") > 0))
-        .select(
-            member_id("crm_member_id").alias("pd_mid"),
-            utc_day("order_paid_time").alias("paid_day"),
-            F.upper("original_store_code").alias("pd_store"),
-        )
+        .select(member_id("crm_member_id").alias("pd_mid"), utc_day("order_paid_time").alias("paid_day"), F.upper("original_store_code").alias("pd_store"))
         .where(F.col("pd_mid").isNotNull())
-        .distinct()
+        .groupBy("pd_mid", "paid_day")
+        .agg(F.collect_set("pd_store").alias("pd_stores"))
     )
     with_add = regs.join(added, ["sub_event_name", "member_detail_id"], "left")
     history = with_add.join(
@@ -108,7 +106,7 @@ def propensity_features(registrations: DataFrame, adds: DataFrame, order_lines:
     history = history.groupBy(*with_add.columns).agg(
         F.count("paid_day").alias("prior_paid_days"),
         F.count(F.when(recent, 1)).alias("recent_paid_days"),
-        F.count(F.when(F.col("pd_store") == F.col("store"), 1)).alias("store_paid_days"),
+        F.count(F.when(F.array_contains("pd_stores", F.col("store")), 1)).alias("store_paid_days"),
     )
     return history.select(
         "sub_event_name",
@@ -119,7 +117,7 @@ def propensity_features(registrations: DataFrame, adds: DataFrame, order_lines:
         (F.col("event_store_type") == OFFSITE).cast("double").alias("offsite"),
         F.col("is_event_new_member").cast("double").alias("new_member"),
         F.col("has_chat_id").cast("double").alias("has_chat_id"),
-        F.coalesce("added_contact", F.lit(0)).cast("double").alias("added_contact"),
+        F.coalesce(F.col("first_add_time") < F.col("registered_at"), F.lit(False)).cast("double").alias("added_contact"),
         F.log1p("prior_paid_days").alias("log_prior_paid_days"),
         F.log1p("recent_paid_days").alias("log_recent_paid_days"),
         F.log1p("store_paid_days").alias("log_store_paid_days"),

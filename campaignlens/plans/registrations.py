@@ -166,14 +166,16 @@ ORDER_GROUP = [
 ]
 
 
-def campaign_orders(order_lines: DataFrame, campaigns: Calendar, *, effective_only: bool = False) -> DataFrame:
+def campaign_orders(order_lines: DataFrame, campaigns: Calendar, *, effective_only: bool = False, paid_at: bool = False) -> DataFrame:
     """Net list-price sales per calendar row, effective member order, store
     and paid day, with the member's first paid day in the sub-campaign.
 
     Member and order ids of non-effective orders are masked to NULL (or, with
     ``effective_only``, such orders are dropped first). The first paid day is
     attached on sub-campaign and the unmasked member id read as an integer.
+    ``paid_at`` adds the earliest time of payment within the row's day.
     """
+    times = [F.min("order_paid_time").alias("paid_at")] if paid_at else []
     lines = order_lines.where(F.col("if_eff_order_tag").eqNullSafe(True)) if effective_only else order_lines
     matched = venue_lines(lines, campaigns, extra=["order_paid_time"])
     first = (
@@ -204,7 +206,7 @@ def campaign_orders(order_lines: DataFrame, campaigns: Calendar, *, effective_on
         "lego_store_code",
         utc_day("order_paid_time").alias("order_paid_time"),
         "initial_order_paid_time",
-    ).agg(net_amount("order_rrp_amt", "sales_qty").alias("sales"))
+    ).agg(net_amount("order_rrp_amt", "sales_qty").alias("sales"), *times)
 
 
 CONVERSION_COLUMNS = [
@@ -293,8 +295,8 @@ class RegistrationPlan:
     def instore(self) -> DataFrame:
         return registrations_instore(self.registrants, self.offsite)
 
-    def orders(self, effective_only: bool = False) -> DataFrame:
-        return campaign_orders(self.order_lines, self.calendar, effective_only=effective_only)
+    def orders(self, effective_only: bool = False, paid_at: bool = False) -> DataFrame:
+        return campaign_orders(self.order_lines, self.calendar, effective_only=effective_only, paid_at=paid_at)
 
     def conversion(self) -> DataFrame:
         both = self.instore.unionByName(self.offsite)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from campaignlens import jobs
+from campaignlens.plans.journeys import person_campaign_journey
 
 
 def test_journey_steps_follow_their_times(spark, data_dir, tmp_path):
@@ -45,3 +46,18 @@ def test_propensity_is_calibrated_on_held_out_registrants(spark, data_dir, tmp_p
     ).first()
     assert abs(mean_score - rate) < 0.05
     assert brier <= brier_base + 0.005
+
+
+def test_a_purchase_takes_its_place_by_the_time_of_payment(spark):
+    """Made-up steps on one day: member 1 pays between add and registration, member 2 before both."""
+    groups = spark.createDataFrame([("member", "1", "p1"), ("member", "2", "p2")], "node_type string, node_value string, person string")
+    day = "timestamp'2024-05-01 {}:00:00'"
+    members = spark.range(1, 3).withColumn("sub_event_name", F.lit("s"))
+    adds = members.select("sub_event_name", F.col("id").cast("string").alias("crm_member_id"), F.lit(None).cast("string").alias("unionid"), F.expr(day.format("10")).alias("event_time"))
+    registered = members.select(
+        "sub_event_name", F.col("id").alias("member_detail_id"), F.lit(None).cast("string").alias("union_id"), F.expr(day.format("12")).alias("event_time"), F.expr(day.format("00")).alias("join_time")
+    )
+    paid = F.when(F.col("id") == 1, F.expr(day.format("11"))).otherwise(F.expr(day.format("09")))
+    orders = members.select("sub_event_name", F.col("id").cast("string").alias("crm_member_id"), paid.alias("paid_at"))
+    got = {r.person: r.journey for r in person_campaign_journey(groups, adds, registered, orders).collect()}
+    assert got == {"p1": "add>purchase>register", "p2": "purchase>add>register"}
