@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -23,14 +24,35 @@ SHINGLE = 5
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
-def _overlap(section: np.ndarray, passage: np.ndarray) -> float | None:
-    """Share of the section's five-word shingles in the passage; a shorter
-    section counts as a whole. None for a section without words."""
+def _in_order(section: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the section's words that stay when it is edited, word by word,
+    into the stretch of the passage that is nearest to it."""
+    place = np.arange(len(passage) + 1)
+    edits = np.zeros(len(place), np.int64)  # the stretch can start anywhere
+    for k, word in enumerate(section):
+        changed = np.append(k + 1, np.minimum(edits[:-1] + (passage != word), edits[1:] + 1))
+        edits = np.minimum.accumulate(changed - place) + place
+    return float(len(section) - edits.min()) / len(section)
+
+
+def _overlap(part: np.ndarray, start: int, end: int, passage: np.ndarray, context: int) -> float | None:
+    """How much of a section, the words from ``start`` to ``end`` of the part,
+    stands in the passage: the share of its five-word shingles, in any order, or
+    of its words in their order, whichever is higher. None without words.
+
+    A changed word costs five shingles but only one word in order. Sections under
+    ``context`` words are put in order with the words beside them, up to that
+    number, so that one change weighs less. A section of a single word has to be
+    there: without it, nothing of the section is."""
+    section = part[start:end]
     if not len(section):
         return None
     size = min(SHINGLE, len(section))
     own = distinct(hash_shingles(section, size))
-    return float(np.isin(own, hash_shingles(passage, size)).mean()) if len(passage) >= size else 0.0
+    share = float(np.isin(own, hash_shingles(passage, size)).mean()) if len(passage) >= size else 0.0
+    if share < 1 < len(section):
+        share = max(share, _in_order(part[max(0, min(start, end - context)) : max(end, start + context)], passage))
+    return share
 
 
 def _runs(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -60,7 +82,7 @@ class ItemIndex:
             for start, end in zip(*(np.linspace(0, len(both), count + 1).astype(int)[s] for s in (slice(None, -1), slice(1, None)))) if count else ():
                 cut = min(max(len(question), start), end)
                 self.item_ids.append(item_id)
-                self.sections.append((both[start:cut], both[cut:end]))
+                self.sections.append((both[start:end], cut - start))
                 parts.append(np.unique(both[start:end], return_counts=True))
         n = len(parts)
         lengths = np.array([c.sum() for _, c in parts], float)
@@ -123,6 +145,9 @@ class ItemIndex:
 
 
 def _finder(index: ItemIndex, threshold: float, overlap: float):
+    # the fewest words that still hold ``overlap`` of themselves when one is changed
+    context = math.ceil(1 / (1 - overlap) - 1e-9) if overlap < 1 else 0
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column(1), 4 << 20):
@@ -130,7 +155,8 @@ def _finder(index: ItemIndex, threshold: float, overlap: float):
                 words, at = hash_words(pc.utf8_lower(texts), PUNCTUATION)
                 found = []
                 for text, part, score, passage in index.search(words, at, threshold):
-                    question, answer = (_overlap(s, passage) for s in index.sections[part])
+                    own, cut = index.sections[part]
+                    question, answer = _overlap(own, 0, cut, passage, context), _overlap(own, cut, len(own), passage, context)
                     if all(share is None or share >= overlap for share in (question, answer)):
                         found.append((ids[text].as_py(), index.item_ids[part], score, question, answer))
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
@@ -155,10 +181,12 @@ def find_benchmark_passages(
 
     Each passage of every document is a query against a BM25 index of the
     items. All items that score ``threshold`` of their own best score are
-    looked at again: at least ``overlap`` of the five-word shingles of the
-    question, and of the answer if it has one, must stand in the passage. Words
-    are runs of letters and digits in lower case, so changed case and added
-    signs hide nothing. Of items over 64 words, every part is searched for.
+    looked at again: at least ``overlap`` of the question, and of the answer if
+    it has one, must stand in the passage, as five-word shingles or as words in
+    order. So one changed word hides neither, however short they are, unless it
+    is all there is. Words are runs of letters and digits in lower case, so
+    changed case and added signs hide nothing. Of items over 64 words, every
+    part is searched for.
 
     The index goes to all tasks, so one index holds ``shard_chars`` characters of
     items or so; more items are dealt into several, and documents are read

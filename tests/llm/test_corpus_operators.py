@@ -121,6 +121,17 @@ def test_benchmark_passages(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 3), (2, 4), (6, 21)]
 
 
+def test_benchmark_passages_with_one_changed_word(spark):
+    items = [(k, " ".join(words(k, 12)), " ".join(words(100 + k, k))) for k in range(2, 9)]
+    docs = []
+    for k, question, answer in items:
+        whole = f"{question} {answer}".split()
+        docs += [(100 * k + n, " ".join([*words(999, 40), *whole[:n], "changed", *whole[n + 1 :], *words(998, 40)])) for n in range(len(whole))]
+        docs.append((100 * k + 99, " ".join([*words(999, 40), question, *words(998, 40)])))  # without the answer
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(d, d // 100) for d, _ in docs if d % 100 != 99]
+
+
 def test_secrets(spark, documents):
     token = base64.b64encode(hashlib.sha512(b"made up").digest()).decode().rstrip("=").replace("/", "a")
     texts = ['ü Token = "abc_def-1" x', "password: short secret=long-enough", "AKIA" + "A1" * 8, "id " + "0a" * 12 + " end", f"see {token} there", "z" * 30, ""]
