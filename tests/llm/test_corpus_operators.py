@@ -147,6 +147,19 @@ def test_secrets(spark, documents):
     assert scan_secrets(documents).where(F.size("spans") > 0).count() == 0
 
 
+@pytest.mark.parametrize("symbols", ["abcdefghijklmnopqrstuvwxyz234567", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"])
+def test_random_keys_of_one_case_beside_ordinary_runs(spark, symbols):
+    r = random.Random(4)
+    usual = "the winter sale of shoes and coats starts in all our stores on monday with new offers for members".split()
+    ordinary = ["-".join([*r.choices(usual, k=9), str(r.randrange(2000))]) for _ in range(1000)]
+    ordinary += ["".join([*r.choices(usual, k=9), str(r.randrange(2000))]) for _ in range(1000)]
+    keys = ["".join(r.choices(symbols, k=length)) for length in (24, 32, 64) for _ in range(50)]  # made up
+    df = spark.createDataFrame(list(enumerate(keys + ordinary)), "doc_id long, text string")
+    found = {x.doc_id for x in scan_secrets(df).where(F.size("spans") > 0).collect()}
+    kept = sum(i < len(keys) for i in found)
+    assert kept >= 0.9 * len(keys) and len(found) - kept <= 0.1 * len(ordinary)
+
+
 def test_toxicity_on_held_out_rows(spark):
     r = random.Random(2)
     rows = [(i, " ".join(words(i, 40) + (["zzorkly", "zzorkish"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
