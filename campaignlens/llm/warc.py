@@ -83,7 +83,8 @@ def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to
 
 
 def read_record(plain: bytes, offset: int = 0) -> tuple[dict, int]:
-    """The record at ``offset`` and where the next one starts."""
+    """The record at ``offset`` and where the next one starts. A response's
+    payload must have the length and the digest that its headers state."""
     end = plain.index(b"\r\n\r\n", offset)
     first, *lines = plain[offset:end].decode().split("\r\n")
     if first != "WARC/1.1":
@@ -95,12 +96,17 @@ def read_record(plain: bytes, offset: int = 0) -> tuple[dict, int]:
     number = lambda name: int(n) if name in head and (n := head[name][10:-1]) else None
     url = head.get("WARC-Target-URI")
     revisit = head["WARC-Type"] == "revisit"
+    payload = None if revisit else plain[body:stop]
+    payload_bytes = int(re.search(rb"Content-Length: (\d+)", plain[start:body])[1])
+    payload_digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
+    if not revisit and (len(payload), digest(payload)) != (payload_bytes, payload_digest):
+        raise ValueError(f"the payload of {head['WARC-Record-ID']} is damaged")
     return {
         "page_id": number("WARC-Record-ID"),
         "url": url and re.sub("%(0D|0A|25)", lambda m: chr(int(m[1], 16)), url),
-        "payload": None if revisit else plain[body:stop],
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", plain[start:body])[1]),
-        "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload": payload,
+        "payload_bytes": payload_bytes,
+        "payload_digest": payload_digest,
         "record_type": head["WARC-Type"],
         "refers_to": number("WARC-Refers-To"),
     }, stop + 4
@@ -188,7 +194,7 @@ def read_archive(index: DataFrame, folder: str, *, payloads: bool = True) -> Dat
     off), payload_bytes, payload_digest, record_type, refers_to.
 
     Each task unpacks the frames of one bundle after another, and checks that
-    records start where the index says."""
+    records start where the index says and that stored payloads are intact."""
     spark = index.sparkSession
     if index.isEmpty():
         return spark.createDataFrame([], RECORDS)
