@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,11 @@ class MultiIndex:
         index.reach = float(np.quantile(needed, recall)) + 1e-9
         return index
 
+    @classmethod
+    def single(cls, length: int) -> MultiIndex:
+        """One cell for all vectors."""
+        return cls((np.zeros((1, length // 2)), np.zeros((1, length - length // 2))))
+
     def _split(self, vectors: np.ndarray) -> list[np.ndarray]:
         middle = self.halves[0].shape[1]
         return [_distances(part, book) for part, book in zip((vectors[:, :middle], vectors[:, middle:]), self.halves)]
@@ -88,9 +94,9 @@ class MultiIndex:
             yield i[rows] * len(j) + j[columns]
 
 
-def _read(column: pa.Array, length: int) -> np.ndarray:
-    """Vectors from a binary column of float32."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, length)
+def _read(column: pa.Array) -> np.ndarray:
+    """Vectors of one length from a binary column of float32."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +110,13 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["vec_id", "vector"])
 
 
-def _link(cosine: float, length: int):
+def _link(cosine: float):
     """Compare the visitors of a cell with its members, on full vectors."""
 
     def run(table: pa.Table) -> pa.Table:
         visiting = table["visitor"].to_numpy().astype(bool)
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
-        vectors = _unit(_read(table["vector"], length))
+        vectors = _unit(_read(table["vector"]))
         members, member_ids = vectors[~visiting], ids[~visiting]
         found = []
         for start in range(0, int(visiting.sum()), 1024):
@@ -150,41 +156,48 @@ def near_duplicate_vectors(
     vectors have a cosine of at least ``cosine`` with it, the smallest id that
     such links reach, and whether it is that id.
 
-    Two codebooks of halves, fitted on at most ``max_sample`` vectors, form a
-    grid with about ``cell_size`` vectors in a cell. Every vector is filed in its
+    Vectors are compared with those of their own length; each length has its own
+    index. Two codebooks of halves, fitted on at most ``max_sample`` vectors, form
+    a grid with about ``cell_size`` vectors in a cell. Every vector is filed in its
     cell and visits the nearest cells until it would find ``recall`` of the links
     at the least cosine, more of closer ones. What it meets there is compared in
     double precision on full vectors. Large cells are dealt into blocks, all
     compared, so no task grows with a cell; equal vectors are compared once.
 
     Vectors that are NULL, zero, or hold NULL or non-finite components have no
-    links, nor have those of another length than most. Rows must have different
-    ids; an empty table gives an empty result.
+    links. Rows must have different ids; an empty table gives an empty result.
     """
     scratch = Scratch(embeddings.sparkSession, "near-vectors")
     rows = embeddings.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<float>").alias("embedding"))
     rows = scratch.write(rows.mapInArrow(_clean, "vec_id long, vector binary"))
-    lengths = rows.where("vector is not null").groupBy(F.length("vector").alias("size")).count()
-    common = lengths.orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    length = common["size"] // 4
-    usable = rows.where(F.length("vector") == common["size"])
+    usable = rows.where("vector is not null")
     distinct = scratch.write(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
-    count = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(max_sample).select("vector").toPandas()["vector"]
-    sample = _unit(np.frombuffer(b"".join(sample), np.float32).reshape(-1, length))
-    index = MultiIndex.fit(sample, max(1, round((count / cell_size) ** 0.5)), cosine, recall)
+    indexes, cells = {}, 0  # by the vectors' size in bytes: the index and the number of its first cell
+    for size, count in sorted(tuple(r) for r in distinct.groupBy(F.length("vector")).count().collect()):
+        codes = max(1, round((count / cell_size) ** 0.5))
+        if codes > 1:
+            sample = distinct.where(F.length("vector") == size).orderBy(F.xxhash64("vec_id")).limit(max_sample).select("vector").toPandas()["vector"]
+            index = MultiIndex.fit(_unit(np.frombuffer(b"".join(sample), np.float32).reshape(len(sample), -1)), codes, cosine, recall)
+        else:
+            index = MultiIndex.single(size // 4)
+        indexes[size] = index, cells
+        cells += codes**2
+    if not indexes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2048):
-                part = batch.slice(start, 2048)
-                vectors = _unit(_read(part.column(0), length))
-                visits = list(index.visits(vectors))
-                offsets = pa.array(np.cumsum([0, *map(len, visits)]).astype(np.int32))
-                visited = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(visits).astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(index.cells(vectors)), visited], ["vector", "vec_id", "copies", "cell", "visits"])
+            sizes = pc.binary_length(batch.column(0))
+            for size in pc.unique(sizes).to_pylist():
+                index, first = indexes[size]
+                same = batch.filter(pc.equal(sizes, size))
+                for start in range(0, len(same), 2048):
+                    part = same.slice(start, 2048)
+                    vectors = _unit(_read(part.column(0)))
+                    visits = list(index.visits(vectors))
+                    offsets = pa.array(np.cumsum([0, *map(len, visits)]).astype(np.int32))
+                    visited = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(visits).astype(np.int64) + first))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(index.cells(vectors) + first), visited], ["vector", "vec_id", "copies", "cell", "visits"])
 
     filed = scratch.write(distinct.mapInArrow(file, "vector binary, vec_id long, copies long, cell long, visits array<long>"))
     members = filed.groupBy("cell").agg(F.count(F.lit(1)).alias("members"))
@@ -202,7 +215,7 @@ def near_duplicate_vectors(
             .select("vec_id", "vector", "copies", "cell", F.lit(1).alias("visitor"), F.expr(other.format("member_blocks")).alias("a"), F.expr(own.format("visitor_blocks")).alias("b"))
         )
     )
-    found = met.groupBy("cell", "a", "b").applyInArrow(_link(cosine, length), "vec_id long, n_links long, linked long")
+    found = met.groupBy("cell", "a", "b").applyInArrow(_link(cosine), "vec_id long, n_links long, linked long")
     found = scratch.write(found)
     groups = connected_components(found, "vec_id", "linked").select(F.col("node").alias("first_id"), "component")
     counts = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("others"))

@@ -88,6 +88,15 @@ def test_near_vectors_equal_brute_force(spark):
     assert got == expected
 
 
+def test_near_vectors_of_several_lengths(spark):
+    r = np.random.default_rng(6)
+    vectors = [v.tolist() for length, n in ((16, 60), (8, 40), (1, 1)) for v in r.normal(size=(n, length)).astype(np.float32)]
+    doubled = [[2 * x for x in v] for v in vectors]  # the same direction
+    df = spark.createDataFrame(list(enumerate(vectors + doubled)), "vec_id long, embedding array<float>")
+    got = {x.vec_id: (x.n_links, x.component_id) for x in near_duplicate_vectors(df, cosine=0.999, cell_size=8).collect()}
+    assert got == {i: (1, i % len(vectors)) for i in range(2 * len(vectors))}
+
+
 def test_pieces_equal_the_library(documents):
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     got = sorted((r.doc_id, list(r.ids), r.decoded) for r in encode_documents(documents, PIECES).collect())
