@@ -42,12 +42,13 @@ def has_signs(text: Column, signs: str = "#$%&*|") -> Column:
 def _repeats(texts: DataFrame, hashes: DataFrame, scratch: Scratch) -> DataFrame:
     """(doc_id, hash, part) of rows whose text a row with a smaller doc_id has too.
 
-    Only texts whose hash comes more than once are compared. Among those, each
+    Only texts whose hash comes more than once are compared. They are found by a
+    shuffled join at any size, as their number grows with the corpus. Each
     different text meets the others as one row, its smallest doc_id, which
     tasks find before any shuffle. So a text with very many copies costs one
     pass over them, and the join can be split where one text fills it."""
     again = hashes.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash")
-    candidates = scratch.write(texts.join(again, "hash", "left_semi"))
+    candidates = scratch.write(texts.join(again.hint("merge"), "hash", "left_semi"))
     first = candidates.groupBy("hash", "text").agg(F.min("doc_id").alias("smaller"))
     same = (F.col("t.hash") == F.col("f.hash")) & (F.col("t.text") == F.col("f.text")) & (F.col("f.smaller") < F.col("t.doc_id"))
     return candidates.alias("t").join(first.alias("f"), same, "left_semi").select("doc_id", "hash", "part")
