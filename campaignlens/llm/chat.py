@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -48,57 +49,73 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+def format_turn(role: str, text: str) -> tuple[str, str]:
+    """The head of a turn, which names the role, and its escaped text."""
+    return START + escape(role).replace("\n", "\\n") + MIDDLE, escape(text)
+
+
 @dataclass
 class Turn:
     role: str
     text: str
     tokens: int
+    upto: int = 0  # tokens of the conversation's turns up to this one: a prefix sum
+
+    @property
+    def before(self) -> int:
+        return self.upto - self.tokens
 
 
 @dataclass
 class Windows:
     """Deals the turns of one conversation into windows as they arrive. It
-    holds the turns of one window at most, however long the conversation is."""
+    holds the turns of one window at most, however long the conversation is,
+    and the difference of two prefix sums is the size of any span of turns."""
 
     conv_id: int | None
     budget: int
     history: int
     system: list[Turn] = field(default_factory=list)
-    past: list[Turn] = field(default_factory=list)
+    past: deque[Turn] = field(default_factory=deque)
     fresh: list[Turn] = field(default_factory=list)
+    total: int = 0
     turns: int = 0
     count: int = 0
 
-    def _tokens(self, *more: Turn) -> int:
-        return sum(t.tokens for t in (*self.system, *self.past, *self.fresh, *more))
+    def _tokens(self, last: Turn) -> int:
+        """Of the window if ``last`` ends it."""
+        first = self.past[0] if self.past else self.fresh[0] if self.fresh else last
+        return sum(t.tokens for t in self.system) + last.upto - first.before
 
     def add(self, turn: Turn) -> Iterator[dict]:
+        self.total += turn.tokens
+        turn.upto = self.total
         if self.fresh and self._tokens(turn) > self.budget:
             yield self.close()
         while self.past and self._tokens(turn) > self.budget:
-            self.past.pop(0)  # history gives way to a turn that is new
+            self.past.popleft()  # history gives way to a turn that is new
         self.fresh.append(turn)
 
     def close(self) -> dict:
         text, loss, at = [], [], 0
         repeated = len(self.system) + len(self.past)
         for k, turn in enumerate((*self.system, *self.past, *self.fresh)):
-            head, body = START + escape(turn.role).replace("\n", "\\n") + MIDDLE, escape(turn.text)
+            head, body = format_turn(turn.role, turn.text)
             if k >= repeated and turn.role == "assistant":
                 loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
             text += [head, body, END]
             at += len(head) + len(body) + len(END)
-        window = {"conv_id": self.conv_id, "window": self.count, "text": "".join(text), "loss": loss, "repeated": repeated, "first_turn": self.turns, "n_tokens": self._tokens()}
+        last = self.fresh[-1]
+        window = {"conv_id": self.conv_id, "window": self.count, "text": "".join(text), "loss": loss, "repeated": repeated, "first_turn": self.turns, "n_tokens": self._tokens(last)}
+        recent = self.past
+        recent.extend(self.fresh)
         if not self.turns and self.fresh[0].role == "system":
-            self.system = self.fresh[:1]
-        recent = self.past + self.fresh[len(self.system) if not self.turns else 0 :]
+            self.system = [recent.popleft()]
+        while recent and last.upto - recent[0].before > self.history:
+            recent.popleft()
         self.turns += len(self.fresh)
         self.count += 1
-        total, keep = 0, len(recent)
-        while keep and total + recent[keep - 1].tokens <= self.history:
-            keep -= 1
-            total += recent[keep].tokens
-        self.past, self.fresh = recent[keep:], []
+        self.fresh = []
         return window
 
 
@@ -108,9 +125,10 @@ def _token_counter(model_file: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text"))
+            roles, texts = batch.column("role"), batch.column("text")
             for start, end in slices(texts):
-                ids = model.encode([t or "" for t in texts.slice(start, end - start).to_pylist()], num_threads=1)
+                turns = zip(*(c.slice(start, end - start).to_pylist() for c in (roles, texts)))
+                ids = model.encode(["".join(format_turn(role or "", text or "")) + END for role, text in turns], num_threads=1)
                 yield batch.slice(start, end - start).append_column("tokens", pa.array(map(len, ids), pa.int64()))
 
     return run
@@ -119,8 +137,8 @@ def _token_counter(model_file: str) -> Callable:
 def format_conversations(conversations: DataFrame, model_file: str, *, budget: int = 2048, history: int = 512) -> DataFrame:
     """Windows of whole turns for conversations of (conv_id, turn, role, text).
 
-    A window holds at most ``budget`` tokens of text, as the SentencePiece model
-    in ``model_file`` counts them: the conversation's system turn if it opens
+    A window holds at most ``budget`` tokens, as the SentencePiece model in
+    ``model_file`` counts them with the marks around every turn: the conversation's system turn if it opens
     with one, then as much of the latest turns as fits into ``history``
     tokens, then new turns. Every turn is new in exactly one window, and the loss
     mask covers the new assistant texts alone. A turn over the budget is kept
