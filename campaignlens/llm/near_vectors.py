@@ -118,6 +118,12 @@ def _link(cosine: float):
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         vectors = _unit(_read(table["vector"]))
         members, member_ids = vectors[~visiting], ids[~visiting]
+        homes, home = np.unique(table["home"].to_numpy()[visiting], return_inverse=True)
+        visits = pa.concat_arrays(table["visits"].chunks).filter(pa.array(~visiting))
+        owner, visited = np.repeat(np.arange(len(visits)), pc.list_value_length(visits).to_numpy()), visits.flatten().to_numpy()
+        goes = np.zeros((len(visits), len(homes)), bool)  # whether a member visits a visitor's own cell
+        known = np.isin(visited, homes)
+        goes[owner[known], np.searchsorted(homes, visited[known])] = True
         found = []
         for start in range(0, int(visiting.sum()), 1024):
             own = ids[visiting][start : start + 1024]
@@ -126,6 +132,9 @@ def _link(cosine: float):
             columns = np.flatnonzero(near.any(0))
             near = near[np.ix_(rows, columns)]
             counts = near @ copies[~visiting][columns]
+            # a link that only this side finds counts for both
+            one_sided = near & ~goes[columns][:, home[start : start + 1024][rows]].T
+            back = copies[visiting][start : start + 1024][rows] @ one_sided
             # spanning links instead of all pairs: both sides take the smallest id they can reach here
             left, right = own[rows], member_ids[columns]
             while len(rows):
@@ -135,7 +144,7 @@ def _link(cosine: float):
                 if (new_left == left).all() and (new_right == right).all():
                     break
                 left, right = new_left, new_right
-            found += [(own[rows], counts, left), (member_ids[columns], np.zeros(len(columns), np.int64), right)]
+            found += [(own[rows], counts, left), (member_ids[columns], back, right)]
         columns = [np.concatenate(c).astype(np.int64) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("vec_id", "n_links", "linked"), columns)))
 
@@ -208,11 +217,11 @@ def near_duplicate_vectors(
     # every block of members meets every block of visitors
     own, other = "pmod(xxhash64(vec_id), {0})", "explode(sequence(0L, {0} - 1))"
     met = (
-        filed.select("vec_id", "vector", "copies", "cell").join(blocks, "cell")
-        .select("vec_id", "vector", "copies", "cell", F.lit(0).alias("visitor"), F.expr(own.format("member_blocks")).alias("a"), F.expr(other.format("visitor_blocks")).alias("b"))
+        filed.select("vec_id", "vector", "copies", "cell", F.col("cell").alias("home"), "visits").join(blocks, "cell")
+        .select("vec_id", "vector", "copies", "cell", "home", "visits", F.lit(0).alias("visitor"), F.expr(own.format("member_blocks")).alias("a"), F.expr(other.format("visitor_blocks")).alias("b"))
         .unionByName(
-            filed.select("vec_id", "vector", "copies", F.explode("visits").alias("cell")).join(blocks, "cell")
-            .select("vec_id", "vector", "copies", "cell", F.lit(1).alias("visitor"), F.expr(other.format("member_blocks")).alias("a"), F.expr(own.format("visitor_blocks")).alias("b"))
+            filed.select("vec_id", "vector", "copies", F.col("cell").alias("home"), F.explode("visits").alias("cell")).join(blocks, "cell")
+            .select("vec_id", "vector", "copies", "cell", "home", F.expr("cast(array() as array<long>)").alias("visits"), F.lit(1).alias("visitor"), F.expr(other.format("member_blocks")).alias("a"), F.expr(own.format("visitor_blocks")).alias("b"))
         )
     )
     found = met.groupBy("cell", "a", "b").applyInArrow(_link(cosine), "vec_id long, n_links long, linked long")
