@@ -141,7 +141,7 @@ def scan_secrets(documents: DataFrame, *, rate: float = 0.05, id_column: str = "
     other runs of 20 or more characters that pass as random texts in the
     encoding they seem to have, and that no other span holds: ``rate`` is the
     share of true random texts among those dismissed. NULL and empty texts have
-    no spans. Rows come back as often as they went in; other columns are left out.
+    no spans, and very long ones are scanned whole. Rows come back as often as they went in; other columns are left out.
     """
     scratch = Scratch(documents.sparkSession, "secrets")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -162,11 +162,12 @@ def redact(documents: DataFrame, spans: DataFrame, *, mark: str = "[secret]") ->
     """``documents`` with the secrets in ``text`` replaced by ``mark``, all else
     as it was. Spans that overlap or touch become one mark. ``spans`` has one row
     for each doc_id."""
-    held = spans.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), "spans")
+    held = spans.where(F.size("spans") > 0).select("doc_id", "spans")
+    rows = documents.select(F.struct("*").alias("row"))  # keeps its columns apart from the spans
     cut = """aggregate(spans, named_struct('at', 0, 'text', ''), (acc, s) -> named_struct(
       'at', greatest(acc.at, s.end),
-      'text', if(s.start <= acc.at and acc.text <> '', acc.text, concat(acc.text, substring(text, acc.at + 1, s.start - acc.at), {mark}))),
-      acc -> concat(acc.text, substring(text, acc.at + 1)))"""
+      'text', if(s.start <= acc.at and acc.text <> '', acc.text, concat(acc.text, substring(row.text, acc.at + 1, s.start - acc.at), {mark}))),
+      acc -> concat(acc.text, substring(row.text, acc.at + 1)))"""
     cut = F.expr(cut.replace("{mark}", "'" + mark.replace("\\", "\\\\").replace("'", "\\'") + "'"))
-    joined = documents.join(held, documents["doc_id"] == held["_id"], "left")
-    return joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut)).select(*documents.columns)
+    cleaned = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cut)
+    return rows.join(held, F.col("row.doc_id") == F.col("doc_id"), "left").select(*(cleaned.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: How texts are split before byte pairs are merged, as the rank files expect it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space than the pattern's look-ahead can take, but for their last character.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 COUNTS = "doc_id long, n_tokens long, outside long, sections array<struct<start: long, end: long, tokens: long>>"
 
 
@@ -21,6 +24,17 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(rank_file).read_bytes().splitlines())}
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text. The pattern keeps a run of white space in one piece, without
+    its last character if text follows, so long runs can be merged on their own."""
+    ids, at = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : blank.start()]) + encoding._encode_single_piece(text[blank.start() : end])
+        at = end
+    return np.array(ids + encoding.encode_ordinary(text[at:]), np.int64)
+
+
 def line_sections(text: str) -> np.ndarray:
     """(start, end) of all lines, each with its line feed."""
     characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -62,7 +76,7 @@ def count_tokens(documents: DataFrame, rank_file: str, *, id_column: str = "doc_
             totals, outside, ends, bounds, counts = [], [], [0], [], []
             for k, value in enumerate(batch.column(1)):
                 text = value.as_py() or ""
-                starts = token_starts(text, np.array(encoding.encode_ordinary(text), np.int64), sizes)
+                starts = token_starts(text, encode(encoding, text), sizes)
                 if sections_column is None:
                     own = line_sections(text)
                 else:
