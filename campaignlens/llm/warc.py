@@ -14,6 +14,8 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate, groupby
+from typing import BinaryIO
 
 import pyarrow as pa
 import zstandard
@@ -26,6 +28,7 @@ from campaignlens.sources.workspace import Scratch
 #: Of the seekable format: the magic numbers of a skippable frame and of the seek table's footer.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+ESCAPED = "X-Escaped-Target-URI: line breaks and percent signs"  # marks addresses with line breaks
 CAPTURED = "1970-01-01T00:00:00Z"  # for pages that come without a date
 
 INDEX = "page_id long, file string, frame int, offset long, length long"
@@ -38,23 +41,26 @@ def seek_table(frames: list[tuple[int, int]]) -> bytes:
     return struct.pack("<II", SKIPPABLE, len(body)) + body
 
 
-def read_seek_table(bundle: bytes) -> list[tuple[int, int]]:
-    """(start, compressed size) of every frame with records."""
-    count, flags, magic = struct.unpack("<IBI", bundle[-9:])
-    if magic != SEEKABLE:
-        raise ValueError("the bundle has no seek table")
-    entry = 12 if flags & 128 else 8
-    table, found, start = len(bundle) - 9 - entry * count, [], 0
-    for k in range(count):
-        size = struct.unpack_from("<I", bundle, table + entry * k)[0]
-        found.append((start, size))
-        start += size
-    return found
+class BundleReader:
+    """Unpacks single frames of a file; nothing but the seek table and the
+    frames asked for is read."""
 
+    def __init__(self, file: BinaryIO):
+        self._file, size = file, file.seek(0, 2)
+        count, flags, magic = struct.unpack("<IBI", self._read(size - 9, 9))
+        if magic != SEEKABLE:
+            raise ValueError("the bundle has no seek table")
+        entry = 12 if flags & 128 else 8
+        table = self._read(size - 9 - entry * count, entry * count)
+        self._sizes = [struct.unpack_from("<I", table, entry * k)[0] for k in range(count)]
+        self._starts = [0, *accumulate(self._sizes)]
 
-def read_frame(bundle: bytes, frame: int) -> bytes:
-    start, size = read_seek_table(bundle)[frame]
-    return zstandard.ZstdDecompressor().decompressobj().decompress(bundle[start : start + size])
+    def _read(self, start: int, size: int) -> bytes:
+        self._file.seek(start)
+        return self._file.read(size)
+
+    def frame(self, number: int) -> bytes:
+        return zstandard.ZstdDecompressor().decompressobj().decompress(self._read(self._starts[number], self._sizes[number]))
 
 
 def digest(payload: bytes) -> str:
@@ -75,8 +81,10 @@ def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}",
     ]
-    if url is not None:
-        head.append("WARC-Target-URI: " + re.sub(r"[\r\n%]", lambda m: f"%{ord(m[0]):02X}", url))
+    if url is not None and re.search(r"[\r\n]", url):  # no header can hold it as it is
+        head += ["WARC-Target-URI: " + re.sub(r"[\r\n%]", lambda m: f"%{ord(m[0]):02X}", url), ESCAPED]
+    elif url is not None:
+        head.append(f"WARC-Target-URI: {url}")
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {IDENTICAL_PAYLOAD}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -95,6 +103,8 @@ def read_record(plain: bytes, offset: int = 0) -> tuple[dict, int]:
     body = plain.index(b"\r\n\r\n", start) + 4
     number = lambda name: int(n) if name in head and (n := head[name][10:-1]) else None
     url = head.get("WARC-Target-URI")
+    if ESCAPED in lines:
+        url = re.sub("%(0D|0A|25)", lambda m: chr(int(m[1], 16)), url)
     revisit = head["WARC-Type"] == "revisit"
     payload = None if revisit else plain[body:stop]
     payload_bytes = int(re.search(rb"Content-Length: (\d+)", plain[start:body])[1])
@@ -103,7 +113,7 @@ def read_record(plain: bytes, offset: int = 0) -> tuple[dict, int]:
         raise ValueError(f"the payload of {head['WARC-Record-ID']} is damaged")
     return {
         "page_id": number("WARC-Record-ID"),
-        "url": url and re.sub("%(0D|0A|25)", lambda m: chr(int(m[1], 16)), url),
+        "url": url,
         "payload": payload,
         "payload_bytes": payload_bytes,
         "payload_digest": payload_digest,
@@ -193,28 +203,24 @@ def read_archive(index: DataFrame, folder: str, *, payloads: bool = True) -> Dat
     ``folder``: page_id, url, payload (NULL for revisits, or if ``payloads`` is
     off), payload_bytes, payload_digest, record_type, refers_to.
 
-    Each task unpacks the frames of one bundle after another, and checks that
-    records start where the index says and that stored payloads are intact."""
-    spark = index.sparkSession
-    if index.isEmpty():
-        return spark.createDataFrame([], RECORDS)
-    places = index.groupBy("file").agg(F.collect_list(F.struct("frame", "offset")).alias("places"))
-    bundles = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    bundles = bundles.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").join(places, "file")
+    Tasks get the names of frames, so no payload moves between them. Each reads
+    its frames alone from the bundles, and checks that records start where the
+    index says and that stored payloads are intact."""
+    frames = index.groupBy("file", "frame").agg(F.collect_list("offset").alias("offsets"))  # a frame's records at most
     kinds = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
     names = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bundle, wanted in zip(batch.column(0), batch.column(1)):
-                content, by_frame = bundle.as_py(), {}
-                for place in wanted.as_py():
-                    by_frame.setdefault(place["frame"], []).append(place["offset"])
-                for frame, offsets in by_frame.items():
-                    plain = read_frame(content, frame)
+        filesystem, path = fs.FileSystem.from_uri(folder)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for name, own in groupby(rows, key=lambda row: row[0]):
+            with filesystem.open_input_file(f"{path}/{name}") as file:
+                bundle = BundleReader(file)
+                for _, frame, offsets in own:
+                    plain = bundle.frame(frame)
                     records = [read_record(plain, offset)[0] for offset in offsets]
                     if not payloads:
                         records = [r | {"payload": None} for r in records]
                     yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in records], k) for n, k in zip(names, kinds)], names)
 
-    return bundles.select("content", "places").mapInArrow(run, RECORDS)
+    return frames.sortWithinPartitions("file", "frame").mapInArrow(run, RECORDS)
