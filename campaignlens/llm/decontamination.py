@@ -35,8 +35,8 @@ def _in_order(section: np.ndarray, passage: np.ndarray) -> float:
     return float(len(section) - edits.min()) / len(section)
 
 
-def _overlap(part: np.ndarray, start: int, end: int, passage: np.ndarray, context: int) -> float | None:
-    """How much of a section, the words from ``start`` to ``end`` of the part,
+def _overlap(item: np.ndarray, start: int, end: int, passage: np.ndarray, context: int) -> float | None:
+    """How much of a section, the words from ``start`` to ``end`` of the item,
     stands in the passage: the share of its five-word shingles, in any order, or
     of its words in their order, whichever is higher. None without words.
 
@@ -44,14 +44,14 @@ def _overlap(part: np.ndarray, start: int, end: int, passage: np.ndarray, contex
     ``context`` words are put in order with the words beside them, up to that
     number, so that one change weighs less. A section of a single word has to be
     there: without it, nothing of the section is."""
-    section = part[start:end]
+    section = item[start:end]
     if not len(section):
         return None
     size = min(SHINGLE, len(section))
     own = distinct(hash_shingles(section, size))
     share = float(np.isin(own, hash_shingles(passage, size)).mean()) if len(passage) >= size else 0.0
     if share < 1 < len(section):
-        share = max(share, _in_order(part[max(0, min(start, end - context)) : max(end, start + context)], passage))
+        share = max(share, _in_order(item[max(0, min(start, end - context)) : max(end, start + context)], passage))
     return share
 
 
@@ -80,9 +80,8 @@ class ItemIndex:
             both = np.concatenate([question, answer])
             count = -(-len(both) // STRIDE)
             for start, end in zip(*(np.linspace(0, len(both), count + 1).astype(int)[s] for s in (slice(None, -1), slice(1, None)))) if count else ():
-                cut = min(max(len(question), start), end)
                 self.item_ids.append(item_id)
-                self.sections.append((both[start:end], cut - start))
+                self.sections.append((both, len(question), start, end))
                 parts.append(np.unique(both[start:end], return_counts=True))
         n = len(parts)
         lengths = np.array([c.sum() for _, c in parts], float)
@@ -110,8 +109,9 @@ class ItemIndex:
         return *np.divmod(pairs, len(self.item_ids)), np.bincount(which, self._weights[places])
 
     def search(self, words: np.ndarray, at: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float, np.ndarray]]:
-        """(text, part, score, the passage's words) of all that score at least
-        ``threshold``; ``at`` says where each text's words start."""
+        """(text, part, score, words) of all passages that score at least
+        ``threshold``; ``at`` says where each text's words start. Around a part
+        of a longer item stand the words that would hold all of it."""
         if not len(self.terms) or not len(words):
             return
         lengths = np.diff(at)
@@ -140,8 +140,11 @@ class ItemIndex:
         for q, part, score in zip(*self._score(query, own, block[query])):
             if score >= threshold:
                 k = near[q]
+                both, _, start, end = self.sections[part]
+                spare = (len(both) - end + start) // 8  # for words that were added
                 begin = at[owner[k]] + (k - first_stride[owner[k]]) * STRIDE
-                yield int(owner[k]), int(part), float(score), words[begin : min(begin + 2 * STRIDE, at[owner[k] + 1])]
+                begin, stop = begin - start - spare, begin + 2 * STRIDE + len(both) - end + spare
+                yield int(owner[k]), int(part), float(score), words[max(begin, at[owner[k]]) : min(stop, at[owner[k] + 1])]
 
 
 def _finder(index: ItemIndex, threshold: float, overlap: float):
@@ -155,7 +158,7 @@ def _finder(index: ItemIndex, threshold: float, overlap: float):
                 words, at = hash_words(pc.utf8_lower(texts), PUNCTUATION)
                 found = []
                 for text, part, score, passage in index.search(words, at, threshold):
-                    own, cut = index.sections[part]
+                    own, cut, *_ = index.sections[part]
                     question, answer = _overlap(own, 0, cut, passage, context), _overlap(own, cut, len(own), passage, context)
                     if all(share is None or share >= overlap for share in (question, answer)):
                         found.append((ids[text].as_py(), index.item_ids[part], score, question, answer))
@@ -185,8 +188,8 @@ def find_benchmark_passages(
     it has one, must stand in the passage, as five-word shingles or as words in
     order. So one changed word hides neither, however short they are, unless it
     is all there is. Words are runs of letters and digits in lower case, so
-    changed case and added signs hide nothing. Of items over 64 words, every
-    part is searched for.
+    changed case and added signs hide nothing. Items over 64 words are searched
+    for in parts, and the whole item must stand around a part that is found.
 
     The index goes to all tasks, so one index holds ``shard_chars`` characters of
     items or so; more items are dealt into several, and documents are read

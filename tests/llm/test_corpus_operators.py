@@ -225,6 +225,8 @@ def test_chat_windows(spark):
     df = spark.createDataFrame(long + odd, "conv_id long, turn long, role string, text string")
     windows = chat.format_conversations(df, PIECES, budget=400, history=100)
     own = windows.where("conv_id = 1").orderBy("window").collect()
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    assert all(len(model.encode(w.text)) <= w.n_tokens for w in own)
     assert len(own) > 5 and all(w.n_tokens <= 400 and chat.parse_window(w.text)[0] == (long[0][2], long[0][3]) for w in own)
     assert [t for w in own for t in chat.parse_window(w.text)[w.repeated :]] == [t[2:] for t in long]
     digests = {r.conv_id: r for r in chat.read_windows(windows, hashlib.sha256).collect()}
@@ -233,6 +235,57 @@ def test_chat_windows(spark):
     assert digests[2].n_turns == 3 and digests[3].loss_chars == 1800
 
 
+def test_windows_of_empty_turns_stay_within_the_budget(spark):
+    df = spark.range(4000).selectExpr("1L as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "cast(null as string) as text")
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    windows = chat.format_conversations(df, PIECES).collect()
+    assert max(len(model.encode(w.text)) for w in windows) <= 2048
+    assert sum(len(chat.parse_window(w.text)) - w.repeated for w in windows) == 4000
+
+
+def test_links_between_many_cells_count_for_both_sides(spark):
+    r = np.random.default_rng(8)
+    base = r.normal(size=(3000, 16))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = r.normal(size=base.shape)
+    aside -= (aside * base).sum(1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([base, 0.951 * base + (1 - 0.951**2) ** 0.5 * aside]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {x.vec_id: x.n_links for x in near_duplicate_vectors(df, cell_size=64).collect()}
+    wrong = [k for k, n in enumerate(expected) if got[k] != n]
+    assert len(wrong) <= 6  # links that neither side finds: the recall is 0.999 on each
+    assert sum(got.values()) % 2 == 0  # every link counts twice
+
+
+def test_very_long_blanks_are_counted(spark):
+    df = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, " \n" * 700 + "x")], "doc_id long, text string")
+    assert all(r.n_tokens == sum(s.tokens for s in r.sections) > 0 for r in count_tokens(df, RANKS).collect())
+
+
+def test_addresses_are_stored_as_they_are():
+    record = warc.write_record(1, "http://a/x%20y", b"", None)
+    assert b"WARC-Target-URI: http://a/x%20y\r\n" in record
+    for url in ("http://a/x%20y", "a%0Db", "a%0D\r\n"):
+        assert warc.read_record(warc.write_record(1, url, b"", None))[0]["url"] == url
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    df = spark.createDataFrame([(1, "token=abcdef123 x", 7, "s", 1.5), (2, None, 8, "t", 2.5)], "doc_id long, text string, spans int, _id string, `a.b` double")
+    rows = redact(df, scan_secrets(df)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "[secret] x", 7, "s", 1.5), (2, None, 8, "t", 2.5)]
+
+
+def test_long_items_need_their_answer(spark):
+    question, answer = " ".join(words(1, 150)), " ".join(words(2, 20))
+    fill = " ".join(words(3, 300))
+    docs = [(1, f"{fill} {question} {answer} {fill}"), (2, f"{fill} {question} {fill}"), (3, f"{fill} {' '.join(question.split()[:70])} {fill}"), (4, f"{question} {answer}")]
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(9, question, answer)], "item_id long, question string, answer string"))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 4]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, page_id long, url string, html string, vec_id long, embedding array<float>, conv_id long, turn long, role string, toxic int, item_id long, question string, answer string")
     model = fit_toxicity(empty, empty)
