@@ -7,7 +7,7 @@ These are the entry points a scheduler calls; ``RunConfig`` carries the
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -324,6 +324,20 @@ def offsite_rows_without_sales(spark: SparkSession, root: str, cfg: RunConfig =
     )
 
 
+def order_last_contact_add(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return history.order_last_contact_add(i.order_lines, contacts.contact_adds_with_member(i.app_events, i.identities, cfg))
+
+
+def member_cohort_retention(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return history.member_cohort_retention(members_current(spark, root), campaign_new_members(spark, root, cfg), Inputs(spark, root).order_lines)
+
+
+def campaign_traffic_uplift(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return traffic.campaign_traffic_uplift(i.store_daily, calendar(i.campaigns, cfg))
+
+
 # jobs that write tables or keep progress ----------------------------------------
 
 MERGE_FIRST_DAY = date(2023, 1, 1)
@@ -361,6 +375,10 @@ def refresh_all_reports(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
     return refresh.refresh_reports(Inputs(spark, root), location, cfg)
 
 
+def report_refresh_changes(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, previous: RunConfig = RunConfig(datetime(2024, 11, 20, 8, 30))) -> DataFrame:
+    return refresh.refresh_changes(Inputs(spark, root), job_location(spark, "reports", root), previous, cfg)
+
+
 def registrations_create_table(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     location = job_location(spark, "registrations_table", root)
     return refresh.recreate_table(registrations(spark, root, cfg), REGISTRATIONS_TABLE, location)

@@ -9,6 +9,7 @@ from campaignlens.config import ALL_VENUES, EVENT_CONTACT_ADD, INSTORE, OFFSITE,
 from campaignlens.functions.columns import add_audit_columns, json_fields, utc_day
 from campaignlens.operators.attribution import Calendar, match_calendar
 from campaignlens.operators.identity import attach_by_tracker, channel_lookup, member_lookup
+from campaignlens.operators.joins import left_join_sparse
 from campaignlens.plans.common import calendar, header
 
 PAYLOAD_KEYS = ["store_codes", "unionId", "external_userId", "add_way", "code_name"]
@@ -36,13 +37,16 @@ def decoded_contact_adds(app_events: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
+def contact_adds_with_member(app_events: DataFrame, identities: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Add events before today, once for every member id of their tracker id."""
+    return attach_by_tracker(decoded_contact_adds(app_events, cfg), [member_lookup(identities)])
+
+
 def contact_add_events(app_events: DataFrame, identities: DataFrame, contact_tags: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Add events before today with payload fields, every member id of the
     tracker id and every channel row of the contact (repeats multiply)."""
-    adds = decoded_contact_adds(app_events, cfg)
-    with_member = attach_by_tracker(adds, [member_lookup(identities)])
-    tags = channel_lookup(contact_tags, "__union")
-    enriched = with_member.join(tags, with_member["unionId"] == tags["__union"], "left")
+    with_member = contact_adds_with_member(app_events, identities, cfg)
+    enriched = left_join_sparse(with_member, channel_lookup(contact_tags, "__union"), "unionId", "__union")
     return enriched.select(
         "event_key",
         "event_time",

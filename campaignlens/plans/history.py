@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from campaignlens.config import INSTORE, OFFSITE, RunConfig
 from campaignlens.functions.columns import member_id, net_amount, utc_day
 from campaignlens.operators.attribution import Calendar, cal, match_calendar
+from campaignlens.operators.joins import latest_before
 from campaignlens.plans.common import calendar
 from campaignlens.plans.transactions import list_price_lines
 
@@ -75,11 +76,11 @@ def _lift_rows(lines: DataFrame, venue_calendar: Calendar, label: str) -> DataFr
     )
     now = F.col("date_id") >= F.col("cal_window_start")
     row_keys = [c for c in stretched.rows.columns]
-    per_row = matched.groupBy(*row_keys).agg(
-        net_amount("order_rrp_amt", "sales_qty", now).alias("w"),
-        net_amount("order_rrp_amt", "sales_qty", ~now).alias("p"),
-        F.count_if(now).alias("w_lines"),
-        F.count_if(~now).alias("p_lines"),
+    # grouped by period first, as a period without any amount has no sum
+    per_period = matched.groupBy(*row_keys, now.alias("now")).agg(net_amount("order_rrp_amt", "sales_qty").alias("net"), F.count(F.lit(1)).alias("lines"))
+    of = lambda period, value: F.sum(F.when(period, F.col(value)))
+    per_row = per_period.groupBy(*row_keys).agg(
+        of(F.col("now"), "net").alias("w"), of(~F.col("now"), "net").alias("p"), of(F.col("now"), "lines").alias("w_lines"), of(~F.col("now"), "lines").alias("p_lines")
     )
     present = valid.select(cal("sub_event_name").alias("sub_event_name"), F.lit(None).cast("decimal(38,2)").alias("w"), F.lit(None).cast("decimal(38,2)").alias("p"), F.lit(0).cast("bigint").alias("w_lines"), F.lit(0).cast("bigint").alias("p_lines"))
     sold = per_row.select(cal("sub_event_name").alias("sub_event_name"), "w", "p", "w_lines", "p_lines")
@@ -131,3 +132,60 @@ def offsite_rows_without_sales(
         F.coalesce("registrations", F.lit(0)).cast("bigint").alias("registrations"),
         F.coalesce("contact_adds", F.lit(0)).cast("bigint").alias("contact_adds"),
     )
+
+
+def order_last_contact_add(order_lines: DataFrame, adds: DataFrame) -> DataFrame:
+    """Every effective member order, at any store, with the last staff-chat add
+    that the member made before paying, however long ago.
+
+    ``adds`` are contact-add events with their member id. Of adds at the same
+    time, the smallest store counts, then the smallest QR code name, those
+    without one last. Orders without an add stay."""
+    bought = list_price_lines(order_lines, ["order_paid_time"]).where(F.col("if_eff_order_tag").eqNullSafe(True) & F.col("crm_member_id").isNotNull())
+    orders = bought.groupBy("original_order_id", member_id("crm_member_id").alias("member_id")).agg(
+        F.min("order_paid_time").alias("paid_time"), net_amount("order_rrp_amt", "sales_qty").alias("sales")
+    )
+    last = lambda c: F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value"))
+    found = latest_before(
+        orders,
+        adds.select(member_id("crm_member_id").alias("member_id"), "event_time", "store_codes", "code_name"),
+        key="member_id",
+        fact_time="paid_time",
+        event_time="event_time",
+        choose=F.struct(last("store_codes").alias("store"), last("code_name").alias("code")),
+    )
+    return found.select(
+        *orders.columns,
+        F.col("found.time").alias("add_time"),
+        F.col("found.choice.store.value").alias("add_store_codes"),
+        F.col("found.choice.code.value").alias("add_code_name"),
+    )
+
+
+def member_cohort_retention(members: DataFrame, new_members: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Buyers and sales per month after joining, of members whom a campaign
+    gained and of all others.
+
+    ``members`` has one row for each member. The size of a cohort counts all
+    who joined in that month, whether they ever buy. A month without a purchase
+    row of the cohort has no row."""
+    joined = members.where("join_time is not null").select("member_detail_id", utc_day("join_time").alias("join_date"))
+    gained = new_members.select("member_detail_id", "join_date").distinct().withColumn("gained", F.lit(True))
+    cohort = joined.join(gained, ["member_detail_id", "join_date"], "left").select(
+        "member_detail_id", "join_date", F.date_format("join_date", "yyyy-MM").alias("join_month"), F.when(F.col("gained"), "campaign").otherwise("other").alias("origin")
+    )
+    sizes = cohort.groupBy("join_month", "origin").agg(F.count(F.lit(1)).alias("members"))
+    # a busy buyer's lines shrink to one row for each day before they meet the member
+    bought = list_price_lines(order_lines, ["order_paid_time"]).where(F.col("if_eff_order_tag").eqNullSafe(True))
+    bought = bought.groupBy(member_id("crm_member_id").alias("buyer"), utc_day("order_paid_time").alias("paid_day")).agg(
+        net_amount("order_rrp_amt", "sales_qty").alias("net"), F.coalesce(F.max(F.col("sales_qty") > 0), F.lit(False)).alias("sale")
+    )
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    paid = cohort.join(bought, (F.col("member_detail_id") == F.col("buyer")) & (F.col("paid_day") >= F.col("join_date")))
+    paid = paid.withColumn("month_no", (months("paid_day") - months("join_date")).cast("int"))
+    result = paid.groupBy("join_month", "origin", "month_no").agg(
+        F.count_distinct(F.when(F.col("sale"), F.col("member_detail_id"))).alias("buyers"), F.sum("net").cast("decimal(38,2)").alias("sales")
+    )
+    return result.join(F.broadcast(sizes), ["join_month", "origin"]).select(  # two rows for each month
+        "join_month", "origin", "month_no", "members", "buyers", "sales", (F.col("buyers") / F.col("members")).alias("retention")
+    )

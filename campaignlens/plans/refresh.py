@@ -10,7 +10,9 @@ own inputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from campaignlens.operators.attribution import Calendar
 from campaignlens.operators.cohorts import campaign_new_members
 from campaignlens.plans import contacts, registrations as reg, traffic, transactions as tx
 from campaignlens.plans.common import calendar
-from campaignlens.sources.sink import current_version, publish_table, read_report, write_report
+from campaignlens.sources.sink import current_version, publish_table, read_report, replace_table, write_report
 from campaignlens.sources.tables import Inputs
 
 REPORTS = ("traffic_daily", "transaction_campaign", "contact_adds", "registrations")
@@ -62,19 +64,45 @@ def refresh_reports(
 
 
 def recreate_table(df: DataFrame, table: str, location: str) -> DataFrame:
-    """Drop the catalog table and create it from the result, schema included."""
-    spark = df.sparkSession
-    path = write_report(df, location)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.catalog.createTable(table, path=path, source="parquet")
+    """Drop the catalog table and create it from the result, schema included.
+    The result is complete before the old table goes, and a failure while
+    creating brings that one back."""
+    return replace_table(df.sparkSession, table, write_report(df, location))
+
+
+def row_changes(before: DataFrame, after: DataFrame, by: list[str], ignore: list[str] = ()) -> DataFrame:
+    """How two versions of a table differ in each group: rows_before,
+    rows_after, added and removed.
+
+    Rows are compared on all columns but ``ignore``, NULLs as equal, and count as
+    often as they come: a row that was there twice and is there once now is
+    removed once. So rows_after = rows_before + added - removed."""
+    columns = [c for c in after.columns if c not in ignore]
+    marked = before.select(*columns, F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(after.select(*columns, F.lit(0).alias("b"), F.lit(1).alias("a")))
+    rows = marked.groupBy(*columns).agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    over = lambda x, y: F.sum(F.greatest(F.col(x) - F.col(y), F.lit(0)))
+    return rows.groupBy(*by).agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"), over("a", "b").alias("added"), over("b", "a").alias("removed"))
+
+
+def refresh_changes(inputs: Inputs, location: str, earlier: RunConfig, later: RunConfig) -> DataFrame:
+    """Refresh all reports as of two moments, into the same tables, and count
+    per report and sub-campaign which rows the later refresh changed. Each
+    refresh is a version of its table, so readers see the old or the new one."""
+    read, changes = inputs.spark.read.parquet, []
+    for name in REPORTS:
+        versions = [read(refresh_report(name, inputs, f"{location}/{name}", cfg)) for cfg in (earlier, later)]
+        changed = row_changes(*versions, by=["event_store_type", "sub_event_name"], ignore=["dl_batch_date", "dl_load_time"])
+        changes.append(changed.select(F.lit(name).alias("target"), "*"))
+    return reduce(DataFrame.unionByName, changes)
 
 
 # incremental merges ---------------------------------------------------------------
 
 
-def merge_into(location: str, fresh: DataFrame, keys: list[str], touched: DataFrame) -> DataFrame:
+def merge_into(location: str, fresh: DataFrame, keys: list[str], touched: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Replace the target's rows whose ``keys`` are in ``touched`` by the
-    fresh rows with those keys; other rows stay. Idempotent per run."""
+    fresh rows with those keys; of the others, those that ``keep`` returns stay.
+    Idempotent per run."""
     spark = fresh.sparkSession
     touched = touched.select(*keys).distinct()
     columns = fresh.columns
@@ -82,7 +110,7 @@ def merge_into(location: str, fresh: DataFrame, keys: list[str], touched: DataFr
     if current_version(spark, location) is None:
         merged = replacement
     else:
-        kept = read_report(spark, location).join(touched, keys, "left_anti").select(*columns)
+        kept = keep(read_report(spark, location).join(touched, keys, "left_anti").select(*columns))
         merged = kept.unionByName(replacement)
     write_report(merged, location)
     return read_report(spark, location)
@@ -142,14 +170,15 @@ def contact_adds_merge(inputs: Inputs, location: str, first: date, last: date) -
 def registrations_merge(inputs: Inputs, location: str, first: date, last: date) -> DataFrame:
     """Recompute the registrations of the sub-campaigns active on first..last,
     as of the midnight after ``last``, and merge them in by sub-campaign.
-    The off-site members removed from in-store rows are those known as of
-    that run; rows of sub-campaigns not rerun keep their earlier state."""
+    A member who has registered off-site by then leaves the in-store rows of all
+    sub-campaigns, those not rerun included, so nobody is under both venues."""
     cfg = _as_of_after(last)
     i = inputs
     plan = reg.RegistrationPlan(i.app_events, i.identities, i.contact_tags, i.members, i.order_lines, i.campaigns, cfg)
     subs = _active(plan.calendar, first, last).select(F.col("cal_sub_event_name").alias("sub_event_name")).distinct()
-    fresh = plan.conversion()
-    return merge_into(location, fresh, ["sub_event_name"], subs)
+    offsite = plan.offsite.select(F.lit(INSTORE).alias("event_store_type"), "member_detail_id").distinct()
+    still_instore = lambda rows: rows.join(offsite, ["event_store_type", "member_detail_id"], "left_anti").select(*rows.columns)
+    return merge_into(location, plan.conversion(), ["sub_event_name"], subs, still_instore)
 
 
 def run_in_chunks(step, first: date, last: date, days_per_run: int) -> DataFrame:

@@ -22,6 +22,7 @@ from campaignlens.functions.columns import (
 from campaignlens.operators.attribution import Calendar, cal, match_calendar
 from campaignlens.operators.cohorts import campaign_registrants
 from campaignlens.operators.identity import attach_by_tracker, channel_lookup, member_lookup, union_lookup
+from campaignlens.operators.joins import left_join_sparse
 from campaignlens.plans.common import calendar, header
 from campaignlens.plans.contacts import events_before_today
 from campaignlens.plans.transactions import attach_by_member, venue_lines
@@ -55,17 +56,15 @@ def registration_events(
 
     Both identity lookups key on the tracker id and are attached together,
     with hot tracker ids split off; the channel and member joins follow on
-    their own keys. Every match adds a row.
+    their own keys, with events that have none dealt out. Every match adds a row.
     """
     events = events_before_today(app_events, EVENT_REGISTER, cfg).select(
         "event_key", "gio_id", F.timestamp_seconds("event_time").alias("event_time")
     )
     with_ids = attach_by_tracker(events, [union_lookup(identities), member_lookup(identities, "member_id_text")])
-    tags = channel_lookup(contact_tags, "__union")
-    with_channel = with_ids.join(tags, with_ids["union_id"] == tags["__union"], "left").drop("__union")
-    member_rows = members.select("member_detail_id", "join_time", "eff_reg_store")
+    with_channel = left_join_sparse(with_ids, channel_lookup(contact_tags, "__union"), "union_id", "__union").drop("__union")
     keyed = with_channel.withColumn("__mid", member_id("member_id_text"))
-    resolved = keyed.join(member_rows, keyed["__mid"] == member_rows["member_detail_id"], "left")
+    resolved = left_join_sparse(keyed, members.select("member_detail_id", "join_time", "eff_reg_store"), "__mid", "member_detail_id")
     return resolved.select(
         "event_key",
         "event_time",

@@ -70,3 +70,21 @@ def attributed_traffic(store_daily: DataFrame, campaigns: Calendar) -> DataFrame
 def traffic_daily(store_daily: DataFrame, campaigns: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """The traffic report: attributed traffic plus audit columns."""
     return add_audit_columns(attributed_traffic(store_daily, calendar(campaigns, cfg)), cfg)
+
+
+def campaign_traffic_uplift(store_daily: DataFrame, campaigns: Calendar) -> DataFrame:
+    """Visitors of each in-store sub-campaign and store beyond the usual.
+
+    A store's usual traffic is its mean on the same weekday, over days that lie
+    in no campaign. Campaign days on a weekday without such days are left out of
+    all three sums, and so are days without a known count. Overlapping campaigns
+    each count their shared days; repeated calendar rows change nothing."""
+    days = kept_store_days(store_daily).groupBy(F.upper("lego_store_code").alias("store_code"), "date_id").agg(F.sum("traffic_amt").cast("double").alias("traffic"))
+    matched = match_calendar(days.where("traffic is not null"), campaigns.venue(INSTORE), codes=[("store_code", "original_store_code")], day="date_id", how="left")
+    matched = matched.select(cal("sub_event_name").alias("sub_event_name"), "store_code", "date_id", F.weekday("date_id").alias("weekday"), "traffic").distinct()
+    usual = matched.where("sub_event_name is null").groupBy("store_code", "weekday").agg(F.avg("traffic").alias("usual"))
+    own = matched.where("sub_event_name is not null").join(usual, ["store_code", "weekday"], "left")
+    sums = own.groupBy("sub_event_name", "store_code").agg(
+        F.count("usual").alias("days"), F.sum(F.when(F.col("usual").isNotNull(), F.col("traffic"))).alias("traffic"), F.sum("usual").alias("expected")
+    )
+    return sums.withColumn("uplift", F.when(F.col("expected") != 0, F.col("traffic") / F.col("expected") - 1))

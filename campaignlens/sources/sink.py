@@ -66,6 +66,28 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_path(spark: SparkSession, table: str) -> str | None:
+    """The folder that a catalog table reads, None without such a table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+
+
+def replace_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Drop the external table ``table`` and create it from the files at
+    ``path``, schema included. If that fails, the old table is there again,
+    as its files were never touched."""
+    before = table_path(spark, table)
+    if before is not None:
+        spark.sql(f"DROP TABLE {table}")
+    try:
+        return spark.catalog.createTable(table, path=path, source="parquet")
+    except Exception:
+        if before is not None:
+            spark.catalog.createTable(table, path=before, source="parquet")
+        raise
+
+
 def publish_table(spark: SparkSession, table: str, location: str) -> None:
     """Point the catalog table ``table`` at the live version of ``location``.
 
@@ -76,11 +98,9 @@ def publish_table(spark: SparkSession, table: str, location: str) -> None:
     path = current_version(spark, location)
     if path is None:
         raise FileNotFoundError(f"no committed report at {location}")
-    if spark.catalog.tableExists(table) and spark.table(table).schema != spark.read.parquet(path).schema:
-        spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
-    if spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table) and spark.table(table).schema == spark.read.parquet(path).schema:
         escaped = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{escaped}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.catalog.createTable(table, path=path, source="parquet")
+        replace_table(spark, table, path)

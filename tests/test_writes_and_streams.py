@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Catalog
 
 from campaignlens import jobs
 from campaignlens.config import RunConfig
@@ -74,19 +75,22 @@ def test_contact_adds_merge_equals_full_refresh(spark, data_dir, tmp_path):
     assert bag(read_report(spark, loc)) == bag(jobs.contact_adds(spark, root).drop("dl_batch_date", "dl_load_time"))
 
 
-def test_registrations_merge_keeps_offsite_rows_and_never_loses_instore_rows(spark, data_dir, tmp_path):
-    """Off-site rows of merged sub-campaigns equal the full refresh's; in-store
-    rows can only be more, since a member who registers off-site later is
-    removed from earlier sub-campaigns only when those are rerun."""
+def test_registrations_merge_equals_full_refresh(spark, data_dir, tmp_path):
+    """A member who registers off-site leaves the in-store rows of all earlier
+    sub-campaigns, so after every run nobody is under both venues."""
     root = str(data_dir / "sf0.01")
     inputs, loc = Inputs(spark, root), str(tmp_path / "regs")
-    merged = refresh.run_in_chunks(lambda a, b: refresh.registrations_merge(inputs, loc, a, b), date(2023, 1, 1), date(2024, 12, 19), 240)
+
+    def merge(first, last):
+        merged = refresh.registrations_merge(inputs, loc, first, last)
+        venues = merged.where("member_detail_id is not null").groupBy("member_detail_id").agg(F.count_distinct("event_store_type").alias("venues"))
+        assert venues.where("venues > 1").isEmpty()
+        return merged
+
+    merged = refresh.run_in_chunks(merge, date(2023, 1, 1), date(2024, 12, 19), 240)
     full = jobs.registrations(spark, root).drop("dl_batch_date", "dl_load_time")
     touched = merged.select("sub_event_name").distinct()
-    full = full.join(touched, "sub_event_name", "left_semi").select(*merged.columns)
-    off = F.col("event_store_type") == "外场"
-    assert bag(merged.where(off)) == bag(full.where(off))
-    assert not (bag(full.where(~off)) - bag(merged.where(~off)))
+    assert bag(merged) == bag(full.join(touched, "sub_event_name", "left_semi").select(*merged.columns))
 
 
 def test_published_table_switches_between_whole_versions(spark, tmp_path):
@@ -125,3 +129,39 @@ def test_recreated_table_takes_the_new_schema(spark, tmp_path):
     assert spark.table("recreated").columns == ["id", "more"]
     assert spark.table("recreated").count() == 2
     spark.sql("DROP TABLE recreated")
+
+
+def test_failure_while_creating_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    refresh.recreate_table(spark.range(3), "swapped", str(tmp_path / "t"))
+    create = Catalog.createTable
+
+    def failing(self, name, path=None, **options):
+        if path.endswith("v000002"):
+            raise RuntimeError("no space for new tables")
+        return create(self, name, path=path, **options)
+
+    monkeypatch.setattr(Catalog, "createTable", failing)
+    with pytest.raises(RuntimeError):
+        refresh.recreate_table(spark.range(5).withColumn("more", F.lit("x")), "swapped", str(tmp_path / "t"))
+    assert spark.table("swapped").columns == ["id"] and spark.table("swapped").count() == 3
+    spark.sql("DROP TABLE swapped")
+
+
+def test_row_changes_respect_repeated_rows(spark):
+    before = [("a", 1, 1), ("a", 1, 1), ("a", 2, 1), (None, None, 1), ("c", 5, 1)]
+    after = [("a", 1, 2), ("a", 3, 2), ("a", 3, 2), (None, None, 2), ("b", 4, 2)]
+    frames = (spark.createDataFrame(rows, "part string, value int, run int") for rows in (before, after))
+    got = {r.part: tuple(r)[1:] for r in refresh.row_changes(*frames, by=["part"], ignore=["run"]).collect()}
+    assert got == {"a": (3, 3, 2, 2), None: (1, 1, 0, 0), "b": (0, 1, 1, 0), "c": (1, 0, 0, 1)}
+
+
+def test_refresh_changes_add_up_and_leave_the_later_reports(spark, data_dir, tmp_path):
+    earlier, later = (RunConfig(datetime(2024, month, 20, tzinfo=timezone.utc)) for month in (8, 12))
+    inputs = Inputs(spark, str(data_dir / "sf0.001"))
+    rows = refresh.refresh_changes(inputs, str(tmp_path), earlier, later).collect()
+    assert all(r.rows_after == r.rows_before + r.added - r.removed for r in rows)
+    assert {r.target for r in rows if r.added} == {"contact_adds", "registrations"}
+    for name in refresh.REPORTS:
+        table = read_report(spark, str(tmp_path / name))
+        assert table.count() == sum(r.rows_after for r in rows if r.target == name)
+        assert {r.dl_batch_date for r in table.select("dl_batch_date").distinct().collect()} == {"20241220"}
