@@ -20,7 +20,7 @@ from campaignlens.plans import approximate, contacts, history, journeys, quality
 from campaignlens.plans import registrations as reg
 from campaignlens.plans import transactions as tx
 from campaignlens.plans.common import calendar
-from campaignlens.sources.sink import read_report
+from campaignlens.sources.sink import read_report, write_report
 from campaignlens.sources.tables import INPUT_TABLES, Inputs
 from campaignlens.sources.workspace import job_location
 from campaignlens.streaming import events as streams
@@ -277,11 +277,15 @@ def event_payload_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quality.payload_quarantine(Inputs(spark, root).app_events)
+    location = job_location(spark, "checked_events", root)
+    quality.write_checked_events(Inputs(spark, root).app_events, location)
+    return quality.payload_quarantine(spark, location)
 
 
 def order_line_checks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.order_line_checks(quality.order_line_failures(Inputs(spark, root).order_lines))
+    location = job_location(spark, "rejected_order_lines", root)
+    write_report(quality.order_line_failures(Inputs(spark, root).order_lines), location)
+    return quality.order_line_checks(read_report(spark, location))
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignlens.config import EVENT_CONTACT_ADD, EVENT_REGISTER, ID_MEMBER, ID_UNION, INSTORE, OFFSITE
 from campaignlens.functions.columns import json_object, member_id, utc_day
 from campaignlens.operators.attribution import Calendar, cal, match_calendar
+from campaignlens.sources.sink import read_report, write_report
 
 _WS_EDGE = r"^\s|\s$"
 
@@ -242,17 +243,34 @@ def event_payload_keys(app_events: DataFrame) -> DataFrame:
     )
 
 
-def payload_quarantine(app_events: DataFrame) -> DataFrame:
-    """Contact-add and registration events whose payload is unusable, with the reason."""
-    rows = app_events.where(F.col("event_key").isin(EVENT_CONTACT_ADD, EVENT_REGISTER))
+CLEAN, REJECTED = "clean", "rejected"
+
+
+def judged_payload_events(app_events: DataFrame) -> DataFrame:
+    """Every event with ``reason``, why its payload is unusable, if it is a
+    contact add or registration that has no JSON object, and with ``table``,
+    clean or rejected. Payloads are parsed once for both tables."""
+    needs_payload = F.col("event_key").isin(EVENT_CONTACT_ADD, EVENT_REGISTER)
     reason = F.when(F.col("attributes").isNull(), "null_payload").when(json_object("attributes").isNull(), "invalid_json")
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    judged = app_events.withColumn("reason", F.when(needs_payload, reason))
+    return judged.withColumn("table", F.when(F.col("reason").isNull(), CLEAN).otherwise(REJECTED))
+
+
+def write_checked_events(app_events: DataFrame, location: str) -> None:
+    """Write usable events and those set aside for review to two tables below
+    ``location``, in one pass. Both are replaced together."""
+    write_report(judged_payload_events(app_events), location, partition_by=("table",))
+
+
+def clean_payload_events(spark: SparkSession, location: str) -> DataFrame:
+    """The events that the report jobs may read, as last written."""
+    return read_report(spark, location).where(F.col("table") == CLEAN).drop("table", "reason")
 
 
-def clean_payload_events(app_events: DataFrame) -> DataFrame:
-    """The complement of the quarantine: events the report jobs may read."""
-    usable = ~F.col("event_key").isin(EVENT_CONTACT_ADD, EVENT_REGISTER) | json_object("attributes").isNotNull()
-    return app_events.where(F.coalesce(usable, F.lit(False)))
+def payload_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """Contact-add and registration events whose payload is unusable, with the
+    reason, as last written."""
+    return read_report(spark, location).where(F.col("table") == REJECTED).drop("table")
 
 
 _ORDER_CHECKS = [

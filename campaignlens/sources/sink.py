@@ -42,13 +42,14 @@ def _versions(spark: SparkSession, base: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
-def write_report(df: DataFrame, location: str) -> str:
-    """Replace the report at ``location`` with ``df``; returns the new version folder."""
+def write_report(df: DataFrame, location: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Replace the report at ``location`` with ``df``; returns the new version
+    folder, which has folders of its own for the values of ``partition_by``."""
     base = location.rstrip("/")
     versions = _versions(df.sparkSession, base)
     number = (versions[-1][0] if versions else 0) + 1
     target = f"{base}/v{number:06d}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     return target
 
 

@@ -25,6 +25,7 @@ from campaignlens.config import ALL_VENUES, OFFSITE, RunConfig
 from campaignlens.functions.columns import utc_day_of_epoch
 from campaignlens.plans import contacts, registrations
 from campaignlens.plans.common import calendar
+from campaignlens.sources.sink import read_report, write_report
 from campaignlens.sources.tables import Inputs, is_directory, stream_table
 
 
@@ -89,6 +90,12 @@ def _read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _updated_table(result: DataFrame, location: str) -> DataFrame:
+    """Replace the stream's table by its current result and read that."""
+    write_report(result, location)
+    return read_report(result.sparkSession, location)
+
+
 # contact adds -----------------------------------------------------------------
 
 _PAIR_SCHEMA = (
@@ -114,9 +121,12 @@ def contact_adds_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def contact_adds_stream(spark: SparkSession, root: str, output: str, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Attributed contact adds as they arrive. Every run brings the table below
+    ``output`` up to date, which other jobs read with ``read_report``."""
     inputs = Inputs(spark, root)
     run_batches(events_stream(spark, root), lambda b: contact_add_pairs(b, inputs), f"{output}/pairs", f"{output}/_checkpoint")
-    return contact_adds_from_pairs(_before_today(_read_batches(spark, f"{output}/pairs", _PAIR_SCHEMA), cfg))
+    pairs = _before_today(_read_batches(spark, f"{output}/pairs", _PAIR_SCHEMA), cfg)
+    return _updated_table(contact_adds_from_pairs(pairs), f"{output}/table")
 
 
 # registration events ------------------------------------------------------------
@@ -161,7 +171,8 @@ _DEDUP_KEYS = ["event_key", "event_time", "gio_id", "attributes"]
 
 
 def app_events_dedup_stream(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """One row per distinct event with its first arrival time and copy count."""
+    """One row per distinct event with its first arrival time and copy count,
+    written to a table below ``output`` that every run brings up to date."""
 
     def partial(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*_DEDUP_KEYS).agg(F.min("ingest_time").alias("first_ingest_time"), F.count(F.lit(1)).alias("copies"))
@@ -172,6 +183,7 @@ def app_events_dedup_stream(spark: SparkSession, root: str, output: str) -> Data
         f"{output}/partials",
         "event_key string, event_time bigint, gio_id string, attributes string, first_ingest_time timestamp, copies bigint",
     )
-    return parts.groupBy(*_DEDUP_KEYS).agg(
+    events = parts.groupBy(*_DEDUP_KEYS).agg(
         F.min("first_ingest_time").alias("first_ingest_time"), F.sum("copies").cast("bigint").alias("copies")
     )
+    return _updated_table(events, f"{output}/table")

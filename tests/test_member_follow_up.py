@@ -99,3 +99,20 @@ def test_uplift_covers_every_campaign_day_of_the_traffic_report(spark, data_dir,
     report = jobs.traffic_daily(spark, root).where("sub_event_name is not null and traffic is not null")
     pairs = {(r[0], r[1]) for r in report.select("sub_event_name", F.upper("lego_store_code")).distinct().collect()}
     assert {(r.sub_event_name, r.store_code) for r in jobs.campaign_traffic_uplift(spark, root).collect()} == pairs
+
+
+def test_last_adds_equal_a_search_in_the_add_events(spark, data_dir):
+    from campaignlens import jobs
+
+    root = str(data_dir / "sf0.01")
+    adds = {}
+    for r in jobs.contact_add_events(spark, root).where("crm_member_id is not null and event_time is not null").collect():
+        adds.setdefault(int(r.crm_member_id), []).append((r.event_time, r.store_codes, r.code_name))
+    order = lambda text: (text is None, (text or "").encode())
+    orders = jobs.order_last_contact_add(spark, root).collect()
+    assert len(orders) == len({(r.original_order_id, r.member_id) for r in orders}) and any(r.add_time for r in orders)
+    for r in orders:
+        earlier = [a for a in adds.get(r.member_id, ()) if a[0] <= r.paid_time]
+        latest = max((a[0] for a in earlier), default=None)
+        expected = min((a for a in earlier if a[0] == latest), key=lambda a: (order(a[1]), order(a[2])), default=(None, None, None))
+        assert (r.add_time, r.add_store_codes, r.add_code_name) == expected

@@ -47,10 +47,13 @@ def test_event_payload_keys(spark, data_dir):
     assert got == dict(expected)
 
 
-def test_quarantine_and_clean_events_split_the_table(spark, data_dir):
-    from campaignlens.plans.quality import clean_payload_events, payload_quarantine
+def test_clean_and_rejected_events_are_the_whole_table(spark, data_dir, tmp_path):
+    from campaignlens.plans import quality
 
     events = Inputs(spark, str(data_dir / "odd")).app_events
-    bad, good = payload_quarantine(events), clean_payload_events(events)
-    assert bad.count() + good.count() == events.count()
-    assert Counter(r.reason for r in bad.collect()).keys() <= {"null_payload", "invalid_json"}
+    quality.write_checked_events(events, str(tmp_path))
+    clean, rejected = quality.clean_payload_events(spark, str(tmp_path)), quality.payload_quarantine(spark, str(tmp_path))
+    rows = lambda df: Counter(map(tuple, df.select(*events.columns).collect()))
+    assert clean.columns == events.columns and rows(clean) + rows(rejected) == rows(events)
+    assert {r.reason for r in rejected.collect()} == {"null_payload", "invalid_json"}
+    assert {r.event_key for r in rejected.collect()} <= {"external_user_add", "registerSuccess"}
