@@ -8,8 +8,6 @@ and their names are the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -88,24 +86,26 @@ def text_fingerprints(texts: pa.Array, levels: int = LEVELS) -> list[str]:
     return found
 
 
-def _add_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in slices(batch.column(1), 2 << 20):
-            part = batch.slice(start, end - start)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(text_fingerprints(part.column(1)), pa.string())], ["doc_id", "fingerprint"])
-
-
-def fingerprint_documents(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, fingerprint) for every row, without a shuffle.
+def fingerprint(text: str | Column) -> Column:
+    """The fingerprint of whole texts, however long.
 
     Equal texts have equal fingerprints. Texts that share passages, at whatever
     places, share most of those passages' phrases, and ``likeness`` tells how
-    many. Whole texts count, however long; NULL and empty texts have the empty
-    fingerprint. Rows come back as often as they went in, other columns are
-    left out, and an empty table gives an empty result.
-    """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(_add_fingerprints, "doc_id long, fingerprint string")
+    many. NULL and empty texts have the empty fingerprint."""
+
+    @F.pandas_udf("string")
+    def find(texts: pd.Series) -> pd.Series:
+        texts = pa.array(texts, pa.string(), from_pandas=True)
+        return pd.Series([f for start, end in slices(texts, 1 << 18) for f in text_fingerprints(texts.slice(start, end - start))], dtype=object)
+
+    return find(text)
+
+
+def fingerprint_documents(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, fingerprint) for every row, without a shuffle. Rows come back as
+    often as they went in, other columns are left out, and an empty table gives
+    an empty result."""
+    return documents.select(F.col(id_column).cast("long").alias("doc_id"), fingerprint(text_column).alias("fingerprint"))
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:

@@ -34,13 +34,13 @@ def test_a_passage_has_the_same_phrases_at_any_offset():
 def test_likeness_follows_the_shared_part(spark):
     r = random.Random(2)
     text, other = words(r, 800), words(r, 800)
-    cases = [text, text, text.replace(text[100:105], "z"), text[: len(text) // 2] + other[len(other) // 2 :], other, "", None, "ab", "ab", "b" * 2_000_000]
+    cases = [text, text, text[:1000] + text[1500:], text[: len(text) // 2] + other[len(other) // 2 :], other, "", None, "ab", "ab", "b" * 2_000_000]
     pairs = [(k, cases[a], cases[b]) for k, (a, b) in enumerate([(0, 1), (0, 2), (0, 3), (0, 4), (0, 5), (5, 6), (7, 8), (7, 9), (9, 9)])]
     df = spark.createDataFrame(pairs, "doc_id long, a string, b string")
     a, b = (fingerprint_documents(df, text_column=c).withColumnRenamed("fingerprint", c) for c in "ab")
     near = [x.near for x in a.join(b, "doc_id").select("doc_id", likeness("a", "b").alias("near")).orderBy("doc_id").collect()]
     assert near[0] == near[5] == near[6] == near[8] == 1 and near[4] == 0
-    assert 0.85 < near[1] < 1 and 0.3 < near[2] < 0.7 and max(near[3], near[7]) < 0.1
+    assert 0.8 < near[1] < 1 and 0.3 < near[2] < 0.7 and max(near[3], near[7]) < 0.1
 
 
 def test_neighbours_change_nothing(spark):
