@@ -153,7 +153,7 @@ def _finder(index: ItemIndex, threshold: float, overlap: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch.column(1), 4 << 20):
+            for start, end in slices(batch.column(1), 1 << 20):
                 ids, texts = (c.slice(start, end - start) for c in batch.columns)
                 words, at = hash_words(pc.utf8_lower(texts), PUNCTUATION)
                 found = []

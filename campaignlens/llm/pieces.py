@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,7 @@ class WordTable:
     """Ids and decoded text of every distinct marked word seen so far. It starts
     anew once it holds ``limit`` ids, so its memory is bounded."""
 
-    def __init__(self, model: sentencepiece.SentencePieceProcessor, limit: int = 4_000_000):
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, limit: int = 1_000_000):
         self._model, self._limit = model, limit
         # a space at the end of a text is a word of its own, which only shows after another one
         self._last_space = model.encode("a ")[len(model.encode("a")) :]
@@ -43,7 +44,7 @@ class WordTable:
         self._row: dict[str, int] = {}
         self._ids = np.empty(1 << 16, np.int32)
         self._ends = [0]
-        self._decoded: dict[str, str] = {}
+        self._decoded: list[str] = []
 
     def _learn(self, words: list[str]) -> None:
         if self._ends[-1] > self._limit:
@@ -51,8 +52,7 @@ class WordTable:
         new = list(set(words).difference(self._row))
         encoded = self._model.encode([w[1:] for w in new], num_threads=1)  # the model adds the first mark itself
         encoded = [ids if word != MARK else self._last_space for word, ids in zip(new, encoded)]
-        for word, text in zip(new, self._model.decode(encoded, num_threads=1) if new else []):
-            self._decoded[word] = " " + text
+        self._decoded += [" " + text for text in self._model.decode(encoded, num_threads=1)] if new else []
         flat = np.fromiter((i for ids in encoded for i in ids), np.int32)
         start = self._ends[-1]
         if start + len(flat) > len(self._ids):
@@ -73,7 +73,8 @@ class WordTable:
         after = np.cumsum(counts)
         ids = self._ids[np.repeat(ends[rows] - after + counts, counts) + np.arange(after[-1] if len(after) else 0)]
         text_ends = np.append(0, after)[np.cumsum([len(chunks) for chunks in split], dtype=np.int64)] if split else after
-        decoded = ["".join(map(self._decoded.__getitem__, chunks))[1:] for chunks in split]
+        pieces = map(self._decoded.__getitem__, rows.tolist())
+        decoded = ["".join(islice(pieces, len(chunks)))[1:] for chunks in split]
         return ids, text_ends, decoded
 
 
@@ -94,7 +95,7 @@ def encode_documents(documents: DataFrame, model_file: str, *, id_column: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(sentencepiece.SentencePieceProcessor(model_proto=proto))
         for batch in batches:
-            for start, end in slices(batch.column(1), 2 << 20):
+            for start, end in slices(batch.column(1), 1 << 20):
                 part = batch.slice(start, end - start)
                 ids, ends, decoded = table.encode([t or "" for t in part.column(1).to_pylist()])
                 offsets = pa.array(np.append(0, ends).astype(np.int32))

@@ -8,35 +8,40 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.words import distinct, slices, text_bytes
+from campaignlens.llm.words import distinct, slices
 from campaignlens.sources.workspace import Scratch
 
-LENGTHS = (4, 5, 6)
+LENGTHS = (3, 4, 5, 6)
 BUCKETS = 1 << 20
 
-_RANDOM = np.random.default_rng(11)
-_BYTE = _RANDOM.integers(0, 2**64, (max(LENGTHS), 256), dtype=np.uint64)
-#: A-Z in lower case, everything else in ASCII but letters as a space.
-_FOLD = np.array([b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], np.uint8)
-_BLOCK = 1 << 20
+#: A random odd factor for each place in an n-gram.
+_PLACE = np.random.default_rng(11).integers(0, 2**63, max(LENGTHS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BLOCK = 1 << 18
+
+
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(code points in lower case, where texts start); each text has a space before it."""
+    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    starts = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy() + 1))[:-1]
+    return np.frombuffer(" ".join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32), starts
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(where texts start, places, buckets) of all character n-grams, length by
     length and block by block. A gram lies within one word, with the space
-    before or after it."""
-    data, offsets = text_bytes(texts)
-    joined = np.append(np.insert(_FOLD[data[offsets[0] : offsets[-1]]], offsets[:-1] - offsets[0], 32), np.uint8(32))
-    starts = offsets[:-1] - offsets[0] + np.arange(len(texts))  # each text begins with a space of its own
+    before or after it; everything in ASCII but letters counts as a space."""
+    joined, starts = _characters(texts)
     for at in range(0, len(joined), _BLOCK):
-        block = joined[at : at + _BLOCK + max(LENGTHS) - 1]
+        block = joined[at : at + _BLOCK + max(LENGTHS) - 1].astype(np.uint64)
+        block[(block < 97) | ((block > 122) & (block < 128))] = 32
         spaces = np.cumsum(block == 32, dtype=np.int32)
         total = np.zeros(len(block), np.uint64)
         for k in range(max(LENGTHS)):
-            total = total[: len(block) - k] + _BYTE[k][block[k:]]
+            total = total[: len(block) - k] + (block[k:] + np.uint64(7)) * _PLACE[k]
             if k + 1 in LENGTHS:
                 count = min(len(total), _BLOCK)
                 whole = spaces[k - 1 : k - 1 + count] == spaces[:count]  # no space but at the ends
@@ -75,7 +80,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     counts = np.zeros((2, BUCKETS), np.int64)
     every = np.arange(BUCKETS)
     for batch in batches:
-        for start, end in slices(batch.column(0), 2 << 20):
+        for start, end in slices(batch.column(0), 1 << 20):
             toxic = batch.column(1).slice(start, end - start).to_numpy(zero_copy_only=False)
             text, bucket = _features(batch.column(0).slice(start, end - start), every)
             for label in (0, 1):
@@ -84,16 +89,27 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[1][seen]), pa.array(counts[0][seen])], ["bucket", "toxic", "other"])
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights, the bias last, of a logistic regression by Newton's method."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    ridge = np.full(x.shape[1], penalty)
+def _fit_logistic(packed: np.ndarray, values: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Weights, the bias last, of a logistic regression by Newton's method.
+
+    ``packed`` has a bit for each text and feature, which stands for the
+    feature's value. Bits are unpacked some rows at a time and summed up, so
+    memory grows with the features alone."""
+    size = len(values) + 1
+    ridge = np.full(size, penalty)
     ridge[-1] = 1e-6
-    w = np.zeros(x.shape[1])
+    w = np.zeros(size)
+    x = np.ones((1024, size), np.float32)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x
-        step = np.linalg.solve(curve + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        slope, curve = -ridge * w, np.diag(ridge)
+        for start in range(0, len(y), len(x)):
+            bits = packed[start : start + len(x)]
+            rows = x[: len(bits)]
+            np.multiply(np.unpackbits(bits, axis=1, count=size - 1), values, out=rows[:, :-1], casting="same_kind")
+            p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
+            slope += (y[start : start + len(x)] - p) @ rows
+            curve += (rows * (p * (1 - p)).astype(np.float32)[:, None]).T @ rows
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -108,9 +124,10 @@ def fit_toxicity(
     At most ``max_labels`` labelled rows are used, chosen by a hash of their id.
     Every bucket of n-grams gets the log ratio of its share among toxic and
     other texts. The ``max_features`` buckets whose ratio is surest, by its
-    standard error, are scaled with it and go into a logistic regression. Rows
-    with other labels or none are ignored. If one class is missing, every text
-    scores the share of toxic labels, 0 without labels.
+    standard error, are scaled with it and go into a logistic regression; more
+    of them fit the labels closer and new texts no better. Rows with other labels
+    or none are ignored, and a document with both labels counts as toxic. If one
+    class is missing, every text scores the share of toxic labels, 0 without labels.
     """
     scratch = Scratch(documents.sparkSession, "toxicity")
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
@@ -134,16 +151,17 @@ def fit_toxicity(
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch.column(0), 2 << 20):
+            for start, end in slices(batch.column(0), 1 << 20):
                 text, feature = _features(batch.column(0).slice(start, end - start), chosen)
-                ends = np.append(0, np.cumsum(np.bincount(text, minlength=end - start))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, end - start), pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int32)))], ["toxic", "features"])
-
-    rows = sample.mapInArrow(vectors, "toxic int, features array<int>").collect()
-    x = np.zeros((len(rows), len(best)), np.float32)
-    for k, row in enumerate(rows):
-        x[k, row.features] = ratios[row.features]
-    *weights, bias = _fit_logistic(x, np.array([r.toxic for r in rows], float))
+                has = np.zeros((end - start, len(best)), bool)
+                has[text, feature] = True
+                bits = pa.array([row.tobytes() for row in np.packbits(has, axis=1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, end - start), bits], ["toxic", "features"])
+
+    # a bit for each label and feature: 2.5 MB with the default bounds
+    rows = sample.mapInArrow(vectors, "toxic int, features binary").toArrow()
+    packed = np.frombuffer(b"".join(rows["features"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    *weights, bias = _fit_logistic(packed, ratios.astype(np.float32), rows["toxic"].to_numpy().astype(float))
     return ToxicityModel(chosen, np.array(weights) * ratios, float(bias))
 
 
@@ -153,7 +171,7 @@ def toxicity(model: ToxicityModel, text: str | Column) -> Column:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         texts = pa.array(texts, pa.string(), from_pandas=True)
-        scores = [model.score(texts.slice(start, end - start)) for start, end in slices(texts, 4 << 20)]
+        scores = [model.score(texts.slice(start, end - start)) for start, end in slices(texts, 1 << 20)]
         return pd.Series(np.concatenate(scores) if scores else [], dtype=float)
 
     return score(text)

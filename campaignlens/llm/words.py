@@ -47,7 +47,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes of text; a longer text is one range."""
     _, offsets = text_bytes(texts)
     start = 0

@@ -19,31 +19,36 @@ from campaignlens.sources.workspace import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model trained on the labelled ones finds harmless."""
+    """Documents that a model trained on the labelled ones finds harmless.
+    NULL and empty texts are, and so is everything if no label is toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity(model, "text") < 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates, and all others."""
+    """One document of every group of near duplicates, and all others. Documents
+    without words, NULL texts among them, are no duplicates; rows that repeat a
+    kept doc_id stay."""
     repeated = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark; all of them if it is empty."""
     leaked = find_benchmark_passages(docs, benchmark_items(spark, sf_dir)).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
+    """All documents, with a mark in place of every secret. NULL texts stay NULL,
+    and n_chars, if there is such a column, follows the text."""
     cleaned = redact(docs, scan_secrets(docs))
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's ids for training, with the text they decode to."""
+    """Every document's ids for training, with the text they decode to; NULL and
+    empty texts have no ids."""
     return encode_documents(docs, piece_model())
 
 
