@@ -20,7 +20,7 @@ from campaignlens.plans import approximate, contacts, history, journeys, quality
 from campaignlens.plans import registrations as reg
 from campaignlens.plans import transactions as tx
 from campaignlens.plans.common import calendar
-from campaignlens.sources.sink import read_report, write_report
+from campaignlens.sources.sink import read_parts, read_report, write_report
 from campaignlens.sources.tables import INPUT_TABLES, Inputs
 from campaignlens.sources.workspace import job_location
 from campaignlens.streaming import events as streams
@@ -388,24 +388,27 @@ def registrations_create_table(spark: SparkSession, root: str, cfg: RunConfig =
     return refresh.recreate_table(registrations(spark, root, cfg), REGISTRATIONS_TABLE, location)
 
 
+def _merged(name: str, merge, spark: SparkSession, root: str, last: date, days_per_run: int) -> DataFrame:
+    """Bring a report's table up to date run by run, then read it."""
+    i, location = Inputs(spark, root), job_location(spark, name, root, "parts")
+    refresh.run_in_chunks(lambda a, b: merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+    return read_parts(spark, location)
+
+
 def traffic_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 31), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
-    i, location = Inputs(spark, root), job_location(spark, "traffic_daily_merge", root)
-    return refresh.run_in_chunks(lambda a, b: refresh.traffic_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+    return _merged("traffic_daily_merge", refresh.traffic_merge, spark, root, last, days_per_run)
 
 
 def transactions_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 31), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
-    i, location = Inputs(spark, root), job_location(spark, "transactions_daily_merge", root)
-    return refresh.run_in_chunks(lambda a, b: refresh.transactions_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+    return _merged("transactions_daily_merge", refresh.transactions_merge, spark, root, last, days_per_run)
 
 
 def contact_adds_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 19), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
-    i, location = Inputs(spark, root), job_location(spark, "contact_adds_daily_merge", root)
-    return refresh.run_in_chunks(lambda a, b: refresh.contact_adds_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+    return _merged("contact_adds_daily_merge", refresh.contact_adds_merge, spark, root, last, days_per_run)
 
 
 def registrations_daily_merge(spark: SparkSession, root: str, last: date = date(2024, 12, 19), days_per_run: int = MERGE_DAYS_PER_RUN) -> DataFrame:
-    i, location = Inputs(spark, root), job_location(spark, "registrations_daily_merge", root)
-    return refresh.run_in_chunks(lambda a, b: refresh.registrations_merge(i, location, a, b), MERGE_FIRST_DAY, last, days_per_run)
+    return _merged("registrations_daily_merge", refresh.registrations_merge, spark, root, last, days_per_run)
 
 
 def contact_adds_stream(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:

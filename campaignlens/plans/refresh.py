@@ -3,9 +3,8 @@ incremental merges by day or by sub-campaign.
 
 Every write goes through the versioned sink, so a reader sees a complete
 old or new table and a rerun with the same inputs leaves the same table.
-Merges read the live version, combine it with freshly computed rows and
-write the result as the next version, so each run's lineage is only its
-own inputs.
+Merges compute and write only the days or sub-campaigns that they touch; the
+next version shares all other files with the last one.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from campaignlens.operators.attribution import Calendar
 from campaignlens.operators.cohorts import campaign_new_members
 from campaignlens.plans import contacts, registrations as reg, traffic, transactions as tx
 from campaignlens.plans.common import calendar
-from campaignlens.sources.sink import current_version, publish_table, read_report, replace_table, write_report
+from campaignlens.sources.sink import current_version, merge_parts, publish_table, read_parts, replace_table, write_report
 from campaignlens.sources.tables import Inputs
+from campaignlens.sources.workspace import materialize
 
 REPORTS = ("traffic_daily", "transaction_campaign", "contact_adds", "registrations")
 
@@ -99,23 +99,6 @@ def refresh_changes(inputs: Inputs, location: str, earlier: RunConfig, later: Ru
 # incremental merges ---------------------------------------------------------------
 
 
-def merge_into(location: str, fresh: DataFrame, keys: list[str], touched: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """Replace the target's rows whose ``keys`` are in ``touched`` by the
-    fresh rows with those keys; of the others, those that ``keep`` returns stay.
-    Idempotent per run."""
-    spark = fresh.sparkSession
-    touched = touched.select(*keys).distinct()
-    columns = fresh.columns
-    replacement = fresh.join(touched, keys, "left_semi").select(*columns)
-    if current_version(spark, location) is None:
-        merged = replacement
-    else:
-        kept = keep(read_report(spark, location).join(touched, keys, "left_anti").select(*columns))
-        merged = kept.unionByName(replacement)
-    write_report(merged, location)
-    return read_report(spark, location)
-
-
 def _active(cal: Calendar, first: date, last: date) -> DataFrame:
     c = cal.rows
     return c.where((F.col("cal_event_start_dt") <= F.lit(last)) & (F.col("cal_event_end_dt") >= F.lit(first)))
@@ -125,16 +108,16 @@ def _restrict(cal: Calendar, subs: DataFrame) -> Calendar:
     return Calendar(cal.rows.join(subs.select(F.col("sub_event_name").alias("cal_sub_event_name")), "cal_sub_event_name", "left_semi"), cal.broadcastable)
 
 
-def traffic_merge(inputs: Inputs, location: str, first: date, last: date, cfg: RunConfig = RunConfig()) -> DataFrame:
+def traffic_merge(inputs: Inputs, location: str, first: date, last: date, cfg: RunConfig = RunConfig()) -> None:
     """Recompute the attributed traffic of the days first..last and merge it
     in by day; the day filter reaches the store_daily scan."""
     days = inputs.store_daily.where(F.col("date_id").between(F.lit(first), F.lit(last)))
     fresh = traffic.attributed_traffic(days, calendar(inputs.campaigns, cfg))
     touched = inputs.spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_id"))
-    return merge_into(location, fresh, ["date_id"], touched)
+    merge_parts(fresh, location, ["date_id"], touched)
 
 
-def transactions_merge(inputs: Inputs, location: str, first: date, last: date, cfg: RunConfig = RunConfig()) -> DataFrame:
+def transactions_merge(inputs: Inputs, location: str, first: date, last: date, cfg: RunConfig = RunConfig()) -> None:
     """Recompute the venue and sub-campaign pairs active on first..last and
     merge them in: off-site pairs from the current calendar, in-store pairs
     from the legacy calendar."""
@@ -147,14 +130,14 @@ def transactions_merge(inputs: Inputs, location: str, first: date, last: date, c
     fresh = tx.order_sales(inputs.order_lines, _restrict(current, subs).venue(OFFSITE), cohort, OFFSITE).unionByName(
         tx.order_sales(inputs.order_lines, _restrict(legacy, subs).venue(INSTORE), cohort, INSTORE)
     )
-    return merge_into(location, fresh, ["event_store_type", "sub_event_name"], touched)
+    merge_parts(fresh, location, ["event_store_type", "sub_event_name"], touched)
 
 
 def _as_of_after(day: date) -> RunConfig:
     return RunConfig(datetime.combine(day + timedelta(days=1), time(0), tzinfo=timezone.utc))
 
 
-def contact_adds_merge(inputs: Inputs, location: str, first: date, last: date) -> DataFrame:
+def contact_adds_merge(inputs: Inputs, location: str, first: date, last: date) -> None:
     """Recompute the sub-campaigns active on first..last, as of the midnight
     after ``last``, and merge them in by sub-campaign."""
     cfg = _as_of_after(last)
@@ -164,10 +147,10 @@ def contact_adds_merge(inputs: Inputs, location: str, first: date, last: date) -
     scoped = _restrict(cal, subs)
     offsite = contacts.contact_adds_offsite(adds, scoped)
     fresh = contacts.contact_adds_instore(contacts.contact_adds_all(adds, scoped), offsite).unionByName(offsite)
-    return merge_into(location, fresh, ["sub_event_name"], subs)
+    merge_parts(fresh, location, ["sub_event_name"], subs)
 
 
-def registrations_merge(inputs: Inputs, location: str, first: date, last: date) -> DataFrame:
+def registrations_merge(inputs: Inputs, location: str, first: date, last: date) -> None:
     """Recompute the registrations of the sub-campaigns active on first..last,
     as of the midnight after ``last``, and merge them in by sub-campaign.
     A member who has registered off-site by then leaves the in-store rows of all
@@ -176,17 +159,21 @@ def registrations_merge(inputs: Inputs, location: str, first: date, last: date)
     i = inputs
     plan = reg.RegistrationPlan(i.app_events, i.identities, i.contact_tags, i.members, i.order_lines, i.campaigns, cfg)
     subs = _active(plan.calendar, first, last).select(F.col("cal_sub_event_name").alias("sub_event_name")).distinct()
+    fresh = plan.conversion(_restrict(plan.calendar, subs))
+    if current_version(inputs.spark, location) is None:
+        merge_parts(fresh, location, ["sub_event_name"], subs)
+        return
+    others = read_parts(inputs.spark, location).join(subs, "sub_event_name", "left_anti").select(*fresh.columns)
     offsite = plan.offsite.select(F.lit(INSTORE).alias("event_store_type"), "member_detail_id").distinct()
-    still_instore = lambda rows: rows.join(offsite, ["event_store_type", "member_detail_id"], "left_anti").select(*rows.columns)
-    return merge_into(location, plan.conversion(), ["sub_event_name"], subs, still_instore)
+    members = ["event_store_type", "member_detail_id"]
+    moved = materialize(others.join(offsite, members, "left_semi").select("sub_event_name").distinct())
+    corrected = others.join(moved, "sub_event_name", "left_semi").join(offsite, members, "left_anti")
+    merge_parts(fresh.unionByName(corrected), location, ["sub_event_name"], subs.unionByName(moved))
 
 
-def run_in_chunks(step, first: date, last: date, days_per_run: int) -> DataFrame:
+def run_in_chunks(step: Callable[[date, date], None], first: date, last: date, days_per_run: int) -> None:
     """Run a merge ``step(first, last)`` over consecutive day ranges; with
     ``days_per_run`` = 1 this is the daily schedule."""
-    start, result = first, None
-    while start <= last:
-        end = min(last, start + timedelta(days=days_per_run - 1))
-        result = step(start, end)
-        start = end + timedelta(days=1)
-    return result
+    while first <= last:
+        step(first, min(last, first + timedelta(days=days_per_run - 1)))
+        first += timedelta(days=days_per_run)

@@ -279,6 +279,7 @@ class RegistrationPlan:
         self.cfg = cfg
         self.calendar = calendar(campaigns, cfg)
         self._event_inputs = (app_events, identities, contact_tags, members)
+        self.members = members
         self.registrants = campaign_registrants(members, self.calendar.venue(INSTORE))
         self.order_lines = order_lines
 
@@ -297,9 +298,15 @@ class RegistrationPlan:
     def orders(self, effective_only: bool = False, paid_at: bool = False) -> DataFrame:
         return campaign_orders(self.order_lines, self.calendar, effective_only=effective_only, paid_at=paid_at)
 
-    def conversion(self) -> DataFrame:
-        both = self.instore.unionByName(self.offsite)
-        return registrant_conversion(both, self.orders())
+    def conversion(self, part: Calendar | None = None) -> DataFrame:
+        """Registrants with their orders, of all sub-campaigns or those in a part
+        of the calendar; only these are matched with members and order lines."""
+        if part is None:
+            return registrant_conversion(self.instore.unionByName(self.offsite), self.orders())
+        subs = part.rows.select(cal("sub_event_name").alias("sub_event_name")).distinct()
+        instore = registrations_instore(campaign_registrants(self.members, part.venue(INSTORE)), self.offsite)
+        offsite = self.offsite.join(subs, "sub_event_name", "left_semi").select(*self.offsite.columns)
+        return registrant_conversion(instore.unionByName(offsite), campaign_orders(self.order_lines, part))
 
 
 def registrations(

@@ -9,6 +9,10 @@ table live. Rerunning with the same inputs and ``as_of`` writes an identical
 version. Nothing is renamed or deleted; two writers racing for one version
 number make the second fail rather than mix.
 
+A table that is kept up to date by merges is a report of parts: its rows lie in
+folders by the values of a few keys, and a version lists the folders that are
+live. A merge writes the parts it touches; versions share all the others.
+
 File operations go through Hadoop's FileSystem API, so the same code works on
 local disks, HDFS and object stores.
 """
@@ -16,8 +20,10 @@ local disks, HDFS and object stores.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6,})$")
 
@@ -67,6 +73,48 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _live_parts(spark: SparkSession, location: str) -> dict[str, str]:
+    """The folder of every part, one entry for each value of the table's keys."""
+    path = current_version(spark, location)
+    return {r.part: r.folder for r in spark.read.parquet(path).collect()} if path else {}
+
+
+def merge_parts(fresh: DataFrame, location: str, keys: list[str], touched: DataFrame) -> None:
+    """Replace the rows whose ``keys`` are in ``touched`` by the fresh rows with
+    those keys; :func:`read_parts` reads the whole table.
+
+    Only the touched parts are written, each to a folder of its own below
+    ``location/parts``. One list of folders then becomes the next version, so
+    readers see the merge whole or not at all, and a repeated run changes
+    nothing. Choose keys with few values, such as days or campaigns: the list
+    passes through the driver. NULL keys are values like any other, and keys
+    without fresh rows leave the table."""
+    spark, base = fresh.sparkSession, location.rstrip("/")
+    part = F.sha1(F.to_json(F.struct(*keys))).alias("part")
+    live = _live_parts(spark, base)
+    run = f"{base}/parts/{uuid.uuid4().hex}"
+    if not live:  # holds the columns of a table that has no rows yet
+        fresh.limit(0).write.parquet(f"{run}-columns")
+        live = {"": f"{run}-columns"}
+    gone = touched.select(part).distinct()
+    rows = fresh.select("*", part).join(gone, "part", "left_semi")
+    rows.hint("rebalance", "part").write.partitionBy("part").parquet(run)
+    for row in gone.collect():
+        live.pop(row.part, None)
+    fs, folder, _ = _fs(spark, run)
+    written = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith("part=")]
+    live |= {path.getName().removeprefix("part="): path.toString() for path in written}
+    write_report(spark.createDataFrame(sorted(live.items()), "part string, folder string").coalesce(1), base)
+
+
+def read_parts(spark: SparkSession, location: str) -> DataFrame:
+    """Read the live version of a table written by :func:`merge_parts`."""
+    live = _live_parts(spark, location)
+    if not live:
+        raise FileNotFoundError(f"no committed table at {location}")
+    return spark.read.parquet(*live.values())
+
+
 def table_path(spark: SparkSession, table: str) -> str | None:
     """The folder that a catalog table reads, None without such a table."""
     if not spark.catalog.tableExists(table):

@@ -12,6 +12,7 @@ from campaignlens.operators.cohorts import campaign_new_members
 from campaignlens.plans import contacts, history, quality, refresh, registrations, reports
 from campaignlens.plans import transactions as tx
 from campaignlens.plans.common import calendar
+from campaignlens.sources.sink import read_parts
 from campaignlens.sources.tables import Inputs
 from tests.test_edge_cases import IN, OFF, calendar_rows, d, table, ts
 from tests.test_member_follow_up import line
@@ -160,6 +161,7 @@ def test_all_reports_are_refreshed_and_counted(spark, data_dir, tmp_path):
 
 def test_transactions_merge_equals_full_refresh(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.01")
-    merged = refresh.run_in_chunks(lambda a, b: refresh.transactions_merge(Inputs(spark, root), str(tmp_path), a, b), datetime(2023, 1, 1, tzinfo=timezone.utc).date(), datetime(2024, 12, 31, tzinfo=timezone.utc).date(), 370)
+    refresh.run_in_chunks(lambda a, b: refresh.transactions_merge(Inputs(spark, root), str(tmp_path), a, b), datetime(2023, 1, 1, tzinfo=timezone.utc).date(), datetime(2024, 12, 31, tzinfo=timezone.utc).date(), 370)
+    merged = read_parts(spark, str(tmp_path))
     full = jobs.transaction_campaign(spark, root).select(*merged.columns)
     assert merged.exceptAll(full).isEmpty() and full.exceptAll(merged).isEmpty()

@@ -10,7 +10,7 @@ from pyspark.sql.catalog import Catalog
 from campaignlens import jobs
 from campaignlens.config import RunConfig
 from campaignlens.plans import refresh
-from campaignlens.sources.sink import read_report, write_report
+from campaignlens.sources.sink import merge_parts, read_parts, read_report, write_report
 from campaignlens.sources.tables import Inputs
 from campaignlens.streaming import events as streams
 
@@ -63,16 +63,16 @@ def test_traffic_merge_by_day_equals_full_refresh_and_is_idempotent(spark, data_
     inputs, loc = Inputs(spark, root), str(tmp_path / "traffic")
     refresh.run_in_chunks(lambda a, b: refresh.traffic_merge(inputs, loc, a, b), date(2023, 1, 1), date(2024, 12, 31), 183)
     full = bag(jobs.traffic_daily(spark, root).drop("dl_batch_date", "dl_load_time"))
-    assert bag(read_report(spark, loc)) == full
+    assert bag(read_parts(spark, loc)) == full
     refresh.traffic_merge(inputs, loc, date(2023, 10, 14), date(2023, 10, 14))
-    assert bag(read_report(spark, loc)) == full
+    assert bag(read_parts(spark, loc)) == full
 
 
 def test_contact_adds_merge_equals_full_refresh(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.01")
     inputs, loc = Inputs(spark, root), str(tmp_path / "adds")
     refresh.run_in_chunks(lambda a, b: refresh.contact_adds_merge(inputs, loc, a, b), date(2023, 1, 1), date(2024, 12, 19), 240)
-    assert bag(read_report(spark, loc)) == bag(jobs.contact_adds(spark, root).drop("dl_batch_date", "dl_load_time"))
+    assert bag(read_parts(spark, loc)) == bag(jobs.contact_adds(spark, root).drop("dl_batch_date", "dl_load_time"))
 
 
 def test_registrations_merge_equals_full_refresh(spark, data_dir, tmp_path):
@@ -82,12 +82,12 @@ def test_registrations_merge_equals_full_refresh(spark, data_dir, tmp_path):
     inputs, loc = Inputs(spark, root), str(tmp_path / "regs")
 
     def merge(first, last):
-        merged = refresh.registrations_merge(inputs, loc, first, last)
-        venues = merged.where("member_detail_id is not null").groupBy("member_detail_id").agg(F.count_distinct("event_store_type").alias("venues"))
+        refresh.registrations_merge(inputs, loc, first, last)
+        venues = read_parts(spark, loc).where("member_detail_id is not null").groupBy("member_detail_id").agg(F.count_distinct("event_store_type").alias("venues"))
         assert venues.where("venues > 1").isEmpty()
-        return merged
 
-    merged = refresh.run_in_chunks(merge, date(2023, 1, 1), date(2024, 12, 19), 240)
+    refresh.run_in_chunks(merge, date(2023, 1, 1), date(2024, 12, 19), 240)
+    merged = read_parts(spark, loc)
     full = jobs.registrations(spark, root).drop("dl_batch_date", "dl_load_time")
     touched = merged.select("sub_event_name").distinct()
     assert bag(merged) == bag(full.join(touched, "sub_event_name", "left_semi").select(*merged.columns))
@@ -165,3 +165,28 @@ def test_refresh_changes_add_up_and_leave_the_later_reports(spark, data_dir, tmp
         table = read_report(spark, str(tmp_path / name))
         assert table.count() == sum(r.rows_after for r in rows if r.target == name)
         assert {r.dl_batch_date for r in table.select("dl_batch_date").distinct().collect()} == {"20241220"}
+
+
+def test_merge_writes_only_touched_parts(spark, tmp_path):
+    loc = str(tmp_path / "table")
+
+    def merge(rows, touched):
+        frames = spark.createDataFrame(rows, "k string, v int"), spark.createDataFrame([(k,) for k in touched], "k string")
+        files = set((tmp_path / "table").rglob("parts/**/*.parquet"))
+        merge_parts(frames[0], loc, ["k"], frames[1])
+        return bag(read_parts(spark, loc)), len(set((tmp_path / "table").rglob("parts/**/*.parquet")) - files)
+
+    assert merge([], ["a"])[0] == Counter()
+    start = [("a", 1), ("a", 1), ("", 2), (None, 3), ("甲/乙", 4)]
+    assert merge(start, ["a", "", None, "甲/乙", "none"])[0] == Counter(start)
+    changed = [("a", 1), ("a", 1), ("", 5), ("甲/乙", 4)]
+    for _ in range(2):  # a repeated run changes nothing
+        assert merge([("", 5), ("a", 9)], ["", None]) == (Counter(changed), 1)
+
+
+def test_failed_merge_leaves_the_table(spark, tmp_path):
+    loc, keys = str(tmp_path / "table"), spark.range(3)
+    merge_parts(keys.withColumn("v", F.lit(1)), loc, ["id"], keys)
+    with pytest.raises(Exception):
+        merge_parts(keys.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("stop")).cast("int")).otherwise(2)), loc, ["id"], keys)
+    assert bag(read_parts(spark, loc)) == Counter({(0, 1): 1, (1, 1): 1, (2, 1): 1})
