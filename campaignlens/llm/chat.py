@@ -20,7 +20,7 @@ START, MIDDLE, END = "<|im_start|>", "\n", "<|im_end|>\n"
 #: Strings that some chat template gives a meaning; none stays intact inside a text.
 CONTROL_STRINGS = (
     "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|system|>", "<|user|>", "<|assistant|>", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[INST]", "[/INST]",
-)
+)
 _TAILS = "|".join(re.escape(s[1:]) for s in CONTROL_STRINGS)
 _PLAIN = re.compile(rf"([<\[])(\\*)(?={_TAILS})")
 _ESCAPED = re.compile(rf"([<\[])\\(\\*)(?={_TAILS})")

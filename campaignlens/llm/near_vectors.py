@@ -223,7 +223,7 @@ def near_duplicate_vectors(
             filed.select("vec_id", "vector", "copies", F.col("cell").alias("home"), F.explode("visits").alias("cell")).join(blocks, "cell")
             .select("vec_id", "vector", "copies", "cell", "home", F.expr("cast(array() as array<long>)").alias("visits"), F.lit(1).alias("visitor"), F.expr(other.format("member_blocks")).alias("a"), F.expr(own.format("visitor_blocks")).alias("b"))
         )
-    )
+    )
     found = met.groupBy("cell", "a", "b").applyInArrow(_link(cosine), "vec_id long, n_links long, linked long")
     found = scratch.write(found)
     groups = connected_components(found, "vec_id", "linked").select(F.col("node").alias("first_id"), "component")

@@ -23,7 +23,7 @@ _PAD = np.iinfo(np.int64).min
 _NODE = {
     "depth": pa.int64(), "key1": pa.int64(), "key2": pa.int64(), "parent1": pa.int64(), "parent2": pa.int64(), "conv_id": pa.int64(), "parent_conv_id": pa.int64(),
     "n_convs": pa.int64(), "n_children": pa.int64(), "n_leaves": pa.int64(), "saved": pa.int64(), "whole": pa.bool_(),
-}
+}
 #: What a row of a long conversation adds to the nodes above it.
 _ROW = {"row_conv": pa.int64(), "stretch": pa.int64(), "path1": pa.list_(pa.int64()), "path2": pa.list_(pa.int64())}
 _FOUND = pa.schema(_NODE | _ROW)
@@ -105,7 +105,7 @@ def _find_nodes(last_rows: dict[int, dict]):
                 leaves, saved = (np.where(inner, 0, total(v)) for v in (ends[rows].astype(np.int64) - extends[rows], repeated[rows]))
                 yield _records(
                     depth=place, key1=key1[top], key2=key2[top], conv_id=pa.array(smallest, mask=inner), n_convs=n_convs, n_children=children, n_leaves=leaves, saved=saved, whole=np.zeros(len(top), bool)
-                )
+                )
                 continue
             smallest = np.minimum.reduceat(conv[rows], starts)
             whole = ~np.logical_or.reduceat(more[rows], starts)
@@ -116,7 +116,7 @@ def _find_nodes(last_rows: dict[int, dict]):
             yield _records(
                 depth=place, key1=paths[top, 0, depth], key2=paths[top, 1, depth], parent1=paths[top, 0, depth - 1], parent2=paths[top, 1, depth - 1],
                 conv_id=smallest, parent_conv_id=pa.array(node_conv[top], mask=~node_whole[top]), n_convs=n_convs, n_children=children, n_leaves=leaves, saved=saved, whole=whole,
-            )
+            )
             node_conv[rows], node_whole[rows] = np.repeat(smallest, n_convs), np.repeat(whole, n_convs)
         long = np.flatnonzero(more | (stretch > 0))
         long = long[long >= lead]
@@ -215,4 +215,4 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children",
         F.greatest("n_leaves", (F.col("n_children") == 0).cast("long")).alias("n_leaves"),  # a root alone is a leaf
         F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
-    )
+    )

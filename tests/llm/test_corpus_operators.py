@@ -292,5 +292,5 @@ def test_empty_tables(spark):
     for result in (
         near_duplicates(empty), near_duplicate_vectors(empty), encode_documents(empty, PIECES), count_tokens(empty, RANKS), find_benchmark_passages(empty, empty),
         scan_secrets(empty), score_toxicity(empty, model), judge_urls(empty), warc.write_archive(empty, "file:///nowhere"), chat.format_conversations(empty, PIECES),
-    ):
+    ):
         assert result.count() == 0
