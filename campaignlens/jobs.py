@@ -16,7 +16,7 @@ from campaignlens.operators import graph
 from campaignlens.operators.cohorts import campaign_new_members as _new_members
 from campaignlens.operators.cohorts import campaign_registrants as _registrants
 from campaignlens.operators.identity import identity_lookup as _identity_lookup
-from campaignlens.plans import approximate, contacts, history, journeys, quality, refresh, reports, traffic
+from campaignlens.plans import approximate, contacts, customers, history, journeys, quality, refresh, reports, traffic
 from campaignlens.plans import registrations as reg
 from campaignlens.plans import transactions as tx
 from campaignlens.plans.common import calendar
@@ -342,6 +342,25 @@ def campaign_traffic_uplift(spark: SparkSession, root: str, cfg: RunConfig = DEF
     return traffic.campaign_traffic_uplift(i.store_daily, calendar(i.campaigns, cfg))
 
 
+def sales_reconciliation(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return tx.sales_reconciliation(i.order_lines, transaction_campaign(spark, root, cfg), i.campaigns, i.campaigns_legacy, cfg)
+
+
+def app_sessions(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return customers.app_sessions(Inputs(spark, root).app_events, cfg)
+
+
+def products_bought_together(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return customers.products_bought_together(i.order_lines, calendar(i.campaigns, cfg))
+
+
+def campaign_audience(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    i = Inputs(spark, root)
+    return customers.campaign_audience(i.members, i.order_lines, i.identities, i.contact_tags, cfg)
+
+
 # jobs that write tables or keep progress ----------------------------------------
 
 MERGE_FIRST_DAY = date(2023, 1, 1)
@@ -383,6 +402,14 @@ def report_refresh_changes(spark: SparkSession, root: str, cfg: RunConfig = DEFA
     return refresh.refresh_changes(Inputs(spark, root), job_location(spark, "reports", root), previous, cfg)
 
 
+def publish_checked_reports(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return refresh.publish_checked_reports(Inputs(spark, root), job_location(spark, "checked_reports", root), cfg)
+
+
+def distributor_extracts(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return refresh.distributor_extracts(Inputs(spark, root), job_location(spark, "distributor_extracts", root), cfg)
+
+
 def registrations_create_table(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     location = job_location(spark, "registrations_table", root)
     return refresh.recreate_table(registrations(spark, root, cfg), REGISTRATIONS_TABLE, location)

@@ -9,19 +9,21 @@ next version shares all other files with the last one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.config import INSTORE, OFFSITE, RunConfig
 from campaignlens.operators.attribution import Calendar
 from campaignlens.operators.cohorts import campaign_new_members
+from campaignlens.operators.joins import left_join_sparse
 from campaignlens.plans import contacts, registrations as reg, traffic, transactions as tx
 from campaignlens.plans.common import calendar
-from campaignlens.sources.sink import current_version, merge_parts, publish_table, read_parts, replace_table, write_report
+from campaignlens.sources.sink import current_version, live_folders, merge_parts, publish_folders, publish_table, read_parts, replace_table, write_report
 from campaignlens.sources.tables import Inputs
 from campaignlens.sources.workspace import materialize
 
@@ -96,6 +98,86 @@ def refresh_changes(inputs: Inputs, location: str, earlier: RunConfig, later: Ru
     return reduce(DataFrame.unionByName, changes)
 
 
+def report_checks(reports: dict[str, DataFrame]) -> DataFrame:
+    """The rules that the four reports must keep, with what was checked and what
+    failed: every report has rows, member sales are those of new and existing
+    members, and no contact or registered member counts at both venues."""
+
+    def one_venue(name: str, *keys: str) -> DataFrame:
+        people = reports[name].where(F.col(keys[-1]).isNotNull()).groupBy(*keys).agg(F.count_distinct("event_store_type").alias("venues"))
+        return people.select((F.col("venues") > 1).alias("failed"))
+
+    split = F.col("mbr_sales") != F.col("new_mbr_sales") + F.col("existing_mbr_sales")
+    facts = {
+        ("transaction_campaign", "member_split"): reports["transaction_campaign"].select(split.alias("failed")),  # NULL where a part is
+        ("contact_adds", "one_venue"): one_venue("contact_adds", "sub_event_name", "unionid"),
+        ("registrations", "one_venue"): one_venue("registrations", "member_detail_id"),
+    }
+    sums = [F.count("failed").alias("checked"), F.count(F.when(F.col("failed"), 1)).alias("failed")]
+    lines = [df.agg(*sums).select(F.lit(target).alias("target"), F.lit(check).alias("check_name"), "*") for (target, check), df in facts.items()]
+    for name, df in reports.items():
+        rows = df.agg(F.count(F.lit(1)).alias("checked"))
+        lines.append(rows.select(F.lit(name).alias("target"), F.lit("has_rows").alias("check_name"), "checked", (F.col("checked") == 0).cast("bigint").alias("failed")))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def publish_checked_reports(inputs: Inputs, location: str, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Write all reports aside, check them as written, and publish them together
+    if every check passes; returns the checks and whether it did.
+
+    One list of folders says which reports are live, and a single commit
+    replaces it. So a failed check, or a run that stops, leaves all reports as
+    they were, and :func:`published_reports` never mixes two runs."""
+    spark, run = inputs.spark, f"{location}/runs/{uuid.uuid4().hex}"
+    folders = {name: refresh_report(name, inputs, f"{run}/{name}", cfg) for name in REPORTS}
+    checks = materialize(report_checks({name: spark.read.parquet(path) for name, path in folders.items()}))
+    passed = checks.where("failed > 0").isEmpty()
+    if passed:
+        publish_folders(spark, folders, f"{location}/published")
+    return checks.withColumn("published", F.lit(passed))
+
+
+def published_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The reports that :func:`publish_checked_reports` published last, all of one run."""
+    return {name: spark.read.parquet(path) for name, path in live_folders(spark, f"{location}/published").items()}
+
+
+def distributor_extracts(inputs: Inputs, location: str, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Write every distributor's copy of the reports, with the sub-campaigns at
+    its stores; returns the rows and sub-campaigns in each.
+
+    A sub-campaign with several distributors is in the extracts of each. Rows of
+    no distributor, such as traffic outside campaigns, have an extract with a NULL
+    name. Every run replaces all extracts at once; :func:`read_extract` reads one
+    from folders that hold nothing of the others."""
+    owners = inputs.campaigns.where("distributor_name is not null").select(F.col("sub_event_name").alias("owned"), F.col("distributor_name").alias("owner")).distinct()
+    folders, counts = {}, []
+    for name in REPORTS:
+        dealt = left_join_sparse(report(name, inputs, cfg), owners, "sub_event_name", "owned").drop("owned")
+        # a name can be empty or NULL, a folder's name can't
+        dealt = dealt.withColumn("extract", _extract("owner")).drop("owner")
+        folders[name] = write_report(dealt.hint("rebalance", "extract"), f"{location}/{name}", partition_by=("extract",))
+        written = inputs.spark.read.schema(dealt.schema).parquet(folders[name])
+        sums = written.groupBy("extract").agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("sub_event_name").alias("sub_campaigns"))
+        owner = F.when(F.col("extract") != NOBODY, F.substring("extract", 4, 1_000_000))
+        counts.append(sums.select(owner.alias("distributor_name"), F.lit(name).alias("target"), "row_count", "sub_campaigns"))
+    publish_folders(inputs.spark, folders, f"{location}/published")
+    return reduce(DataFrame.unionByName, counts)
+
+
+NOBODY = "nobody"
+
+
+def _extract(owner: str | Column) -> Column:
+    return F.coalesce(F.concat(F.lit("of "), owner), F.lit(NOBODY))
+
+
+def read_extract(spark: SparkSession, location: str, target: str, distributor: str | None) -> DataFrame:
+    """One distributor's extract of a report; with None, the rows of no distributor."""
+    rows = spark.read.option("basePath", path := live_folders(spark, f"{location}/published")[target]).parquet(path)
+    return rows.where(F.col("extract") == _extract(F.lit(distributor).cast("string"))).drop("extract")
+
+
 # incremental merges ---------------------------------------------------------------
 
 

@@ -131,6 +131,13 @@ def instore_order_sales(
     return order_sales(order_lines, calendar(campaigns_legacy, cfg).venue(INSTORE), cohort, INSTORE)
 
 
+def sales_calendar(current: Calendar, legacy: Calendar) -> Calendar:
+    """The rows that campaign sales match: off-site ones of the current calendar
+    and in-store ones of the legacy calendar."""
+    rows = current.venue(OFFSITE).rows.unionByName(legacy.venue(INSTORE).rows)
+    return Calendar(rows, current.broadcastable and legacy.broadcastable)
+
+
 def campaign_sales(
     order_lines: DataFrame,
     members: DataFrame,
@@ -149,11 +156,7 @@ def campaign_sales(
     row carries its venue, and the venues never share a group.
     """
     current = calendar(campaigns, cfg)
-    legacy = calendar(campaigns_legacy, cfg)
-    both = Calendar(
-        current.venue(OFFSITE).rows.unionByName(legacy.venue(INSTORE).rows),
-        current.broadcastable and legacy.broadcastable,
-    )
+    both = sales_calendar(current, calendar(campaigns_legacy, cfg))
     cohort = campaign_new_members(members, current.venue(INSTORE))
     return order_sales(order_lines, both, cohort, None, same_store=same_store, same_day=same_day)
 
@@ -165,6 +168,32 @@ def transaction_campaign(
     return add_audit_columns(campaign_sales(order_lines, members, campaigns, campaigns_legacy, cfg), cfg)
 
 
+def sales_reconciliation(order_lines: DataFrame, report: DataFrame, campaigns: DataFrame, campaigns_legacy: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """All list-price sales per month and store, tied to the transaction ``report``:
+    what sold in campaigns and outside, and what the report counts again, since
+    windows overlap and calendar or cohort rows repeat.
+
+    Lines with the same codes and day reach the same campaigns, so they are added
+    up before they meet the calendar."""
+    qty, amt = F.col("sales_qty"), F.col("order_rrp_amt")
+    net = F.sum(F.when(qty > 0, amt).when(qty < 0, -F.abs(amt)))
+    zero = lambda column: F.coalesce(column, F.lit(0)).cast("decimal(38,2)")
+    codes = ["lego_store_code", "original_store_code"]
+    days = order_lines.where("is_rrp_sales_type = 1").groupBy(*(F.upper(c).alias(c) for c in codes), "date_id").agg(zero(net).alias("net"))
+    matched = match_calendar(days, sales_calendar(calendar(campaigns, cfg), calendar(campaigns_legacy, cfg)), codes=[(c, c) for c in codes], day="date_id", how="left")
+    days = matched.groupBy(*codes, "date_id").agg(F.first("net").alias("all_sales"), F.max(cal("event_store_type").isNotNull()).alias("in_campaign"))
+    lines = days.select("date_id", "original_store_code", "all_sales", F.when(F.col("in_campaign"), F.col("all_sales")).alias("campaign_sales"))
+    rows = lines.unionByName(report.select("date_id", "original_store_code", F.col("sales").alias("reported_sales")), allowMissingColumns=True)
+    sums = rows.groupBy(F.date_format("date_id", "yyyy-MM").alias("month"), F.upper("original_store_code").alias("store_code")).agg(
+        *(zero(F.sum(c)).alias(c) for c in ("all_sales", "campaign_sales", "reported_sales"))
+    )
+    less = lambda a, b: (F.col(a) - F.col(b)).cast("decimal(38,2)")
+    return sums.select(
+        "month", "store_code", "all_sales", "campaign_sales", less("all_sales", "campaign_sales").alias("outside_sales"),
+        "reported_sales", less("reported_sales", "campaign_sales").alias("counted_again"),
+    )
+
+
 def returns_by_campaign(order_lines: DataFrame, campaigns: DataFrame, campaigns_legacy: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Return lines booked inside each sub-campaign at its venues: off-site on
     the current calendar, in-store on the legacy one, as the sales report pairs them."""

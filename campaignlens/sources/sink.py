@@ -73,8 +73,13 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _live_parts(spark: SparkSession, location: str) -> dict[str, str]:
-    """The folder of every part, one entry for each value of the table's keys."""
+def publish_folders(spark: SparkSession, folders: dict[str, str], location: str) -> None:
+    """Make a list of named folders the live version at ``location``, all at once."""
+    write_report(spark.createDataFrame(sorted(folders.items()), "part string, folder string").coalesce(1), location)
+
+
+def live_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """The named folders published last at ``location``; none before the first."""
     path = current_version(spark, location)
     return {r.part: r.folder for r in spark.read.parquet(path).collect()} if path else {}
 
@@ -91,7 +96,7 @@ def merge_parts(fresh: DataFrame, location: str, keys: list[str], touched: DataF
     without fresh rows leave the table."""
     spark, base = fresh.sparkSession, location.rstrip("/")
     part = F.sha1(F.to_json(F.struct(*keys))).alias("part")
-    live = _live_parts(spark, base)
+    live = live_folders(spark, base)
     run = f"{base}/parts/{uuid.uuid4().hex}"
     if not live:  # holds the columns of a table that has no rows yet
         fresh.limit(0).write.parquet(f"{run}-columns")
@@ -104,12 +109,12 @@ def merge_parts(fresh: DataFrame, location: str, keys: list[str], touched: DataF
     fs, folder, _ = _fs(spark, run)
     written = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith("part=")]
     live |= {path.getName().removeprefix("part="): path.toString() for path in written}
-    write_report(spark.createDataFrame(sorted(live.items()), "part string, folder string").coalesce(1), base)
+    publish_folders(spark, live, base)
 
 
 def read_parts(spark: SparkSession, location: str) -> DataFrame:
     """Read the live version of a table written by :func:`merge_parts`."""
-    live = _live_parts(spark, location)
+    live = live_folders(spark, location)
     if not live:
         raise FileNotFoundError(f"no committed table at {location}")
     return spark.read.parquet(*live.values())

@@ -37,7 +37,7 @@ def test_latest_event_equals_a_search_per_fact(spark):
     found = latest_before(
         spark.createDataFrame(facts, "id int, member int, paid timestamp"), spark.createDataFrame(events, "member int, added timestamp, name string"),
         key="member", fact_time="paid", event_time="added", choose=F.col("name"),
-    )
+    )
     got = {r.id: r.found and (r.found.time.astimezone(timezone.utc), r.found.choice) for r in found.collect()}
     assert got == {k: search(member, time) for k, member, time in facts}
 
@@ -46,7 +46,7 @@ def test_orders_get_their_members_last_add(spark, table):
     orders = table("order_lines", [
         line("A", "007", ts(10, 9)), line("A", "7", ts(10, 8), -1, -4), line("A", "7", ts(10, 8), -1, -4),
         line("B", "7", ts(2)), line("C", "8", ts(20)), line("D", None, ts(20)), line("E", "7", ts(20), if_eff_order_tag=None), line("F", "7", ts(20), is_rrp_sales_type=0),
-    ])
+    ])
     adds = [("0007", ts(10, 8), "S2", "q"), ("7", ts(10, 8), "S1", None), ("7", ts(10, 8), "S1", "z"), ("7", ts(10, 8), "S1", "z"), ("7", ts(10, 8), None, "a"), ("7", ts(10, 9), "late", "a"), ("7", ts(3), "old", "a")]
     adds = spark.createDataFrame(adds, "crm_member_id string, event_time timestamp, store_codes string, code_name string")
     got = {r.original_order_id: (r.member_id, r.sales, r.add_time and r.add_time.astimezone(timezone.utc), r.add_store_codes, r.add_code_name) for r in history.order_last_contact_add(orders, adds).collect()}
@@ -60,7 +60,7 @@ def test_cohorts_count_members_who_never_buy(spark, table):
     orders = table("order_lines", [
         line("A", "01", ts(10)), line("A", "1", ts(12), 0, None), line("B", "2", ts(9)), line("C", "2", march), line("D", "2", march, -1, 3),
         line("E", "4", march, -1, 5), line("F", "6", march), line("G", None, march), line("H", "3", march, if_eff_order_tag=False),
-    ])
+    ])
     gained = spark.createDataFrame([(i, d(10), s) for i in (1, 2, 3) for s in ("S1", "S2")] + [(4, d(11), "S1")], "member_detail_id long, join_date date, sub_event_name string")
     got = sorted(tuple(r) for r in history.member_cohort_retention(members_current(members), gained, orders).collect())
     assert got == [("2024-01", "campaign", 0, 3, 1, Decimal(10), 1 / 3), ("2024-01", "campaign", 2, 3, 1, Decimal(7), 1 / 3), ("2024-01", "other", 2, 2, 0, Decimal(-5), 0.0)]

@@ -35,7 +35,7 @@ def sales(spark):
         (OFF, "E", "S3", d(12), "7", "E", True, "1", "1", 78, 78, 78, 0, 1, 1),
         (OFF, "E", "S4", d(12), "7", "F", True, "1", "1", 90, 90, 90, 0, 1, 1),
         (OFF, "E", "S5", d(12), "7", "G", True, "1", "1", 1, 1, 1, 0, 1, 1),
-    ], SALES)
+    ], SALES)
 
 
 @pytest.fixture
