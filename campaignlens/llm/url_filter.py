@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: One of these words in a URL rejects the page.
-STRICT_TERMS = ("adult", "casino", "escort", "hentai", "jackpot", "poker", "porn", "sex", "spam", "viagra", "xxx")
-#: Several different ones of these reject it.
-SOFT_TERMS = ("ads", "bet", "bets", "bonus", "cheap", "click", "deal", "free", "loan", "pills", "promo", "track", "win")
+#: Words in English, French, German and Spanish: a strict one rejects a page by itself.
+TERMS = Path(__file__).with_name("url_terms.csv")
+
+
+def read_terms(path: str | Path = TERMS) -> dict[str, list[str]]:
+    """The ``strict`` and the ``soft`` terms of a CSV file with columns kind and term."""
+    terms: dict[str, list[str]] = {"strict": [], "soft": []}
+    with open(path, encoding="utf-8", newline="") as file:
+        for row in csv.DictReader(file):
+            terms[row["kind"]].append(row["term"].lower())
+    return terms
 
 
 class Rule(NamedTuple):
@@ -66,7 +76,7 @@ class Judge:
     def __call__(self, url: str | None) -> tuple[str, str, str | None, str, list[str], list[str]]:
         host, path = split_url(url)
         rule = self.rule(host, path)
-        strict, soft = self.terms((url or "").translate(_UPPER))
+        strict, soft = self.terms(unquote(url or "").lower())
         rejected = bool(strict) or len(soft) >= self._soft_hits
         verdict = rule.verdict if rule else "block" if rejected else "allow"
         return host, path, rule and rule.host + rule.path, verdict, sorted(strict), sorted(soft)
@@ -76,8 +86,8 @@ def judge_urls(
     pages: DataFrame,
     rules: Iterable[Rule] = (),
     *,
-    strict_terms: Iterable[str] = STRICT_TERMS,
-    soft_terms: Iterable[str] = SOFT_TERMS,
+    strict_terms: Iterable[str] | None = None,
+    soft_terms: Iterable[str] | None = None,
     soft_hits: int = 2,
     id_column: str = "page_id",
     url_column: str = "url",
@@ -85,13 +95,18 @@ def judge_urls(
     """(page_id, host, path, rule, verdict, strict_terms, soft_terms) per row.
 
     The longest rule whose host and path fit decides. Without one, a page is
-    blocked if its lower-cased URL holds one strict term or ``soft_hits``
-    different soft terms, each between characters that are no letters or
-    digits. Rules and terms are short lists kept by hand; they go to every
-    task. A NULL URL, or one without ``://``, has an empty host and path; its
+    blocked if its URL, in lower case and without percent signs' codes, holds one
+    strict term or ``soft_hits`` different soft terms, each between characters
+    that are no letters or digits. :func:`read_terms` reads terms from a file;
+    without any, those of the library count. Of two rules of equal length that
+    fit, the first decides. Rules and terms are short lists kept by hand; they go
+    to every task. A NULL URL, or one without ``://``, has an empty host and path; its
     text is still searched for terms. Rows are kept as often as they come.
     """
-    rules, strict, soft = list(rules), list(strict_terms), list(soft_terms)
+    listed = read_terms()
+    rules = list(rules)
+    strict = listed["strict"] if strict_terms is None else list(strict_terms)
+    soft = listed["soft"] if soft_terms is None else list(soft_terms)
     kinds = pa.schema(
         [("page_id", pa.int64()), *((c, pa.string()) for c in ("host", "path", "rule", "verdict")), *((c, pa.list_(pa.string())) for c in ("strict_terms", "soft_terms"))]
     )
