@@ -26,7 +26,7 @@ from campaignlens.operators.joins import left_join_sparse
 from campaignlens.plans.common import calendar, header
 from campaignlens.plans.contacts import events_before_today
 from campaignlens.plans.transactions import attach_by_member, venue_lines
-from campaignlens.sources.workspace import materialize
+from campaignlens.sources.workspace import Scratch, materialize
 
 REGISTRATION_COLUMNS = [
     "event_store_type",
@@ -139,8 +139,15 @@ def first_paid_date(order_lines: DataFrame, campaigns: Calendar, *, effective_on
     """Earliest paid day per sub-campaign and effective buyer, over list-price
     lines at either venue. Ids of non-effective orders are masked to NULL and
     form one group."""
+    return _first_paid(_paid_lines(order_lines, campaigns, effective_only))
+
+
+def _paid_lines(order_lines: DataFrame, campaigns: Calendar, effective_only: bool) -> DataFrame:
     lines = order_lines.where(F.col("if_eff_order_tag").eqNullSafe(True)) if effective_only else order_lines
-    matched = venue_lines(lines, campaigns, extra=["order_paid_time"])
+    return venue_lines(lines, campaigns, extra=["order_paid_time"])
+
+
+def _first_paid(matched: DataFrame) -> DataFrame:
     return matched.groupBy(
         cal("sub_event_name").alias("sub_event_name"), _effective("crm_member_id").alias("crm_member_id")
     ).agg(utc_day(F.min("order_paid_time")).alias("initial_order_paid_time"))
@@ -173,12 +180,14 @@ def campaign_orders(order_lines: DataFrame, campaigns: Calendar, *, effective_on
     ``effective_only``, such orders are dropped first). The first paid day is
     attached on sub-campaign and the unmasked member id read as an integer.
     ``paid_at`` adds the earliest time of payment within the row's day.
+
+    Lines are read and matched with the calendar once; what matched, a small
+    part of all lines, is written and serves both the first paid day and the sales.
     """
     times = [F.min("order_paid_time").alias("paid_at")] if paid_at else []
-    lines = order_lines.where(F.col("if_eff_order_tag").eqNullSafe(True)) if effective_only else order_lines
-    matched = venue_lines(lines, campaigns, extra=["order_paid_time"])
+    matched = Scratch(order_lines.sparkSession, "orders").write(_paid_lines(order_lines, campaigns, effective_only))
     first = (
-        first_paid_date(order_lines, campaigns, effective_only=effective_only)
+        _first_paid(matched)
         .where(F.col("crm_member_id").isNotNull())
         .select(
             F.col("sub_event_name").alias("fp_sub_event_name"),

@@ -7,9 +7,14 @@ tables, and its partial result is written to a fresh folder
 a batch replayed after a failure writes another attempt; readers take one
 committed attempt per batch, so a restarted run neither loses nor repeats
 events, and nothing is overwritten or deleted. The current
-result is a read over all batch folders that combines the partial results;
+result is a read over all batches that combines the partial results;
 combining is order-independent, so events arriving late, in any order, give
 the same final table.
+
+Every ``FAN_IN`` batches are combined into one folder,
+``batch_id=<first>-<last>``, every ``FAN_IN`` of those into a larger one, and so
+on. Readers take the largest that are complete, so a stream of a million batches
+is read from a few dozen folders, and each row is rewritten only a few times.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ from campaignlens.sources.tables import Inputs, is_directory, stream_table
 # bounded batches rather than one batch over everything.
 MAX_FILES_PER_BATCH = 1000
 
+# Neighbouring batch results that are combined into one.
+FAN_IN = 16
 
 # Batches keep every event; what counts as today is decided when a result is read.
 KEEP_ALL = RunConfig(datetime(9999, 1, 1, tzinfo=timezone.utc))
@@ -46,12 +53,34 @@ def events_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "app_events", max_files_per_trigger=MAX_FILES_PER_BATCH)
 
 
-def run_batches(events: DataFrame, batch: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, *, until_caught_up: bool = True):
+def run_batches(
+    events: DataFrame,
+    batch: Callable[[DataFrame], DataFrame],
+    output: str,
+    checkpoint: str,
+    *,
+    combine: Callable[[DataFrame], DataFrame] = lambda parts: parts,
+    fan_in: int = FAN_IN,
+    until_caught_up: bool = True,
+):
     """Run a stream through ``batch`` into ``output``; with ``until_caught_up``
-    it processes what is available now and stops, else it keeps running."""
+    it processes what is available now and stops, else it keeps running.
+
+    ``combine`` turns the rows of several results into those of one, with the
+    same columns; without it, all rows are kept as they are."""
+
+    def write(result: DataFrame, batches: str) -> None:
+        result.write.mode("errorifexists").parquet(f"{output}/batch_id={batches}/attempt={uuid.uuid4().hex}")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        batch(df).write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        result = batch(df)
+        write(result, str(batch_id))
+        width = fan_in
+        while (batch_id + 1) % width == 0:
+            first = batch_id + 1 - width
+            parts = committed_attempts(df.sparkSession, output, first, batch_id)
+            write(combine(df.sparkSession.read.schema(result.schema).parquet(*parts)), f"{first}-{batch_id}")
+            width *= fan_in
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
@@ -61,24 +90,33 @@ def run_batches(events: DataFrame, batch: Callable[[DataFrame], DataFrame], outp
     return query
 
 
-def committed_attempts(spark: SparkSession, output: str) -> list[str]:
-    """One committed attempt folder per batch (the first by name)."""
+def committed_attempts(spark: SparkSession, output: str, first: int = 0, last: int | None = None) -> list[str]:
+    """Folders that together hold every batch from ``first`` to ``last`` once:
+    combined results where there are any, and of each the first committed
+    attempt by name."""
     if not is_directory(spark, output):
         return []
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(output)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    chosen = []
-    for batch in fs.listStatus(base):
-        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
+    ranges = []
+    for folder in fs.listStatus(base):
+        kind, _, batches = folder.getPath().getName().partition("=")
+        if folder.isDirectory() and kind == "batch_id":
+            start, _, end = batches.partition("-")
+            ranges.append((int(start), -int(end or start), folder.getPath()))
+    chosen, following = [], first
+    for start, end, path in sorted(ranges, key=lambda r: r[:2]):  # the widest first
+        if start < following or (last is not None and -end > last):
             continue
         done = sorted(
             a.getPath().toString()
-            for a in fs.listStatus(batch.getPath())
+            for a in fs.listStatus(path)
             if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
         )
         if done:
             chosen.append(done[0])
+            following = 1 - end
     return chosen
 
 
@@ -124,7 +162,9 @@ def contact_adds_stream(spark: SparkSession, root: str, output: str, cfg: RunCon
     """Attributed contact adds as they arrive. Every run brings the table below
     ``output`` up to date, which other jobs read with ``read_report``."""
     inputs = Inputs(spark, root)
-    run_batches(events_stream(spark, root), lambda b: contact_add_pairs(b, inputs), f"{output}/pairs", f"{output}/_checkpoint")
+    run_batches(
+        events_stream(spark, root), lambda b: contact_add_pairs(b, inputs), f"{output}/pairs", f"{output}/_checkpoint", combine=DataFrame.distinct
+    )
     pairs = _before_today(_read_batches(spark, f"{output}/pairs", _PAIR_SCHEMA), cfg)
     return _updated_table(contact_adds_from_pairs(pairs), f"{output}/table")
 
@@ -160,7 +200,10 @@ def event_counts_stream(spark: SparkSession, root: str, output: str) -> DataFram
             F.count(F.lit(1)).alias("n")
         )
 
-    run_batches(events_stream(spark, root), partial, f"{output}/partials", f"{output}/_checkpoint")
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("event_day", "event_key", "gio_id").agg(F.sum("n").alias("n"))
+
+    run_batches(events_stream(spark, root), partial, f"{output}/partials", f"{output}/_checkpoint", combine=combine)
     parts = _read_batches(spark, f"{output}/partials", "event_day date, event_key string, gio_id string, n bigint")
     return parts.groupBy("event_day", "event_key").agg(
         F.sum("n").cast("bigint").alias("events"), F.count_distinct("gio_id").alias("trackers")
@@ -177,13 +220,13 @@ def app_events_dedup_stream(spark: SparkSession, root: str, output: str) -> Data
     def partial(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*_DEDUP_KEYS).agg(F.min("ingest_time").alias("first_ingest_time"), F.count(F.lit(1)).alias("copies"))
 
-    run_batches(events_stream(spark, root), partial, f"{output}/partials", f"{output}/_checkpoint")
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_DEDUP_KEYS).agg(F.min("first_ingest_time").alias("first_ingest_time"), F.sum("copies").alias("copies"))
+
+    run_batches(events_stream(spark, root), partial, f"{output}/partials", f"{output}/_checkpoint", combine=combine)
     parts = _read_batches(
         spark,
         f"{output}/partials",
         "event_key string, event_time bigint, gio_id string, attributes string, first_ingest_time timestamp, copies bigint",
     )
-    events = parts.groupBy(*_DEDUP_KEYS).agg(
-        F.min("first_ingest_time").alias("first_ingest_time"), F.sum("copies").cast("bigint").alias("copies")
-    )
-    return _updated_table(events, f"{output}/table")
+    return _updated_table(combine(parts), f"{output}/table")

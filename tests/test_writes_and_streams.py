@@ -58,6 +58,24 @@ def test_event_counts_and_dedup_streams(spark, data_dir, tmp_path):
     assert bag(dedup) == bag(ev.groupBy(*keys).agg(F.min("ingest_time").alias("first_ingest_time"), F.count(F.lit(1)).alias("copies")))
 
 
+def test_stream_combines_its_batches(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for n in range(11):
+        spark.range(n, n + 2, numPartitions=1).write.mode("append").parquet(source)
+    events = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(source)
+    count = lambda df: df.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    combine = lambda parts: parts.groupBy("id").agg(F.sum("n").alias("n"))
+    streams.run_batches(events, count, out, str(tmp_path / "cp"), combine=combine, fan_in=3)
+    held = lambda: [p.split("batch_id=")[1].split("/")[0] for p in streams.committed_attempts(spark, out)]
+    expected = Counter((n, 1 if n in (0, 11) else 2) for n in range(12))
+    assert held() == ["0-8", "9", "10"]
+    assert bag(combine(spark.read.schema("id long, n long").parquet(*streams.committed_attempts(spark, out)))) == expected
+    for done in (tmp_path / "out" / "batch_id=0-8").rglob("_SUCCESS"):
+        done.unlink()  # as if the run had stopped while it combined
+    assert held() == ["0-2", "3-5", "6-8", "9", "10"]
+    assert bag(combine(spark.read.schema("id long, n long").parquet(*streams.committed_attempts(spark, out)))) == expected
+
+
 def test_traffic_merge_by_day_equals_full_refresh_and_is_idempotent(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.01")
     inputs, loc = Inputs(spark, root), str(tmp_path / "traffic")
