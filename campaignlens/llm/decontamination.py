@@ -16,6 +16,9 @@ from campaignlens.llm.words import PUNCTUATION, distinct, hash_shingles, hash_wo
 
 #: BM25's usual saturation of repeated words and weight of a text's length.
 K1, B = 1.2, 0.75
+#: Parts of items whose postings share one upper bound, and the most groups of such
+#: blocks, which every passage gets a bound for.
+BLOCK, GROUPS = 8, 64
 #: Items are cut into parts of this many words; a passage is two strides long,
 #: so every part that a document holds lies whole in some passage.
 STRIDE = 64
@@ -61,14 +64,21 @@ def _runs(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
+def _look_up(keys: np.ndarray, values: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """The values of ``sought`` among sorted keys; 0 for those that are not there."""
+    place = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+    return np.where(keys[place] == sought, values[place], 0.0)
+
+
 class ItemIndex:
-    """Inverted BM25 index of item parts, in blocks with upper bounds.
+    """Inverted BM25 index of item parts, searched by block-max WAND.
 
     Every weight is divided by the part's score against itself, so a passage
-    that holds all its words scores 1. ``bounds`` holds each term's largest
-    weight in each block of parts: the sum over a passage's terms is the most
-    that any part of the block can score, and blocks below the threshold are
-    skipped without a look at their postings.
+    that holds all its words scores 1. Each term knows its largest weight, and
+    each block of ``BLOCK`` parts the largest of the term within it. Parts that can't
+    reach the threshold by these bounds are skipped without a look at their
+    postings. Blocks keep their size however many items there are; bounds of whole
+    groups of blocks say first where a search is worth its while.
     """
 
     def __init__(self, items: list[tuple[int, str | None, str | None]]):
@@ -91,22 +101,66 @@ class ItemIndex:
         weight = np.log1p((n - df + 0.5) / (df + 0.5))[term] * count * (K1 + 1)
         weight /= count + K1 * (1 - B + B * (lengths / lengths.mean())[part]) if n else 1
         weight /= np.bincount(part, weight, n)[part] if n else 1
-        self.block_size = max(8, -(-n // 64))
-        block = part // self.block_size
-        self.bounds = np.zeros((len(self.terms), int(block.max()) + 1 if n else 0), np.float32)
-        np.maximum.at(self.bounds, (term, block), (weight * (1 + 1e-6)).astype(np.float32))
-        cell = term * self.bounds.shape[1] + block
-        order = np.argsort(cell, kind="stable")
-        self._parts, self._weights = part[order], weight[order]
-        self._first = np.append(0, np.cumsum(np.bincount(cell, minlength=self.bounds.size)))
-
-    def _score(self, query: np.ndarray, term: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, part, score) from the postings of single terms in single blocks."""
-        cell = term * self.bounds.shape[1] + block
-        places = _runs(self._first[cell], self._first[cell + 1])
-        query = np.repeat(query, self._first[cell + 1] - self._first[cell])
-        pairs, which = np.unique(query * len(self.item_ids) + self._parts[places], return_inverse=True)
-        return *np.divmod(pairs, len(self.item_ids)), np.bincount(which, self._weights[places])
+        order = np.lexsort((part, term))
+        self._weights, term, part = weight[order], term[order], part[order]
+        # postings by term and part, in one sorted array of numbers
+        self._width = -(-(n + 1) // BLOCK) * BLOCK
+        self._postings = term * self._width + part
+        self._first = np.searchsorted(term, np.arange(len(self.terms) + 1))
+        self._group = -(-self._width // BLOCK // GROUPS) * BLOCK  # parts in a group
+        self._group_bounds = np.zeros((len(self.terms), -(-self._width // self._group)), np.float32)
+        np.maximum.at(self._group_bounds, (term, part // self._group), (self._weights * (1 + 1e-6)).astype(np.float32))
+        starts = np.flatnonzero(np.diff(self._postings // BLOCK, prepend=-1))
+        self._blocks = self._postings[starts] // BLOCK
+        self._block_bounds = np.maximum.reduceat(self._weights, starts) if n else np.empty(0)
+
+    def _seek(self, term: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """Each term's first part from ``part`` on; past all parts if there is none."""
+        place = np.searchsorted(self._postings, term * self._width + part)
+        there = place < self._first[term + 1]
+        return np.where(there, self._postings[np.where(there, place, 0)] % self._width, self._width)
+
+    def _wand(self, query: np.ndarray, term: np.ndarray, group: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(query, part, score) of all parts that score at least ``threshold``,
+        for many queries at once, each given by its different terms and the
+        group of blocks to search.
+
+        Every term of a query points at its next posting. In the order of these,
+        the pivot is the part where the terms' bounds first add up to the
+        threshold; no earlier part can reach it. If the bounds of the pivot's block
+        do so too, it is scored, else the terms move past the block or to the next
+        term's posting, whichever is nearer."""
+        least = threshold - 1e-6  # sums of bounds are rounded
+        part, bound = self._seek(term, group * self._group), self._group_bounds[term, group]
+        end = np.minimum((group + 1) * self._group, self._width)
+        inside = part < end
+        query, term, part, end, bound = (a[inside] for a in (query, term, part, end, bound))
+        while len(query):
+            order = np.argsort(query * self._width + part)
+            query, term, part, end, bound = (a[order] for a in (query, term, part, end, bound))
+            starts = np.flatnonzero(np.diff(query, prepend=-1))
+            sizes = np.diff(starts, append=len(query))
+            so_far = np.cumsum(bound, dtype=float)
+            so_far -= np.repeat(so_far[starts] - bound[starts], sizes)
+            pivot = np.minimum.reduceat(np.where(so_far >= least, np.arange(len(query)), len(query)), starts)
+            live = pivot < len(query)
+            if not live.any():
+                return
+            kept, sizes, goal = np.repeat(live, sizes), sizes[live], part[pivot[live]]
+            query, term, part, end, bound = (a[kept] for a in (query, term, part, end, bound))
+            owner = np.repeat(np.arange(len(goal)), sizes)
+            ahead = np.flatnonzero(part <= goal[owner])
+            own, sought = owner[ahead], term[ahead] * self._width + goal[owner[ahead]]
+            near = np.bincount(own, _look_up(self._blocks, self._block_bounds, sought // BLOCK), len(goal)) >= least
+            scored = near[own]
+            score = np.bincount(own[scored], _look_up(self._postings, self._weights, sought[scored]), len(goal))
+            if len(hits := np.flatnonzero(score >= threshold)):
+                yield query[np.cumsum(sizes)[hits] - 1], goal[hits], score[hits]
+            later = np.minimum.reduceat(np.where(part > goal[owner], part, self._width), np.cumsum(sizes) - sizes)
+            target = np.where(near, goal + 1, np.minimum((goal // BLOCK + 1) * BLOCK, later))
+            part[ahead] = self._seek(term[ahead], target[own])
+            inside = part < end
+            query, term, part, end, bound = (a[inside] for a in (query, term, part, end, bound))
 
     def search(self, words: np.ndarray, at: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """(text, part, score, words) of all passages that score at least
@@ -125,20 +179,20 @@ class ItemIndex:
         stride, term = np.divmod(pairs, len(self.terms))
         total = int(strides.sum())
         starts = np.searchsorted(stride, np.arange(total + 1))
-        bound = np.zeros((total, self.bounds.shape[1]), np.float32)
+        bound = np.zeros((total, self._group_bounds.shape[1]), np.float32)
         full = np.flatnonzero(np.diff(starts))
         if len(full):
-            bound[full] = np.add.reduceat(self.bounds[term], starts[full])
+            bound[full] = np.add.reduceat(self._group_bounds[term], starts[full])
         owner = np.repeat(np.arange(len(lengths)), strides)
         joined = np.append(owner[1:] == owner[:-1], False)  # the next stride belongs to the same text
         bound[joined] += bound[1:][joined[:-1]]
-        near, block = np.nonzero(bound >= threshold)
+        near, group = np.nonzero(bound >= threshold - 1e-6)
         ends = starts[near + 1 + joined[near]]
         query = np.repeat(np.arange(len(near)), ends - starts[near])
         own = distinct(query * len(self.terms) + term[_runs(starts[near], ends)])  # two strides can share terms
         query, own = np.divmod(own, len(self.terms))
-        for q, part, score in zip(*self._score(query, own, block[query])):
-            if score >= threshold:
+        for found in self._wand(query, own, group[query], threshold):
+            for q, part, score in zip(*found):
                 k = near[q]
                 both, _, start, end = self.sections[part]
                 spare = (len(both) - end + start) // 8  # for words that were added

@@ -7,14 +7,16 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from campaignlens.llm import chat, warc
-from campaignlens.llm.decontamination import find_benchmark_passages
+from campaignlens.llm.decontamination import ItemIndex, find_benchmark_passages
 from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.near_vectors import near_duplicate_vectors
 from campaignlens.llm.pieces import encode_documents
@@ -22,6 +24,7 @@ from campaignlens.llm.secret_scan import redact, scan_secrets
 from campaignlens.llm.token_counts import count_tokens
 from campaignlens.llm.toxicity import fit_toxicity, score_toxicity
 from campaignlens.llm.url_filter import Rule, judge_urls
+from campaignlens.llm.words import PUNCTUATION, hash_words
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -294,3 +297,29 @@ def test_empty_tables(spark):
         scan_secrets(empty), score_toxicity(empty, model), judge_urls(empty), warc.write_archive(empty, "file:///nowhere"), chat.format_conversations(empty, PIECES),
     ):
         assert result.count() == 0
+
+
+def test_passage_search_scores_every_part_in_reach():
+    """Block-max WAND finds what adding up all weights of every part finds."""
+    r = random.Random(8)
+    usual = words(7, 300)
+    items = [(k, " ".join(r.choices(usual, k=r.randrange(1, 200))), None) for k in range(700)]
+    texts = [" ".join(r.choices(usual, k=100) + items[r.randrange(700)][1].split()[: r.randrange(200)]) for _ in range(60)]
+    index = ItemIndex(items)
+    tokens, at = hash_words(pa.array(texts), PUNCTUATION)
+    parts = [np.unique(both[start:end], return_counts=True) for both, _, start, end in index.sections]
+    lengths = np.array([count.sum() for _, count in parts])
+    holding = Counter(term for terms, _ in parts for term in terms)
+    weights = []
+    for (terms, count), length in zip(parts, lengths):
+        rarity = np.array([np.log1p((len(parts) - holding[t] + 0.5) / (holding[t] + 0.5)) for t in terms])
+        weight = rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / lengths.mean()))
+        weights.append(dict(zip(terms, weight / weight.sum())))
+    for threshold in (0.3, 0.7):
+        expected = Counter()
+        for text, (start, end) in enumerate(zip(at, at[1:])):
+            for begin in range(start, end, 64):
+                passage = set(tokens[begin : min(begin + 128, end)])
+                scores = (sum(w for term, w in own.items() if term in passage) for own in weights)
+                expected.update((text, part) for part, score in enumerate(scores) if score >= threshold)
+        assert expected and Counter((text, part) for text, part, *_ in index.search(tokens, at, threshold)) == expected
