@@ -14,34 +14,26 @@ def _node() -> F.Column:
     return F.concat_ws(":", F.col("node_type"), F.col("node_value"))
 
 
-def _person_of(facts: DataFrame, groups: DataFrame, member_col: str | None, union_col: str | None) -> DataFrame:
-    """Attach the resolved person: by member id first, else by chat id; ids
-    with no tracker in the identity map stand for themselves."""
-    people = groups.select(_node().alias("__node"), "person")
-    keys = []
-    if member_col:
-        keys.append(F.when(member_id(member_col).isNotNull(), F.concat(F.lit("member:"), member_id(member_col).cast("string"))))
+def _steps(facts: DataFrame, step: str, time: F.Column, member_col: str, union_col: str | None = None) -> DataFrame:
+    """One row per fact with a member or chat id: the member id if there is one, else the chat id."""
+    ids = [F.concat(F.lit("member:"), member_id(member_col).cast("string"))]
     if union_col:
-        keys.append(F.when(F.col(union_col).isNotNull(), F.concat(F.lit("union:"), F.col(union_col))))
-    keyed = facts.withColumn("__node", F.coalesce(*keys)).where(F.col("__node").isNotNull())
-    joined = keyed.join(people, "__node", "left")
-    return joined.withColumn("person", F.coalesce("person", "__node")).drop("__node")
+        ids.append(F.concat(F.lit("union:"), F.col(union_col)))
+    steps = facts.select(F.coalesce(*ids).alias("node"), "sub_event_name", time.alias("t"), F.lit(step).alias("step"))
+    return steps.where(F.col("node").isNotNull())
 
 
 def person_campaign_journey(groups: DataFrame, adds: DataFrame, registrations: DataFrame, orders: DataFrame) -> DataFrame:
     """Per resolved person and sub-campaign: first contact add, registration
     and purchase, their counts, and the order the steps happened in. ``orders``
-    carry the time of payment, ``paid_at``."""
-    a = _person_of(adds, groups, "crm_member_id", "unionid").select(
-        "person", "sub_event_name", F.col("event_time").alias("t"), F.lit("add").alias("step")
-    )
-    r = _person_of(registrations, groups, "member_detail_id", "union_id").select(
-        "person", "sub_event_name", F.coalesce("event_time", "join_time").alias("t"), F.lit("register").alias("step")
-    )
-    o = _person_of(orders.where(F.col("crm_member_id").isNotNull()), groups, "crm_member_id", None).select(
-        "person", "sub_event_name", F.col("paid_at").alias("t"), F.lit("purchase").alias("step")
-    )
-    steps = a.unionByName(r).unionByName(o)
+    carry the time of payment, ``paid_at``. Ids with no tracker in the identity
+    map stand for themselves."""
+    a = _steps(adds, "add", F.col("event_time"), "crm_member_id", "unionid")
+    r = _steps(registrations, "register", F.coalesce("event_time", "join_time"), "member_detail_id", "union_id")
+    o = _steps(orders, "purchase", F.col("paid_at"), "crm_member_id")
+    # all steps meet the groups at once, and only the kinds of id that steps carry
+    people = groups.where(F.col("node_type").isin("member", "union")).select(_node().alias("node"), "person")
+    steps = a.unionByName(r).unionByName(o).join(people, "node", "left").withColumn("person", F.coalesce("person", "node"))
 
     def first(step: str) -> F.Column:
         return F.min(F.when(F.col("step") == step, F.col("t")))

@@ -2,14 +2,12 @@
 
 import random
 from collections import Counter
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
 from campaignlens.operators.graph import connected_components, connected_groups
+from campaignlens.sources import workspace
 from campaignlens.sources.tables import Inputs
-from campaignlens.sources.workspace import base_location
 
 
 def _union_find(rows):
@@ -92,27 +90,23 @@ def test_much_shared_ids_match_union_find(spark, tmp_path):
     assert {(r.node_type, r.node_value): (r.person, r.group_size) for r in connected_groups(df).collect()} == _union_find(rows)
 
 
-def _rows_written(spark):
-    """Rows of all intermediate tables so far."""
-    folder = Path(urlparse(base_location(spark)).path) / "campaignlens" / "scratch"
+def _rows_written(folder):
     return sum(pq.read_metadata(f).num_rows for f in folder.rglob("*.parquet"))
 
 
-def test_ids_of_one_tracker_are_written_few_times(spark, tmp_path):
-    spark.sparkContext.setCheckpointDir(str(tmp_path))
-    before = _rows_written(spark)
+def test_ids_of_one_tracker_are_written_few_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "base_location", lambda spark: str(tmp_path))
     # Made-up people with one tracker, chat id and member id each.
     rows = [(f"g{i}", key, str(i)) for i in range(1000) for key in ("id_WMP_unionid", "id_CRM_memberid")]
     df = spark.createDataFrame(rows, "gio_id string, prop_key string, prop_value string")
     assert connected_groups(df).where("group_size = 3").count() == 3000
-    assert 0 < _rows_written(spark) - before <= 4 * len(rows)
+    assert 0 < _rows_written(tmp_path) <= 4 * len(rows)
 
 
-def test_finished_components_leave_the_rounds(spark, tmp_path):
-    spark.sparkContext.setCheckpointDir(str(tmp_path))
-    before = _rows_written(spark)
+def test_finished_components_leave_the_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "base_location", lambda spark: str(tmp_path))
     # 2,000 pairs are done at once; a chain of 100 nodes needs several rounds
     edges = [(10_000 + 2 * i, 10_001 + 2 * i) for i in range(2000)] + [(i, i + 1) for i in range(99)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
     assert found == {n: 0 if n < 100 else n - n % 2 for e in edges for n in e}
-    assert 0 < _rows_written(spark) - before <= 8 * len(edges)
+    assert 0 < _rows_written(tmp_path) <= 8 * len(edges)

@@ -61,3 +61,16 @@ def test_a_purchase_takes_its_place_by_the_time_of_payment(spark):
     orders = members.select("sub_event_name", F.col("id").cast("string").alias("crm_member_id"), paid.alias("paid_at"))
     got = {r.person: r.journey for r in person_campaign_journey(groups, adds, registered, orders).collect()}
     assert got == {"p1": "add>purchase>register", "p2": "purchase>add>register"}
+
+
+def test_all_steps_meet_the_groups_in_one_join(spark):
+    """Made-up ids: a member id, a chat id of the same person, and a chat id that no group holds."""
+    groups = spark.createDataFrame([("gio", "p1", "p1"), ("member", "1", "p1"), ("union", "u1", "p1")], "node_type string, node_value string, person string")
+    at = F.expr("timestamp'2024-05-01 10:00:00'")
+    adds = spark.createDataFrame([("s", None, "u1"), ("s", "01", "u9"), ("s", None, "u2"), ("s", None, None)], "sub_event_name string, crm_member_id string, unionid string").withColumn("event_time", at)
+    registered = spark.createDataFrame([("s", 1, None)], "sub_event_name string, member_detail_id long, union_id string").withColumn("event_time", at).withColumn("join_time", at)
+    orders = spark.createDataFrame([("s", "1"), ("s", None)], "sub_event_name string, crm_member_id string").withColumn("paid_at", at)
+    journey = person_campaign_journey(groups, adds, registered, orders)
+    assert {(r.person, r.add_rows, r.registration_rows, r.order_rows) for r in journey.collect()} == {("p1", 2, 1, 1), ("union:u2", 1, 0, 0)}
+    plan = journey._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1
